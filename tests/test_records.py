@@ -182,5 +182,5 @@ def test_history_on_made_up_rows(spark):
     assert [(r[1], r[2], r[8], r[6]) for r in got] == [
         (t[1], t[2], "White", None),
         (t[2], t[4], "Asian", None),
-        (t[4], t[5], "Asian", "2020-01-05"),
+        (t[4], t[5], "White", "2020-01-05"),  # a new export version replaces the whole state
     ]
