@@ -34,8 +34,22 @@ from casebook.operators.series import (
     trailing_mean,
 )
 from casebook.operators.versions import latest_versions
-from casebook.plans.cases import parse_case_rows, parsed_cases
-from casebook.plans.reports import monthly_reports_with_anomaly_report
+from casebook.plans.cases import (
+    BUCKET_SQL,
+    LATEST_PARSED_SQL,
+    MISSTYPE_SQL,
+    MONTHLY_SERIES_SQL,
+    PARSED_CASES_SQL,
+    RACE_SQL,
+    SEX_SQL,
+    days_bucket_sql,
+    mean_sql,
+    parse_case_rows,
+    parsed_cases,
+    pct_sql,
+    signed_pct_sql,
+)
+from casebook.plans.reports import MONTHLY_REPORTS_WITH_ANOMALY_SQL, monthly_reports_with_anomaly_report
 from casebook.sources import tables
 
 # Quantiles reported by the quantile jobs.
@@ -385,3 +399,202 @@ def multi_person_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# ---------------------------------------------------------------------------
+
+
+# Reporting-lag buckets with shares.
+REPORTING_LAG_HISTOGRAM_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}),
+b AS (SELECT coalesce({days_bucket_sql("reported_on - d_last_seen")}, 'Unknown/Invalid') AS bucket,
+             count(*) AS count FROM p GROUP BY 1)
+SELECT bucket, count, {pct_sql("count", "sum(count) OVER ()")} AS pct_of_total FROM b
+"""
+
+# Records open on 2025-01-01 by age bucket.
+OPEN_CASE_AGING_SQL = f"""
+WITH p AS ({LATEST_PARSED_SQL})
+SELECT {days_bucket_sql("DATE '2025-01-01' - d_last_seen")} AS bucket, count(*) AS open_cases,
+       min(d_last_seen) AS oldest_last_seen
+FROM p WHERE d_last_seen <= DATE '2025-01-01' AND (d_located IS NULL OR d_located > DATE '2025-01-01')
+GROUP BY 1
+"""
+
+# Month-end backlog by direct comparison of every month with every record.
+MONTHLY_OPEN_BACKLOG_SQL = f"""
+WITH p AS ({LATEST_PARSED_SQL}), {MONTHLY_SERIES_SQL}
+SELECT s.mon,
+  (SELECT count(*) FROM p WHERE p.d_last_seen <= last_day(s.mon)
+     AND (p.d_located IS NULL OR p.d_located > last_day(s.mon))) AS open_at_month_end,
+  (SELECT count(*) FROM p WHERE date_trunc('month', p.d_last_seen) = s.mon) AS opened,
+  (SELECT count(*) FROM p WHERE date_trunc('month', p.d_located) = s.mon AND p.d_located >= p.d_last_seen) AS closed
+FROM series AS s ORDER BY s.mon
+"""
+
+# Located-within counts per reported month.
+RESOLUTION_COHORTS_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), d AS (SELECT reported_on, d_located - d_last_seen AS days, d_last_seen, d_located FROM p
+  WHERE reported_on IS NOT NULL)
+SELECT CAST(date_trunc('month', reported_on) AS DATE) AS mon, count(*) AS reports,
+  count(*) FILTER (WHERE days BETWEEN 0 AND 1) AS within_1d, count(*) FILTER (WHERE days BETWEEN 0 AND 7) AS within_7d,
+  count(*) FILTER (WHERE days BETWEEN 0 AND 30) AS within_30d, count(*) FILTER (WHERE days BETWEEN 0 AND 90) AS within_90d,
+  count(*) FILTER (WHERE d_last_seen IS NOT NULL AND d_located IS NULL) AS still_missing,
+  {pct_sql("count(*) FILTER (WHERE days BETWEEN 0 AND 30)", "count(*)")} AS pct_within_30d
+FROM d GROUP BY 1
+"""
+
+_RESOLVED_DAYS_SQL = "CASE WHEN d_located >= d_last_seen THEN d_located - d_last_seen END"
+
+# Median days to located per label of each dimension.
+MEDIAN_DAYS_BY_CATEGORY_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), x AS (
+  SELECT 'misstype' AS dimension, {MISSTYPE_SQL} AS category, {_RESOLVED_DAYS_SQL} AS days FROM p
+  UNION ALL SELECT 'sex', {SEX_SQL}, {_RESOLVED_DAYS_SQL} FROM p
+  UNION ALL SELECT 'race', {RACE_SQL}, {_RESOLVED_DAYS_SQL} FROM p)
+SELECT dimension, category, count(*) AS rows, count(days) AS resolved,
+       CAST(quantile_cont(days, 0.5) AS DOUBLE) AS median_days
+FROM x GROUP BY 1, 2
+"""
+
+# Exact quantiles of resolved spans.
+DAYS_MISSING_QUANTILES_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), d AS (SELECT {_RESOLVED_DAYS_SQL} AS days FROM p)
+""" + " UNION ALL ".join(
+    f"SELECT CAST({q} AS DOUBLE) AS q, CAST(quantile_cont(days, {q}) AS DOUBLE) AS value FROM d "
+    "WHERE days IS NOT NULL HAVING count(*) > 0"
+    for q in QUANTILES
+)
+
+# Median and max days per reported month.
+MONTHLY_MEDIAN_DAYS_MISSING_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), d AS (SELECT reported_on, {_RESOLVED_DAYS_SQL} AS days FROM p)
+SELECT CAST(date_trunc('month', reported_on) AS DATE) AS mon, count(*) AS resolved,
+       CAST(quantile_cont(days, 0.5) AS DOUBLE) AS median_days, CAST(max(days) AS INTEGER) AS max_days
+FROM d WHERE reported_on IS NOT NULL AND days IS NOT NULL GROUP BY 1
+"""
+
+# Product-limit survival over current records, censored at 2025-06-30.
+TIME_TO_LOCATED_SURVIVAL_SQL = f"""
+WITH p AS ({LATEST_PARSED_SQL}),
+t AS (SELECT CASE WHEN d_located IS NULL THEN DATE '2025-06-30' - d_last_seen ELSE d_located - d_last_seen END AS t,
+             d_located IS NOT NULL AS ev
+      FROM p WHERE d_last_seen IS NOT NULL AND (d_located IS NULL OR d_located >= d_last_seen)),
+g AS (SELECT t, count(*) FILTER (WHERE ev) AS events, count(*) AS n FROM t GROUP BY t),
+r AS (SELECT t, events, sum(n) OVER (ORDER BY t DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_risk FROM g)
+SELECT CAST(t AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, events,
+       product(1 - events / at_risk) OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
+FROM r WHERE events > 0
+"""
+
+# Bucket x sex x missing type with all subtotals.
+TIME_TO_LOCATED_CUBE_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), x AS (SELECT {BUCKET_SQL} AS bucket, {SEX_SQL} AS sex_category,
+  {MISSTYPE_SQL} AS misstype_category FROM p)
+SELECT bucket, sex_category, misstype_category, count(*) AS count FROM x
+GROUP BY CUBE (bucket, sex_category, misstype_category)
+"""
+
+# Race x sex counts with shares within the race label.
+SEX_BY_RACE_CROSSTAB_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), c AS (SELECT {RACE_SQL} AS race_category, {SEX_SQL} AS sex_category, count(*) AS count
+  FROM p GROUP BY 1, 2)
+SELECT race_category, sex_category, count, {pct_sql("count", "sum(count) OVER (PARTITION BY race_category)")} AS pct_of_race
+FROM c
+"""
+
+# Yearly race-label shares.
+RACE_MIX_BY_YEAR_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), c AS (SELECT CAST(year(reported_on) AS INTEGER) AS report_year, {RACE_SQL} AS race_category,
+  count(*) AS reports FROM p WHERE reported_on IS NOT NULL GROUP BY 1, 2)
+SELECT report_year, race_category, reports, {pct_sql("reports", "sum(reports) OVER (PARTITION BY report_year)")} AS pct_of_year
+FROM c
+"""
+
+# Headline figures per report year.
+KPI_BY_YEAR_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL})
+SELECT CAST(year(reported_on) AS INTEGER) AS report_year, count(*) AS total_reports,
+       CAST(quantile_cont({_RESOLVED_DAYS_SQL}, 0.5) AS DOUBLE) AS median_days_missing,
+       {pct_sql("count(*) FILTER (WHERE d_last_seen IS NOT NULL AND d_located IS NULL)", "count(*)")} AS pct_still_missing
+FROM p GROUP BY 1
+"""
+
+# Months at or beyond |z| = 2.
+ANOMALOUS_MONTHS_SQL = f"""
+SELECT mon, reports, mean_12mo, zscore_12mo, CASE WHEN zscore_12mo > 0 THEN 'high' ELSE 'low' END AS direction
+FROM ({MONTHLY_REPORTS_WITH_ANOMALY_SQL}) WHERE zscore_12mo IS NOT NULL AND abs(zscore_12mo) >= 2.0
+"""
+
+# Gap-filled weekly counts with trailing means.
+WEEKLY_REPORTS_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}),
+w AS (SELECT CAST(date_trunc('week', reported_on) AS DATE) AS week, count(*) AS reports FROM p
+      WHERE reported_on IS NOT NULL GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(CAST(min(week) AS TIMESTAMP), CAST(max(week) AS TIMESTAMP), INTERVAL 7 DAY))
+      AS DATE) AS week FROM w),
+f AS (SELECT s.week, coalesce(w.reports, 0) AS reports FROM s LEFT JOIN w USING (week))
+SELECT week, reports, {mean_sql("sum(reports) OVER w4", "count(*) OVER w4")} AS ma_4wk,
+       {mean_sql("sum(reports) OVER w13", "count(*) OVER w13")} AS ma_13wk
+FROM f WINDOW w4 AS (ORDER BY week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW),
+              w13 AS (ORDER BY week ROWS BETWEEN 12 PRECEDING AND CURRENT ROW)
+"""
+
+# Reports per ISO weekday.
+REPORTS_BY_WEEKDAY_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), c AS (SELECT CAST(isodow(reported_on) AS INTEGER) AS day_of_week, count(*) AS reports
+  FROM p WHERE reported_on IS NOT NULL GROUP BY 1)
+SELECT day_of_week, reports, {pct_sql("reports", "sum(reports) OVER ()")} AS pct_of_reports FROM c
+"""
+
+# Month against the same month a year before.
+YEAR_OVER_YEAR_MONTHLY_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), {MONTHLY_SERIES_SQL},
+y AS (SELECT mon, reports, lag(reports, 12) OVER (ORDER BY mon) AS prev FROM series)
+SELECT mon, reports, prev AS prev_year_reports, {signed_pct_sql("(reports - prev)", "prev")} AS yoy_pct FROM y
+"""
+
+# Calendar-month averages across the series.
+MONTHLY_SEASONALITY_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), {MONTHLY_SERIES_SQL}
+SELECT CAST(month(mon) AS INTEGER) AS month_of_year, count(*) AS months,
+       {mean_sql("sum(reports)", "count(*)")} AS mean_reports, max(reports) AS max_reports, min(reports) AS min_reports
+FROM series GROUP BY 1
+"""
+
+# Runs of zero months.
+REPORTING_GAPS_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), {MONTHLY_SERIES_SQL},
+z AS (SELECT mon, year(mon) * 12 + month(mon) - row_number() OVER (ORDER BY mon) AS run FROM series WHERE reports = 0)
+SELECT min(mon) AS gap_start, max(mon) AS gap_end, CAST(count(*) AS INTEGER) AS months FROM z GROUP BY run
+"""
+
+# Juvenile share per month and over trailing 12 months.
+JUVENILE_SHARE_TREND_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), {MONTHLY_SERIES_SQL},
+j AS (SELECT CAST(date_trunc('month', reported_on) AS DATE) AS mon, count(*) FILTER (WHERE ({MISSTYPE_SQL}) = 'Juvenile')
+      AS juvenile FROM p WHERE reported_on IS NOT NULL GROUP BY 1),
+x AS (SELECT series.mon, series.reports, coalesce(j.juvenile, 0) AS juvenile FROM series LEFT JOIN j USING (mon))
+SELECT mon, reports, juvenile, {pct_sql("juvenile", "reports")} AS juvenile_pct,
+       {pct_sql("sum(juvenile) OVER w", "sum(reports) OVER w")} AS juvenile_pct_12mo
+FROM x WINDOW w AS (ORDER BY mon ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
+# Reports exported more than 30 days after the report date, per month.
+LATE_ARRIVING_REPORTS_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), d AS (SELECT reported_on, CAST(extracted_at AS DATE) - reported_on AS lateness FROM p
+  WHERE reported_on IS NOT NULL)
+SELECT CAST(date_trunc('month', reported_on) AS DATE) AS mon, count(*) AS reports,
+       count(*) FILTER (WHERE lateness > 30) AS late_reports, CAST(max(lateness) AS INTEGER) AS max_lateness_days
+FROM d GROUP BY 1
+"""
+
+# Incidents with two or more current records.
+MULTI_PERSON_INCIDENTS_SQL = f"""
+WITH p AS ({LATEST_PARSED_SQL})
+SELECT incident_num, count(*) AS persons, count(d_located) AS located, min(reported_on) AS first_reported,
+       count(*) FILTER (WHERE ({MISSTYPE_SQL}) = 'Juvenile') AS juveniles
+FROM p WHERE incident_num IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""

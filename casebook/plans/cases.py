@@ -101,18 +101,52 @@ def _date_sql(col: str) -> str:
     )
 
 
+def parsed_sql(source: str) -> str:
+    """The parsed view over any relation with the raw case columns."""
+    return (
+        "SELECT missing_per_rec, incident_num, "
+        + _date_sql("reported_on")
+        + " AS reported_on, date_last_seen, date_located, ethnicity, race, sex, misstype, "
+        "ncic_entered, ncic_cleared, acic_entered, acic_cleared, precinct, extracted_at, "
+        + _date_sql("date_last_seen")
+        + " AS d_last_seen, "
+        + _date_sql("date_located")
+        + f" AS d_located FROM {source}"
+    )
+
+
 # missing_persons with parsed reported_on, d_last_seen and d_located.
-PARSED_CASES_SQL = (
-    "SELECT missing_per_rec, incident_num, "
-    + _date_sql("reported_on")
-    + " AS reported_on, date_last_seen, date_located, ethnicity, race, sex, misstype, "
-    "ncic_entered, ncic_cleared, acic_entered, acic_cleared, precinct, extracted_at, "
-    + _date_sql("date_last_seen")
-    + " AS d_last_seen, "
-    + _date_sql("date_located")
-    + " AS d_located FROM missing_persons"
+PARSED_CASES_SQL = parsed_sql("missing_persons")
+
+# Newest export row of each record (raw columns).
+LATEST_VERSIONS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY missing_per_rec ORDER BY extracted_at DESC) AS rn FROM missing_persons) WHERE rn = 1"
 )
 
+# The parsed view over the newest export row of each record.
+LATEST_PARSED_SQL = parsed_sql(f"({LATEST_VERSIONS_SQL})")
+
+# Precinct key: spaces trimmed, upper-cased, blank as null.
+PRECINCT_KEY_SQL = "nullif(upper(trim(precinct, ' ')), '')"
+
+
+def days_bucket_sql(days: str) -> str:
+    """Bucket label of a non-negative day count (null otherwise)."""
+    return (
+        f"CASE WHEN ({days}) IS NULL OR ({days}) < 0 THEN NULL WHEN ({days}) <= 1 THEN '0-1d' "
+        f"WHEN ({days}) <= 7 THEN '2-7d' WHEN ({days}) <= 20 THEN '8-20d' "
+        f"WHEN ({days}) <= 89 THEN '21-89d' ELSE '90+d' END"
+    )
+
+
+def signed_pct_sql(num: str, den: str) -> str:
+    """100 * num / den rounded half away from zero to 2 places, exactly (any sign of num)."""
+    return (
+        f"CASE WHEN ({den}) > 0 THEN sign({num}) * ((20000 * abs({num}) + ({den})) // (2 * ({den}))) / 100.0 + 0.0 END"
+    )
+
+
 # Time-to-located bucket of a parsed row.
 BUCKET_SQL = (
     "CASE WHEN d_last_seen IS NULL THEN 'Unknown/Invalid' "

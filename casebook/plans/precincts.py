@@ -18,7 +18,15 @@ from casebook.operators.aggregates import headline_figures
 from casebook.operators.joins import join_dimension
 from casebook.operators.series import monthly_series, trailing_mean, trailing_stats
 from casebook.operators.versions import latest_versions
-from casebook.plans.cases import parse_case_rows, parsed_cases
+from casebook.plans.cases import (
+    LATEST_PARSED_SQL,
+    PARSED_CASES_SQL,
+    PRECINCT_KEY_SQL,
+    mean_sql,
+    parse_case_rows,
+    parsed_cases,
+    pct_sql,
+)
 from casebook.sources import tables
 
 
@@ -97,3 +105,80 @@ def reports_outside_precinct_life(spark: SparkSession, tables_dir: str) -> DataF
     return rows.select("missing_per_rec", "precinct", "reported_on", issue.alias("issue")).where(
         F.col("issue").isNotNull()
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# ---------------------------------------------------------------------------
+
+_KEYED = f"SELECT * REPLACE ({PRECINCT_KEY_SQL} AS precinct) FROM ({PARSED_CASES_SQL})"
+_RESOLVED = "CASE WHEN d_located >= d_last_seen THEN d_located - d_last_seen END"
+_OPEN = "count(*) FILTER (WHERE d_last_seen IS NOT NULL AND d_located IS NULL)"
+
+# Headline figures per precinct key.
+KPI_BY_PRECINCT_SQL = f"""
+WITH p AS ({_KEYED})
+SELECT precinct, count(*) AS total_reports, CAST(quantile_cont({_RESOLVED}, 0.5) AS DOUBLE) AS median_days_missing,
+       {pct_sql(_OPEN, "count(*)")} AS pct_still_missing
+FROM p GROUP BY precinct
+"""
+
+_PRECINCT_SERIES = f"""
+p AS ({_KEYED}),
+m AS (SELECT precinct, CAST(date_trunc('month', reported_on) AS DATE) AS mon, count(*) AS reports FROM p
+      WHERE reported_on IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT precinct, min(mon) AS lo, max(mon) AS hi FROM m GROUP BY 1),
+s AS (SELECT precinct, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH))
+      AS DATE) AS mon FROM b),
+series AS (SELECT s.precinct, s.mon, coalesce(m.reports, 0) AS reports FROM s
+           LEFT JOIN m ON m.precinct IS NOT DISTINCT FROM s.precinct AND m.mon = s.mon)
+"""
+
+# Gap-filled monthly series with trailing means per precinct key.
+MONTHLY_REPORTS_BY_PRECINCT_SQL = f"""
+WITH {_PRECINCT_SERIES}
+SELECT precinct, mon, reports, {mean_sql("sum(reports) OVER w6", "count(*) OVER w6")} AS ma_6mo,
+       {mean_sql("sum(reports) OVER w12", "count(*) OVER w12")} AS ma_12mo
+FROM series WINDOW w6 AS (PARTITION BY precinct ORDER BY mon ROWS BETWEEN 5 PRECEDING AND CURRENT ROW),
+                   w12 AS (PARTITION BY precinct ORDER BY mon ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
+# Trailing 12-month statistics per precinct series.
+PRECINCT_ANOMALY_SCORES_SQL = f"""
+WITH {_PRECINCT_SERIES},
+st AS (SELECT precinct, mon, reports, sum(reports) OVER w AS s, count(*) OVER w AS n, avg(reports) OVER w AS mean,
+              stddev_samp(reports) OVER w AS sd FROM series
+       WINDOW w AS (PARTITION BY precinct ORDER BY mon ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT precinct, mon, reports, {mean_sql("s", "n")} AS mean_12mo, round(sd, 2) AS sd_12mo,
+       round((reports - mean) / nullif(sd, 0), 2) + 0.0 AS zscore_12mo
+FROM st
+"""
+
+# Ten precincts with most reports, ties sharing a rank.
+TOP_PRECINCTS_BY_REPORTS_SQL = f"""
+WITH p AS ({_KEYED}), c AS (SELECT precinct, count(*) AS reports FROM p GROUP BY 1),
+r AS (SELECT precinct, reports, {pct_sql("reports", "(SELECT count(*) FROM p)")} AS pct_of_reports,
+             CAST(rank() OVER (ORDER BY reports DESC) AS INTEGER) AS rank FROM c WHERE precinct IS NOT NULL)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+# Headline figures per district.
+DISTRICT_SUMMARY_SQL = f"""
+WITH p AS ({_KEYED}), j AS (SELECT p.*, pr.precinct AS code, pr.district FROM p LEFT JOIN precincts pr
+  ON pr.precinct = p.precinct)
+SELECT district, CASE WHEN district IS NULL THEN 0 ELSE count(DISTINCT code) END AS precincts, count(*) AS total_reports,
+       CAST(quantile_cont({_RESOLVED}, 0.5) AS DOUBLE) AS median_days_missing,
+       {pct_sql(_OPEN, "count(*)")} AS pct_still_missing
+FROM j GROUP BY district
+"""
+
+# Current records filed outside a precinct's life or to unknown precincts.
+REPORTS_OUTSIDE_PRECINCT_LIFE_SQL = f"""
+WITH p AS (SELECT missing_per_rec, {PRECINCT_KEY_SQL} AS precinct, reported_on FROM ({LATEST_PARSED_SQL})),
+j AS (SELECT p.*, pr.precinct AS code, pr.opened_on, pr.closed_on FROM p LEFT JOIN precincts pr ON pr.precinct = p.precinct
+      WHERE p.precinct IS NOT NULL),
+i AS (SELECT missing_per_rec, precinct, reported_on, CASE WHEN code IS NULL THEN 'unknown_precinct'
+        WHEN reported_on < opened_on THEN 'before_opening' WHEN reported_on > closed_on THEN 'after_closing' END AS issue
+      FROM j)
+SELECT * FROM i WHERE issue IS NOT NULL
+"""

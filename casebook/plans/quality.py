@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.dates import parse_case_date
 from casebook.functions.labels import ethnicity_label, misstype_category, race_category, sex_category
+from casebook.plans.cases import MISSTYPE_SQL, RACE_SQL, SEX_SQL, _date_sql
 from casebook.schema import CASE_TEXT_COLUMNS, DATE_TEXT_COLUMNS
 from casebook.sources import tables
 
@@ -94,3 +95,56 @@ def unmapped_category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         & F.col("raw_value").isNotNull()
         & ~squeezed.isin(*NO_INFORMATION)
     ).select("column_name", "raw_value", "rows")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# ---------------------------------------------------------------------------
+
+
+def _profile_sql() -> str:
+    parts = []
+    for c in PROFILED_COLUMNS:
+        bad = (
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, ' ') <> '' AND ({_date_sql(c)}) IS NULL)"
+            if c in DATE_TEXT_COLUMNS else "CAST(NULL AS BIGINT)"
+        )
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, ' ') = '') AS blanks, "
+            f"count(DISTINCT {c}) AS distinct_values, {bad} AS bad_dates, "
+            f"CAST(max(length({c})) AS INTEGER) AS max_length FROM missing_persons"
+        )
+    return " UNION ALL ".join(parts)
+
+
+# Per-column profile of the raw case table.
+COLUMN_QUALITY_PROFILE_SQL = _profile_sql()
+
+# Unreadable date texts per date column.
+DATE_PARSE_FAILURES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value, count(*) AS occurrences, min(extracted_at) AS first_extracted_at "
+    f"FROM missing_persons WHERE {c} IS NOT NULL AND ({_date_sql(c)}) IS NULL GROUP BY {c}"
+    for c in DATE_TEXT_COLUMNS
+)
+
+_LABEL_SQL = {
+    "misstype": MISSTYPE_SQL,
+    "sex": SEX_SQL,
+    "race": RACE_SQL.replace("ethnicity", "CAST(NULL AS VARCHAR)"),
+    "ethnicity": "CASE WHEN upper(trim(ethnicity, ' ')) IN ('HISPANIC', 'NON-HISPANIC') THEN upper(trim(ethnicity, ' ')) END",
+}
+
+# Raw spellings of the category columns with their labels.
+RAW_CATEGORY_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value, count(*) AS rows, {_LABEL_SQL[c]} AS label "
+    f"FROM missing_persons GROUP BY {c}"
+    for c in CATEGORY_COLUMNS
+)
+
+# Spellings labelled Unknown that still carry information.
+UNMAPPED_CATEGORY_VALUES_SQL = f"""
+SELECT column_name, raw_value, rows FROM ({RAW_CATEGORY_VALUES_SQL})
+WHERE column_name IN ('misstype', 'sex', 'race') AND label = 'Unknown' AND raw_value IS NOT NULL
+  AND upper(regexp_replace(raw_value, '[\\s\\p{{Z}}]', '', 'g')) NOT IN ({", ".join(f"'{v}'" for v in NO_INFORMATION)})
+"""

@@ -15,7 +15,16 @@ from casebook.functions.numbers import round_ratio
 from casebook.operators.aggregates import sort_by_labels
 from casebook.operators.series import fill_period_gaps
 from casebook.operators.versions import latest_versions
-from casebook.plans.cases import parse_case_rows, parsed_cases
+from casebook.plans.cases import (
+    BUCKET_SQL,
+    LATEST_PARSED_SQL,
+    MONTHLY_SERIES_SQL,
+    PARSED_CASES_SQL,
+    PRECINCT_KEY_SQL,
+    parse_case_rows,
+    parsed_cases,
+    pct_sql,
+)
 from casebook.schema import REGISTRY_FLAGS
 from casebook.sources import tables
 
@@ -105,3 +114,78 @@ def ncic_acic_status_by_precinct(spark: SparkSession, tables_dir: str) -> DataFr
         for label, col in REGISTRY_FLAGS
     ]
     return wide.select("precinct", F.inline(F.array(*structs))).orderBy("precinct", "category")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names)
+# ---------------------------------------------------------------------------
+
+
+def _is(col: str, word: str) -> str:
+    return f"upper(trim({col}, ' ')) = '{word}'"
+
+
+def _state(col: str) -> str:
+    return f"CASE WHEN {_is(col, 'YES')} THEN 'yes' WHEN {_is(col, 'NO')} THEN 'no' ELSE 'neither' END"
+
+
+_FLAGS = ["ncic_entered", "ncic_cleared", "acic_entered", "acic_cleared"]
+
+# Monthly yes counts of each flag, every month present.
+MONTHLY_REGISTRY_STATUS_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}), {MONTHLY_SERIES_SQL},
+c AS (SELECT CAST(date_trunc('month', reported_on) AS DATE) AS mon,
+             {", ".join(f"count(*) FILTER (WHERE {_is(c, 'YES')}) AS {c}_yes" for c in _FLAGS)}
+      FROM p WHERE reported_on IS NOT NULL GROUP BY 1)
+SELECT series.mon, series.reports, {", ".join(f"coalesce(c.{c}_yes, 0) AS {c}_yes" for c in _FLAGS)}
+FROM series LEFT JOIN c USING (mon)
+"""
+
+# Entered against cleared state per registry.
+REGISTRY_ENTERED_CLEARED_CROSSTAB_SQL = f"""
+SELECT 'NCIC' AS registry, {_state('ncic_entered')} AS entered, {_state('ncic_cleared')} AS cleared, count(*) AS count
+FROM missing_persons GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'ACIC', {_state('acic_entered')}, {_state('acic_cleared')}, count(*) FROM missing_persons GROUP BY 1, 2, 3
+"""
+
+
+def _audit_sql() -> str:
+    parts = []
+    for name, e, c in REGISTRIES:
+        parts += [
+            f"SELECT missing_per_rec, '{name}' AS registry, 'cleared_not_entered' AS problem, precinct FROM p "
+            f"WHERE {_is(c, 'YES')} AND NOT coalesce({_is(e, 'YES')}, false)",
+            f"SELECT missing_per_rec, '{name}', 'open_but_cleared', precinct FROM p "
+            f"WHERE d_last_seen IS NOT NULL AND d_located IS NULL AND {_is(c, 'YES')}",
+            f"SELECT missing_per_rec, '{name}', 'located_not_cleared', precinct FROM p "
+            f"WHERE d_located IS NOT NULL AND {_is(c, 'NO')}",
+        ]
+    return f"WITH p AS ({LATEST_PARSED_SQL}) " + " UNION ALL ".join(parts)
+
+
+# Contradicting registry flags on current records.
+REGISTRY_FLAG_AUDIT_SQL = _audit_sql()
+
+# Cleared shares per time-to-located bucket.
+REGISTRY_CLEARANCE_BY_BUCKET_SQL = f"""
+WITH p AS ({PARSED_CASES_SQL}),
+c AS (SELECT {BUCKET_SQL} AS bucket, count(*) AS rows, count(*) FILTER (WHERE {_is('ncic_cleared', 'YES')}) AS ncic_cleared_yes,
+             count(*) FILTER (WHERE {_is('acic_cleared', 'YES')}) AS acic_cleared_yes FROM p GROUP BY 1)
+SELECT bucket, rows, ncic_cleared_yes, acic_cleared_yes, {pct_sql("ncic_cleared_yes", "rows")} AS ncic_cleared_pct,
+       {pct_sql("acic_cleared_yes", "rows")} AS acic_cleared_pct FROM c
+"""
+
+
+def _by_precinct_sql() -> str:
+    parts = [
+        f"SELECT {PRECINCT_KEY_SQL} AS precinct, '{label}' AS category, "
+        f"count(*) FILTER (WHERE {_is(col, 'YES')}) AS yes_count, count(*) FILTER (WHERE {_is(col, 'NO')}) AS no_count "
+        f"FROM missing_persons GROUP BY 1"
+        for label, col in REGISTRY_FLAGS
+    ]
+    return " UNION ALL ".join(parts)
+
+
+# Four registry tallies per precinct key.
+NCIC_ACIC_STATUS_BY_PRECINCT_SQL = _by_precinct_sql()
