@@ -148,3 +148,11 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.format(fmt or rec.get("format", "parquet")).load(rec["version"])
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path on the cluster file system is a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -51,3 +51,25 @@ def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def precincts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "precincts")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a named table as a stream of arriving Parquet files.
+
+    When the table is a folder, files landing in it are picked up as they
+    arrive; the session setting casebook.stream.maxFilesPerTrigger bounds
+    how many files one micro-batch takes. When it is a single file, its folder is watched for files of that
+    name only.
+    """
+    from casebook.sources.store import is_directory
+
+    path = table_path(tables_dir, name)
+    if max_files_per_trigger is None:
+        setting = spark.conf.get("casebook.stream.maxFilesPerTrigger", None)
+        max_files_per_trigger = int(setting) if setting else None
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
