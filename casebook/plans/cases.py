@@ -94,9 +94,9 @@ def case_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _date_sql(col: str) -> str:
     t = f"trim({col}, ' ')"
     return (
-        f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND NOT starts_with({t}, '0000') "
         f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) "
-        f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND NOT ends_with({t}, '/0000') "
         f"THEN CAST(try_strptime({t}, '%m/%d/%Y') AS DATE) END"
     )
 

@@ -214,6 +214,21 @@ def ncic_acic_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ncic_acic_status_report(missing_persons(spark, tables_dir))
 
 
+# Report name -> job, in publication order.
+REPORTS_JOBS = {
+    "kpi": kpi,
+    "monthly_reports": monthly_reports,
+    "monthly_reports_with_anomaly": monthly_reports_with_anomaly,
+    "time_to_located_histogram": time_to_located_histogram,
+    "demographics_misstype": demographics_misstype,
+    "demographics_sex": demographics_sex,
+    "demographics_race": demographics_race,
+    "time_to_located_by_race": time_to_located_by_race,
+    "time_to_located_by_sex": time_to_located_by_sex,
+    "time_to_located_by_misstype": time_to_located_by_misstype,
+    "ncic_acic_status": ncic_acic_status,
+}
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names)
 # ---------------------------------------------------------------------------

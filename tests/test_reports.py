@@ -144,13 +144,13 @@ def test_series_frames_and_z_bound(spark):
 def test_date_rule(spark):
     texts = ["2024-02-29", " 2024-02-29 ", "2/29/2024", "01/02/2024", "2024-02-30", "2024", "N/A", "",
              None, "2024-02-03 10:00", "2024-02-03T10:00:00.000", "20240203", "13/01/2024", "\t2024-02-29",
-             "1919-05-01"]
+             "1919-05-01", "0000-01-01", "2/29/2023", "2/29/2024", "12/31/0000", "9999-12-31"]
     from casebook.functions.dates import parse_case_date
 
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_case_date("t")).collect()]
     assert got == [d("2024-02-29"), d("2024-02-29"), d("2024-02-29"), d("2024-01-02")] + [None] * 10 + [
-        d("1919-05-01")]
+        d("1919-05-01"), None, None, d("2024-02-29"), None, d("9999-12-31")]
 
 
 REPORT_NAMES = [
