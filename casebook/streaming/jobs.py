@@ -30,7 +30,7 @@ from casebook.plans.records import APPLY_CASE_UPDATES_SQL
 from casebook.plans.reports import KPI_SQL
 from casebook.schema import CASE_COLUMNS
 from casebook.sources import tables
-from casebook.sources.store import TableStore, is_directory, source_tag, warehouse_root
+from casebook.sources.store import BucketedTable, TableStore, is_directory, source_tag, warehouse_root
 
 
 class StreamPlace:
@@ -260,56 +260,85 @@ def streaming_daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+# Hash buckets of the amendment state (setting casebook.upsert.buckets).
+UPSERT_BUCKETS = 64
+
+
 def streaming_case_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: apply amendments to the stored case table as they stream in.
 
-    Stored state: per (record, field) the winning SET so far, ordered by
-    (updated_at, update_id), and the set of removed records. A batch merges
-    its own winners into the stored ones (an older SET never replaces a newer
-    one, whatever the arrival order; a repeated delivery changes nothing) and
-    then rewrites the case rows of the records it touched.
+    State, bucketed by a hash of the record number: `winners` holds per
+    (record, field) the winning SET so far, ordered by (updated_at,
+    update_id); `removed` the records with a DELETE or MERGE; `cases` the
+    current rows, removed ones kept as tombstones. A batch merges its own
+    winners into the stored ones of the buckets it touches (an older SET never
+    replaces a newer one, whatever the arrival order, and a repeated delivery
+    changes nothing), then recomputes those buckets' case rows from the
+    export versions, winners and removals. Each step is a pure function of
+    stored state and the batch, so a batch replayed after a restart ends in
+    the same tables, and a batch costs the size of the buckets it touches.
     """
     place = StreamPlace(spark, "case_upserts", tables_dir)
-    winners_store = place.store("winners")
-    removed_store = place.store("removed")
-    cases_store = place.store("cases")
-    base = latest_versions(tables.missing_persons(spark, tables_dir))
-    if cases_store.current() is None:
-        cases_store.write(base.withColumn("last_update_at", F.lit(None).cast("timestamp")), batch_id=-1)
+    buckets = int(spark.conf.get("casebook.upsert.buckets", str(UPSERT_BUCKETS)))
+    key = "missing_per_rec"
+    base = BucketedTable(spark, f"{place.root}/base", key, buckets)
+    winners = BucketedTable(spark, f"{place.root}/winners", key, buckets)
+    removed = BucketedTable(spark, f"{place.root}/removed", key, buckets)
+    cases = BucketedTable(spark, f"{place.root}/cases", key, buckets)
+    if not base.exists():
+        latest = latest_versions(tables.missing_persons(spark, tables_dir))
+        base.replace(latest.withColumn("bucket", base.bucket_of(key)))
+    if not cases.exists():
+        cases.replace(
+            base.read().withColumn("last_update_at", F.lit(None).cast("timestamp")).withColumn("_removed", F.lit(False))
+        )
     updates = tables.stream_table(spark, tables_dir, "case_updates")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _committed_batch(cases_store):
+        ups = (
+            batch.distinct()
+            .withColumn("change_type", F.upper(F.trim(F.col("change_type"))))
+            .withColumn("bucket", base.bucket_of(key))
+            .checkpoint(eager=True)
+        )
+        touched = [r[0] for r in ups.select("bucket").distinct().collect()]
+        if not touched:
             return
-        ups = batch.distinct().withColumn("change_type", F.upper(F.trim(F.col("change_type"))))
-        sets = ups.where(F.col("change_type") == "SET")
         order = F.struct("updated_at", "update_id")
-        batch_winners = sets.groupBy("missing_per_rec", "field").agg(
-            F.max_by(F.struct(F.struct(F.col("new_value").alias("v")).alias("value"),
-                              F.col("updated_at").alias("set_at"), F.col("update_id").alias("set_id")), order).alias("w")
-        ).select("missing_per_rec", "field", "w.value", "w.set_at", "w.set_id")
-        old = winners_store.read()
-        pool = batch_winners if old is None else old.unionByName(batch_winners)
-        merged = pool.groupBy("missing_per_rec", "field").agg(
+        fresh = (
+            ups.where(F.col("change_type") == "SET")
+            .groupBy("bucket", key, "field")
+            .agg(F.max_by(F.struct(F.struct(F.col("new_value").alias("v")).alias("value"),
+                                   F.col("updated_at").alias("set_at"), F.col("update_id").alias("set_id")),
+                          order).alias("w"))
+            .select("bucket", key, "field", "w.value", "w.set_at", "w.set_id")
+        )
+        pool = fresh if not winners.exists() else winners.read(touched).unionByName(fresh)
+        merged = pool.groupBy("bucket", key, "field").agg(
             F.max_by(F.struct("value", "set_at", "set_id"), F.struct("set_at", "set_id")).alias("w")
-        ).select("missing_per_rec", "field", "w.value", "w.set_at", "w.set_id")
-        winners_store.write(merged, batch_id=batch_id)
-        gone_now = ups.where(F.col("change_type").isin("DELETE", "MERGE")).select("missing_per_rec").distinct()
-        old_gone = removed_store.read()
-        gone = gone_now if old_gone is None else old_gone.unionByName(gone_now).distinct()
-        removed_store.write(gone, batch_id=batch_id)
-        touched = ups.select("missing_per_rec").distinct()
-        fresh_rows = apply_field_winners(
-            base.join(touched, "missing_per_rec", "left_semi"),
-            winners_store.read().join(touched, "missing_per_rec", "left_semi"),
-            removed_store.read().join(touched, "missing_per_rec", "left_semi"),
+        ).select("bucket", key, "field", "w.value", "w.set_at", "w.set_id")
+        if not merged.isEmpty():
+            winners.replace(merged)
+        gone = ups.where(F.col("change_type").isin("DELETE", "MERGE")).select("bucket", key)
+        if not gone.isEmpty():
+            all_gone = gone if not removed.exists() else removed.read(touched).unionByName(gone)
+            removed.replace(all_gone.distinct())
+        current = base.read(touched).drop("bucket")
+        w = winners.read(touched).drop("bucket") if winners.exists() else None
+        r = removed.read(touched).drop("bucket") if removed.exists() else None
+        if w is None:
+            w = spark.createDataFrame([], "missing_per_rec string, field string, value struct<v:string>, "
+                                          "set_at timestamp, set_id long")
+        if r is None:
+            r = spark.createDataFrame([], "missing_per_rec string")
+        live = apply_field_winners(current, w, spark.createDataFrame([], "missing_per_rec string"))
+        marked = live.join(r.withColumn("_removed", F.lit(True)), key, "left").withColumn(
+            "_removed", F.coalesce("_removed", F.lit(False))
         )
-        stored = cases_store.read()
-        kept = stored.join(touched, "missing_per_rec", "left_anti")
-        cases_store.write(kept.unionByName(fresh_rows), batch_id=batch_id)
+        cases.replace(marked.withColumn("bucket", cases.bucket_of(key)))
 
     run_available(updates, place, handle, output_mode="append")
-    return cases_store.read().select(*CASE_COLUMNS, "last_update_at")
+    return cases.read().where(~F.col("_removed")).select(*CASE_COLUMNS, "last_update_at")
 
 
 # ---------------------------------------------------------------------------
