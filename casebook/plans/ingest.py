@@ -116,44 +116,68 @@ def _newest(rows: DataFrame) -> DataFrame:
     )
 
 
+# Deltas kept before a load folds them into a new base.
+COMPACT_AFTER = 16
+
+
+def _case_view(spark: SparkSession, state: dict) -> DataFrame:
+    """Newest row per record over the base and every delta of a commit."""
+    rows = spark.read.parquet(f"{state['version']}/cases")
+    deltas = state.get("deltas", [])
+    if deltas:
+        rows = rows.unionByName(spark.read.parquet(*[f"{d}/cases" for d in deltas]))
+    return _newest(rows) if deltas else rows
+
+
+def _loaded_files(spark: SparkSession, state: dict) -> DataFrame:
+    paths = [f"{state['version']}/files"] + [f"{d}/files" for d in state.get("deltas", [])]
+    return spark.read.parquet(*paths)
+
+
 def load_export_files(spark: SparkSession, store: TableStore, base_cases: DataFrame,
-                      lines: DataFrame) -> DataFrame:
+                      lines: DataFrame, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Add export files not loaded yet to the stored case table; return the table.
 
-    A version of the store holds three tables written together: `cases` (one
-    row per record), `loaded` (file names already loaded) and `quarantine`.
-    Its commit is the single atomic step, so a stopped run leaves the previous
-    version current and the rerun loads the same files again from there.
+    Merge on read: a commit names a base (one row per record, plus the file
+    names already folded into it) and a list of deltas, each holding one
+    load's new rows, the files it loaded and its quarantined lines. A load
+    writes only its delta and commits it, so its cost follows the files
+    loaded, not the table size; readers take the newest row per record over
+    base and deltas. Every `compact_after` loads the deltas are folded into a
+    new base. The commit is the single atomic step: a stopped load leaves the
+    previous commit current, and the rerun loads the same files again.
     """
-    current = store.current()
-    if current is None:
-        cases = latest_versions(base_cases).select(
+    state = store.latest_commit()
+    if state is None:
+        first = store.new_version()
+        latest_versions(base_cases).select(
             *CASE_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("string").alias("_file"),
             F.lit(None).cast("long").alias("_line"),
-        )
-        loaded = spark.createDataFrame([], "file_name string")
-        quarantine = None
-    else:
-        cases = spark.read.parquet(f"{current}/cases")
-        loaded = spark.read.parquet(f"{current}/loaded")
-        quarantine = spark.read.parquet(f"{current}/quarantine")
-    pending = lines.join(loaded, "file_name", "left_anti")
-    if current is not None and pending.isEmpty():
-        return cases.select(*CASE_COLUMNS)
+        ).write.parquet(f"{first}/cases")
+        spark.createDataFrame([], "file_name string").write.parquet(f"{first}/files")
+        store.commit(first, deltas=[], job="incremental_case_load")
+        state = store.latest_commit()
+    pending = lines.join(_loaded_files(spark, state), "file_name", "left_anti")
+    if pending.isEmpty():
+        return _case_view(spark, state).select(*CASE_COLUMNS)
     outcomes = export_line_outcomes(pending)
-    new_rows = good_export_rows(outcomes).select(
+    delta = store.new_version()
+    good_export_rows(outcomes).select(
         *[F.lit(None).cast("string").alias(c) if c == "precinct"
           else F.col("received_at").alias(c) if c == "extracted_at" else F.col(c) for c in CASE_COLUMNS],
         F.lit(1).alias("_src"), F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
-    )
-    merged = _newest(cases.unionByName(new_rows))
-    new_bad = quarantined_lines(outcomes)
-    version = store.new_version()
-    merged.write.parquet(f"{version}/cases")
-    loaded.unionByName(pending.select("file_name").distinct()).distinct().write.parquet(f"{version}/loaded")
-    (new_bad if quarantine is None else quarantine.unionByName(new_bad)).write.parquet(f"{version}/quarantine")
-    store.commit(version, job="incremental_case_load")
-    return spark.read.parquet(f"{version}/cases").select(*CASE_COLUMNS)
+    ).write.parquet(f"{delta}/cases")
+    pending.select("file_name").distinct().write.parquet(f"{delta}/files")
+    quarantined_lines(outcomes).write.parquet(f"{delta}/quarantine")
+    deltas = state.get("deltas", []) + [delta]
+    if len(deltas) > compact_after:
+        folded = store.new_version()
+        _case_view(spark, dict(state, deltas=deltas)).write.parquet(f"{folded}/cases")
+        _loaded_files(spark, dict(state, deltas=deltas)).distinct().write.parquet(f"{folded}/files")
+        store.commit(folded, deltas=[], job="incremental_case_load", folded=deltas)
+    else:
+        store.commit(state["version"], deltas=deltas, job="incremental_case_load")
+    return _case_view(spark, store.latest_commit()).select(*CASE_COLUMNS)
 
 
 def incremental_case_load(spark: SparkSession, tables_dir: str) -> DataFrame:

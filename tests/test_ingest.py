@@ -65,7 +65,23 @@ def test_incremental_load_in_two_runs_equals_one(spark, sf001):
     again = rows_of(ingest.load_export_files(spark, twice, base, lines))
     assert_same_rows(one, two)
     assert_same_rows(one, again)
-    assert spark.read.parquet(twice.current() + "/loaded").count() == lines.select("file_name").distinct().count()
+    state = twice.latest_commit()
+    assert len(state["deltas"]) == 2
+    assert ingest._loaded_files(spark, state).count() == lines.select("file_name").distinct().count()
+
+
+def test_incremental_load_compaction_keeps_the_table(spark, sf001):
+    lines = export_lines(spark, sf001)
+    root = f"{warehouse_root(spark)}/tests/{uuid.uuid4().hex}"
+    base = missing_persons(spark, sf001)
+    one = rows_of(ingest.load_export_files(spark, TableStore(spark, root + "/one"), base, lines))
+    store = TableStore(spark, root + "/many")
+    days = sorted(r[0] for r in lines.select(F.to_date("received_at")).distinct().collect())
+    for day in days[::7] + [days[-1]]:
+        out = ingest.load_export_files(spark, store, base, lines.where(F.to_date("received_at") <= day),
+                                       compact_after=2)
+    assert_same_rows(one, rows_of(out))
+    assert len(store.latest_commit()["deltas"]) <= 2
 
 
 def test_case_layout_keeps_every_row(spark, sf001):
