@@ -210,10 +210,11 @@ LATE_INTAKE_DAYS = 30
 def streaming_daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: per UTC export day, rows, distinct records, late rows and rows without a report date.
 
-    Each batch stores its (day, record) pre-aggregates under its batch id
-    (rewritten, not added, if the batch is replayed); the day summaries of the
-    days a batch touched are then recomputed from all stored pre-aggregates of
-    those days, so distinct records stay exact across batches.
+    Each batch stores its (day, record) pre-aggregates under its batch id and
+    day (rewritten, not added, if the batch is replayed); the day summaries of
+    the days a batch touched are then recomputed from the stored
+    pre-aggregates of those days only, so distinct records stay exact across
+    batches and a batch reads only its own days.
     """
     place = StreamPlace(spark, "daily_intake", tables_dir)
     pairs_root = f"{place.root}/pairs"
@@ -232,14 +233,16 @@ def streaming_daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late_rows"),
             F.count_if("unparsed").alias("unparsed_rows"),
         )
-        pre.write.mode("overwrite").parquet(f"{pairs_root}/batch_id={batch_id}")
+        pre = pre.checkpoint(eager=True)
+        pre.write.mode("overwrite").partitionBy("day").parquet(f"{pairs_root}/batch_id={batch_id}")
         if batch_id <= _committed_batch(daily):
             return
-        touched = pre.select("day").distinct()
-        stored = spark.read.parquet(pairs_root).where(F.col("batch_id") <= batch_id)
+        # The days of one batch are few next to the rows; listing them lets the
+        # read below open only those days' folders.
+        days = [r[0] for r in pre.select("day").distinct().collect()]
+        stored = spark.read.parquet(pairs_root).where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
         summary = (
-            stored.join(touched, "day", "left_semi")
-            .groupBy("day")
+            stored.groupBy("day")
             .agg(
                 F.sum("rows").alias("rows"), F.count_distinct("missing_per_rec").alias("records"),
                 F.sum("late_rows").alias("late_rows"), F.sum("unparsed_rows").alias("unparsed_rows"),
@@ -351,21 +354,25 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     repeated delivery adds nothing.
 
     Each batch keeps only lines whose (file_name, line_no) is not stored by an
-    earlier batch (looked up for the batch's files only), classifies them and
-    writes good rows and quarantined lines under its batch id; a replayed
-    batch rewrites its own output. Files are expected to land whole, header
-    included.
+    earlier batch (looked up in the folders of the batch's receipt days and
+    files only), classifies them and writes good rows and quarantined lines
+    under its batch id and receipt day; a replayed batch rewrites its own
+    output. Files are expected to land whole, header included.
     """
     place = StreamPlace(spark, "export_ingest", tables_dir)
     good_root, bad_root = f"{place.root}/good", f"{place.root}/quarantine"
     lines = tables.stream_table(spark, tables_dir, "export_lines")
     keys = ["file_name", "line_no"]
 
-    def stored_keys(batch_id: int) -> DataFrame | None:
+    def stored_keys(batch_id: int, days: list) -> DataFrame | None:
         parts = []
         for root in (good_root, bad_root):
             if is_directory(spark, root):
-                parts.append(spark.read.parquet(root).where(F.col("batch_id") < batch_id).select(*keys))
+                parts.append(
+                    spark.read.parquet(root)
+                    .where((F.col("batch_id") < batch_id) & F.col("received_day").isin(days))
+                    .select(*keys)
+                )
         if not parts:
             return None
         out = parts[0]
@@ -374,15 +381,22 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         return out
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("received_day", utc_date("received_at")).checkpoint(eager=True)
+        # A repeated delivery keeps its received_at, so earlier copies of these
+        # lines can only sit in the folders of the batch's own receipt days.
+        days = [r[0] for r in batch.select("received_day").distinct().collect()]
         files = batch.select("file_name").distinct()
-        known = stored_keys(batch_id)
+        known = stored_keys(batch_id, days)
         fresh = batch if known is None else batch.join(
             known.join(files, "file_name", "left_semi"), keys, "left_anti"
         )
-        outcomes = export_line_outcomes(fresh).cache()
+        outcomes = export_line_outcomes(fresh.drop("received_day")).cache()
         try:
-            good_export_rows(outcomes).write.mode("overwrite").parquet(f"{good_root}/batch_id={batch_id}")
-            quarantined_lines(outcomes).write.mode("overwrite").parquet(f"{bad_root}/batch_id={batch_id}")
+            day = utc_date("received_at").alias("received_day")
+            good_export_rows(outcomes).withColumn("received_day", day).write.mode("overwrite").partitionBy(
+                "received_day").parquet(f"{good_root}/batch_id={batch_id}")
+            quarantined_lines(outcomes).withColumn("received_day", day).write.mode("overwrite").partitionBy(
+                "received_day").parquet(f"{bad_root}/batch_id={batch_id}")
         finally:
             outcomes.unpersist()
 
