@@ -26,18 +26,22 @@ def resolved_days(start: str = "d_last_seen", end: str = "d_located") -> Column:
     return F.when(days >= 0, days)
 
 
-def headline_figures(cases: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def headline_figures(cases: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """total_reports, median_days_missing, pct_still_missing per group of `keys`
-    (one row overall when there are no keys, also on empty input)."""
+    (one row overall when there are no keys, also on empty input). `extra`
+    aggregates are computed in the same pass and returned after the keys."""
     open_case = F.col("d_last_seen").isNotNull() & F.col("d_located").isNull()
     grouped = cases.groupBy(*keys) if keys else cases
     agg = grouped.agg(
         F.count(F.lit(1)).alias("total_reports"),
         F.percentile(resolved_days(), F.lit(0.5)).alias("median_days_missing"),
         F.count_if(open_case).alias("_open"),
+        *extra,
     )
+    extra_names = [c for c in agg.columns if c not in (*keys, "total_reports", "median_days_missing", "_open")]
     return agg.select(
         *keys,
+        *extra_names,
         "total_reports",
         F.col("median_days_missing").cast("double").alias("median_days_missing"),
         round_ratio("_open", "total_reports", multiplier=100).alias("pct_still_missing"),

@@ -97,32 +97,46 @@ def open_case_aging(spark: SparkSession, tables_dir: str, at: dt.date = AGING_DA
 def monthly_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: records open at each month end, opened and closed in the month.
 
-    Open counts are a running sum of monthly flows (+1 in the month last seen,
-    -1 in the month located) instead of a months x records comparison; flows
-    from before the first reported month are carried in.
+    One pass over the current records: each record yields up to three monthly
+    events (reported, last seen, located), summed per month. Open counts are
+    then a running sum of the monthly flows (+1 in the month last seen, -1 in
+    the month located) instead of a months x records comparison; flows from
+    before the first reported month are carried in. Only the per-month rows
+    reach the windows.
     """
     p = _latest_parsed(spark, tables_dir)
     seen, loc = F.col("d_last_seen"), F.col("d_located")
-    never_open = loc < seen
-    flows = p.select(
-        F.trunc(seen, "month").alias("m_open"),
-        F.trunc(loc, "month").alias("m_close"),
-        (seen.isNotNull() & F.coalesce(~never_open, F.lit(True))).alias("valid"),
-        (seen.isNotNull() & loc.isNotNull() & (loc >= seen)).alias("closes"),
-    )
-    opened = flows.where(F.col("m_open").isNotNull()).groupBy(F.col("m_open").alias("mon")).agg(
-        F.count(F.lit(1)).alias("opened"), F.count_if("valid").alias("in_flow")
+    valid = seen.isNotNull() & F.coalesce(loc >= seen, F.lit(True))
+
+    def event(mon, reports=0, opened=0, in_flow=None, closed=0):
+        return F.struct(
+            mon.alias("mon"), F.lit(reports).alias("reports"), F.lit(opened).alias("opened"),
+            (F.lit(0) if in_flow is None else in_flow.cast("int")).alias("in_flow"), F.lit(closed).alias("closed"),
+        )
+
+    events = F.array(
+        event(F.trunc("reported_on", "month"), reports=1),
+        event(F.trunc(seen, "month"), opened=1, in_flow=valid),
+        F.when(loc >= seen, event(F.trunc(loc, "month"), closed=1)),
     )
-    closed = flows.where("closes").groupBy(F.col("m_close").alias("mon")).agg(F.count(F.lit(1)).alias("closed"))
-    series = monthly_series(p).select("mon", F.lit(True).alias("in_series"))
     months = (
-        series.join(opened, "mon", "full").join(closed, "mon", "full")
-        .na.fill(0, ["opened", "in_flow", "closed"])
+        p.select(F.explode(F.array_compact(events)).alias("e"))
+        .where(F.col("e.mon").isNotNull())
+        .groupBy(F.col("e.mon").alias("mon"))
+        .agg(*[F.sum(f"e.{c}").alias(c) for c in ("reports", "opened", "in_flow", "closed")])
     )
+    filled = fill_period_gaps(months, "mon", ["reports", "opened", "in_flow", "closed"])
+    whole = Window.partitionBy()
+    reported = F.when(F.col("reports") > 0, F.col("mon"))
     running = Window.orderBy("mon").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        months.withColumn("open_at_month_end", F.sum(F.col("in_flow") - F.col("closed")).over(running))
-        .where(F.col("in_series"))
+        filled.select(
+            "mon", "opened", "closed",
+            F.sum(F.col("in_flow") - F.col("closed")).over(running).alias("open_at_month_end"),
+            F.min(reported).over(whole).alias("_first"),
+            F.max(reported).over(whole).alias("_last"),
+        )
+        .where(F.col("mon").between(F.col("_first"), F.col("_last")))
         .select("mon", F.col("open_at_month_end").cast("long"), F.col("opened").cast("long"),
                 F.col("closed").cast("long"))
         .orderBy("mon")

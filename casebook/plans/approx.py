@@ -9,7 +9,7 @@ and partial aggregation collapses them map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.labels import precinct_key
@@ -58,10 +58,12 @@ def approx_median_days_by_precinct(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_frequent_race_values(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
-    """Job: raw race spellings making up at least `support` of all rows, with counts."""
+    """Job: raw race spellings making up at least `support` of all rows, with counts.
+
+    The row total is one number (read from file footers for Parquet), so the
+    threshold needs no window over the possibly many distinct spellings.
+    """
     mp = tables.missing_persons(spark, tables_dir)
+    n = mp.count()
     counts = mp.groupBy(F.col("race").alias("raw_value")).agg(F.count(F.lit(1)).alias("count_est"))
-    total = F.sum("count_est").over(Window.partitionBy())
-    return counts.withColumn("_n", total).where(F.col("count_est") >= F.col("_n") * support).select(
-        "raw_value", "count_est"
-    )
+    return counts.where(F.col("count_est") >= F.lit(n * support))

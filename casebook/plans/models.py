@@ -148,7 +148,8 @@ def score_open_cases(model, features: DataFrame) -> DataFrame:
 def located_within_30d_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: for each open current record, the modelled chance of being located
     within 30 days, trained on resolved current records."""
-    features = case_features(parse_case_rows(latest_versions(tables.missing_persons(spark, tables_dir)))).cache()
+    # Features feed both training and scoring; the checkpoint keeps them from being recomputed.
+    features = case_features(parse_case_rows(latest_versions(tables.missing_persons(spark, tables_dir)))).checkpoint()
     model = fit_located_model(training_rows(features))
     return score_open_cases(model, features)
 

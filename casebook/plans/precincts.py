@@ -78,12 +78,11 @@ def district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("precinct").alias("_code"), "district"
     )
     rows = join_dimension(_keyed(spark, tables_dir), dims, F.col("precinct") == F.col("_code"))
-    figures = headline_figures(rows, ["district"])
-    codes = rows.groupBy("district").agg(
-        F.when(F.col("district").isNull(), F.lit(0)).otherwise(F.count_distinct("_code")).cast("long").alias("precincts")
-    )
-    return figures.join(codes, figures["district"].eqNullSafe(codes["district"])).select(
-        figures["district"], "precincts", "total_reports", "median_days_missing", "pct_still_missing"
+    figures = headline_figures(rows, ["district"], extra=[F.count_distinct("_code").alias("_codes")])
+    return figures.select(
+        "district",
+        F.when(F.col("district").isNull(), F.lit(0)).otherwise(F.col("_codes")).cast("long").alias("precincts"),
+        "total_reports", "median_days_missing", "pct_still_missing",
     ).orderBy("district")
 
 
