@@ -28,7 +28,7 @@ from casebook.plans.ingest import (
 )
 from casebook.plans.records import APPLY_CASE_UPDATES_SQL
 from casebook.plans.reports import KPI_SQL
-from casebook.schema import CASE_COLUMNS
+from casebook.schema import CASE_COLUMNS, SETTABLE_FIELDS
 from casebook.sources import tables
 from casebook.sources.store import BucketedTable, TableStore, is_directory, source_tag, warehouse_root
 
@@ -309,7 +309,7 @@ def streaming_case_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
             return
         order = F.struct("updated_at", "update_id")
         fresh = (
-            ups.where(F.col("change_type") == "SET")
+            ups.where((F.col("change_type") == "SET") & F.col("field").isin(*SETTABLE_FIELDS))
             .groupBy("bucket", key, "field")
             .agg(F.max_by(F.struct(F.struct(F.col("new_value").alias("v")).alias("value"),
                                    F.col("updated_at").alias("set_at"), F.col("update_id").alias("set_id")),

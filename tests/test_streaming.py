@@ -61,3 +61,8 @@ def test_stream_equals_batch_with_restart(spark, sf001, name):
 def test_streaming_jobs_on_plain_tables(spark, sf01):
     for name in ["streaming_monthly_counts", "streaming_kpi"]:
         assert_same_rows(rows_of(getattr(jobs, name)(spark, sf01)), duck_rows(getattr(jobs, name.upper() + "_SQL"), sf01))
+
+
+def test_upserts_ignore_sets_without_a_known_field(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(rows_of(jobs.streaming_case_upserts(spark, odd)), duck_rows(jobs.STREAMING_CASE_UPSERTS_SQL, odd))
