@@ -14,7 +14,9 @@ length or component size, and never gather a group into one task:
   to the key's smallest member), never as all pairs.
 
 Each round's result is checkpointed to the shared checkpoint folder, so plans
-stay short and a lost executor only recomputes one round.
+stay short and a lost executor only recomputes one round. Joins whose one side
+is unique per key (the next step of a walk, a star's centre) are salted for
+keys that hold a large share of the rows, so one hub never lands in one task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.operators.joins import join_to_unique
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round to the reliable checkpoint folder (cuts lineage)."""
@@ -60,7 +64,7 @@ def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("node").alias("_via"), F.col("target").alias("_t"), F.col("hops").alias("_h"),
             F.col("pmin").alias("_pm"), F.col("done").alias("_d"),
         )
-        moved = active.join(step, F.col("target") == F.col("_via")).select(
+        moved = join_to_unique(active, step, "target", "_via").select(
             "node",
             F.col("_t").alias("target"),
             (F.col("hops") + F.col("_h")).alias("hops"),
@@ -87,7 +91,7 @@ def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
 def _large_star(d: DataFrame) -> DataFrame:
     # Each node's larger neighbours are re-linked to its smallest neighbour (or itself).
     mp = d.groupBy(F.col("child").alias("_u")).agg(F.min("parent").alias("_m"))
-    up = d.join(mp, F.col("parent") == F.col("_u"), "left").select(
+    up = join_to_unique(d, mp, "parent", "_u", "left").select(
         "child", F.coalesce("_m", "parent").alias("parent")
     )
     return up.where(F.col("child") != F.col("parent")).distinct()

@@ -15,3 +15,48 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
     when its row count is within `max_rows`; otherwise a shuffled join."""
     small = dim.limit(max_rows + 1).count() <= max_rows
     return fact.join(F.broadcast(dim) if small else dim, on, how)
+
+
+# A key is hot when it holds more than this share of the left side's rows.
+HOT_KEY_SHARE = 0.01
+# Hot keys are spread over this many salted copies.
+HOT_KEY_SALTS = 32
+
+
+def join_to_unique(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
+                   hot_share: float = HOT_KEY_SHARE, salts: int = HOT_KEY_SALTS) -> DataFrame:
+    """Join `left` to `right`, where `right` has at most one row per key, when
+    a few keys may hold a large share of `left` (a survivor many records merge
+    into, an incident with very many records).
+
+    Keys holding more than `hot_share` of the left rows are found with one
+    aggregate; there are at most 1 / hot_share of them, so their list is
+    broadcast. Left rows of hot keys get a random salt in [0, salts) and the
+    matching right rows are copied once per salt, so each hot key is spread
+    over `salts` tasks; all other rows join as usual with salt 0.
+    """
+    total = left.count()
+    if total == 0:
+        return left.join(right, left[left_key] == right[right_key], how)
+    threshold = max(1, int(total * hot_share))
+    hot = (
+        left.groupBy(F.col(left_key).alias("_hot"))
+        .count()
+        .where(F.col("count") > threshold)
+        .select("_hot", F.lit(True).alias("_is_hot"))
+    )
+    if hot.isEmpty():
+        return left.join(right, left[left_key] == right[right_key], how)
+    hot = F.broadcast(hot)
+    salted_left = left.join(hot, left[left_key] == F.col("_hot"), "left").select(
+        *[left[c] for c in left.columns],
+        F.when(F.col("_is_hot"), (F.rand() * salts).cast("int")).otherwise(F.lit(0)).alias("_salt_l"),
+    )
+    salted_right = right.join(hot, right[right_key] == F.col("_hot"), "left").select(
+        *[right[c] for c in right.columns],
+        F.explode(
+            F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("_salt_r"),
+    )
+    cond = (salted_left[left_key] == salted_right[right_key]) & (F.col("_salt_l") == F.col("_salt_r"))
+    return salted_left.join(salted_right, cond, how).drop("_salt_l", "_salt_r")

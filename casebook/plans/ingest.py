@@ -197,11 +197,12 @@ def write_case_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: store the parsed case table partitioned by report year, sorted by
     report date within each partition; rows without a date keep a partition.
 
-    Rows are range-partitioned on (report_year, reported_on) before writing,
-    so a busy year is split over several tasks instead of landing in one.
+    Rows are range-partitioned on (report_year, reported_on, missing_per_rec)
+    before writing, so a busy year, or even one busy day, is split over
+    several tasks instead of landing in one.
     """
     parsed = parsed_cases(spark, tables_dir).withColumn("report_year", F.year("reported_on"))
-    laid_out = parsed.repartitionByRange("report_year", "reported_on").sortWithinPartitions(
+    laid_out = parsed.repartitionByRange("report_year", "reported_on", "missing_per_rec").sortWithinPartitions(
         "report_year", "reported_on"
     )
     store = store_for(spark, "case_layout", tables_dir)

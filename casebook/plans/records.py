@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casebook.functions.dates import utc_date
 from casebook.functions.numbers import round_ratio
 from casebook.operators.graph import connected_components, follow_links
+from casebook.operators.joins import join_to_unique
 from casebook.operators.versions import (
     CHANGE_DELETE,
     CHANGE_MERGE,
@@ -219,7 +220,8 @@ def record_groups(cases: DataFrame, updates: DataFrame) -> DataFrame:
     nodes = cases.select(F.col("missing_per_rec").alias("node")).distinct()
     members = cases.where(F.col("incident_num").isNotNull()).select("incident_num", "missing_per_rec").distinct()
     hub = members.groupBy("incident_num").agg(F.min("missing_per_rec").alias("_hub"))
-    incident_edges = members.join(hub, "incident_num").select(
+    hub = hub.withColumnRenamed("incident_num", "_incident")
+    incident_edges = join_to_unique(members, hub, "incident_num", "_incident").select(
         F.col("missing_per_rec").alias("a"), F.col("_hub").alias("b")
     )
     ups = distinct_updates(updates)
