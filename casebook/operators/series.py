@@ -28,7 +28,8 @@ def fill_period_gaps(
     step: str = "month",
 ) -> DataFrame:
     """Add a zero row for every missing period between the first and last
-    observed period of each series (series identified by `keys`)."""
+    observed period of each series (series identified by `keys`). A row with
+    a null period generates no rows, so it drops out here."""
     obs = "_observed_period"
     w = Window.partitionBy(*keys).orderBy(obs) if keys else Window.orderBy(obs)
     nxt = F.lead(obs).over(w)
@@ -56,10 +57,17 @@ def period_counts(
     keys: Sequence[str] = (),
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Rows per (keys, period) as `reports`, plus optional extra aggregates; null periods dropped."""
+    """Rows per (keys, period) as `reports`, plus optional extra aggregates.
+
+    Rows whose period is null form one null-period group per series, which is
+    kept: gap filling drops it for free, and callers that report the groups
+    directly drop it themselves. A filter on the derived period placed before
+    grouping would evaluate the period expression (a parsed date) a second
+    time on every row, and Catalyst pushes a filter on a grouping key below
+    the aggregate, so the cheap place to drop it is after the gap fill.
+    """
     return (
         df.withColumn(period_col, period)
-        .where(F.col(period_col).isNotNull())
         .groupBy(*keys, period_col)
         .agg(F.count(F.lit(1)).alias("reports"), *extra)
     )

@@ -152,7 +152,7 @@ def resolution_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
         p, F.trunc("reported_on", "month"), "mon",
         extra=[*within.values(),
                F.count_if(F.col("d_last_seen").isNotNull() & F.col("d_located").isNull()).alias("still_missing")],
-    )
+    ).where(F.col("mon").isNotNull())
     return agg.select(
         "mon", "reports", "within_1d", "within_7d", "within_30d", "within_90d", "still_missing",
         round_ratio("within_30d", "reports", multiplier=100).alias("pct_within_30d"),
@@ -369,11 +369,11 @@ def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def juvenile_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: monthly share of juvenile reports, alone and over a trailing 12 months."""
-    p = parsed_cases(spark, tables_dir).where(F.col("reported_on").isNotNull())
+    p = parsed_cases(spark, tables_dir)
     agg = p.groupBy(F.trunc("reported_on", "month").alias("mon")).agg(
         F.count(F.lit(1)).alias("reports"),
         F.count_if(misstype_category("misstype") == "Juvenile").alias("juvenile"),
-    )
+    )  # the null month (no report date) is dropped by the gap fill
     series = fill_period_gaps(agg, "mon", ["reports", "juvenile"])
     w = Window.orderBy("mon").rowsBetween(-11, 0)
     return series.select(
@@ -395,7 +395,7 @@ def late_arriving_reports(spark: SparkSession, tables_dir: str, threshold: int =
         p, F.trunc("reported_on", "month"), "mon",
         extra=[F.count_if(lateness > threshold).alias("late_reports"),
                F.max(lateness).alias("max_lateness_days")],
-    ).orderBy("mon")
+    ).where(F.col("mon").isNotNull()).orderBy("mon")
 
 
 def multi_person_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

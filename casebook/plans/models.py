@@ -28,8 +28,10 @@ def plausible_monthly_series(parsed: DataFrame) -> DataFrame:
     """Gap-filled monthly counts of rows reported no later than they were
     exported: a report dated after its own export (a wrong century, say)
     cannot be right and would stretch the series into the future."""
-    ok = parsed.where(F.col("reported_on").isNotNull() & (F.col("reported_on") <= utc_date("extracted_at")))
-    agg = ok.groupBy(F.trunc("reported_on", "month").alias("mon")).agg(F.count(F.lit(1)).alias("reports"))
+    plausible = F.col("reported_on") <= utc_date("extracted_at")
+    mon = F.when(plausible, F.trunc("reported_on", "month"))
+    # Implausible and undated rows share the null month, which the gap fill drops.
+    agg = parsed.groupBy(mon.alias("mon")).agg(F.count(F.lit(1)).alias("reports"))
     return fill_period_gaps(agg, "mon", ["reports"])
 
 

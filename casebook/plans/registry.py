@@ -42,7 +42,7 @@ def _no(c) -> F.Column:
 
 def monthly_registry_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: per reported month (every month present), reports and yes counts of each flag."""
-    p = parsed_cases(spark, tables_dir).where(F.col("reported_on").isNotNull())
+    p = parsed_cases(spark, tables_dir)  # the null month (no report date) is dropped by the gap fill
     flags = ["ncic_entered", "ncic_cleared", "acic_entered", "acic_cleared"]
     agg = p.groupBy(F.trunc("reported_on", "month").alias("mon")).agg(
         F.count(F.lit(1)).alias("reports"), *[F.count_if(_yes(c)).alias(f"{c}_yes") for c in flags]

@@ -90,9 +90,8 @@ def time_to_located_histogram_report(parsed: DataFrame) -> DataFrame:
 
 
 def _monthly_breakdown(parsed: DataFrame, label, labels, names) -> DataFrame:
-    dated = parsed.where(F.col("reported_on").isNotNull()).withColumn(
-        "mon", F.trunc("reported_on", "month")
-    )
+    # Rows without a report date form a null month, which the gap fill drops.
+    dated = parsed.withColumn("mon", F.trunc("reported_on", "month"))
     counts = pivot_counts(dated, ["mon"], label, labels, names)
     return fill_period_gaps(counts, "mon", list(names)).orderBy("mon")
 

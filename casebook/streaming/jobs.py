@@ -80,10 +80,9 @@ def run_available(stream: DataFrame, place: StreamPlace, handle: Callable[[DataF
 
 
 def _monthly_count_stream(cases: DataFrame) -> DataFrame:
+    # Rows without a report date form a null month, dropped when the counts are stored.
     mon = F.trunc(parse_case_date("reported_on"), "month")
-    return cases.select(mon.alias("mon")).where(F.col("mon").isNotNull()).groupBy("mon").agg(
-        F.count(F.lit(1)).alias("reports")
-    )
+    return cases.select(mon.alias("mon")).groupBy("mon").agg(F.count(F.lit(1)).alias("reports"))
 
 
 def maintain_monthly_counts(cases: DataFrame, place: StreamPlace,
@@ -95,7 +94,7 @@ def maintain_monthly_counts(cases: DataFrame, place: StreamPlace,
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         if batch_id > _committed_batch(monthly):
-            _upsert(monthly, changed, ["mon"], batch_id)
+            _upsert(monthly, changed.where(F.col("mon").isNotNull()), ["mon"], batch_id)
         if after_batch is not None:
             after_batch(monthly.read(), batch_id)
 
