@@ -16,7 +16,6 @@ from casebook.functions.dates import utc_date
 from casebook.functions.labels import (
     BUCKET_LABELS,
     RACE_LABELS,
-    SEX_LABELS,
     UNKNOWN_INVALID,
     days_bucket,
     duration_bucket,
@@ -33,9 +32,9 @@ from casebook.operators.series import (
     period_counts,
     trailing_mean,
 )
-from casebook.operators.versions import latest_versions
 from casebook.plans.cases import (
     BUCKET_SQL,
+    current_case_rows,
     LATEST_PARSED_SQL,
     MISSTYPE_SQL,
     MONTHLY_SERIES_SQL,
@@ -44,7 +43,6 @@ from casebook.plans.cases import (
     SEX_SQL,
     days_bucket_sql,
     mean_sql,
-    parse_case_rows,
     parsed_cases,
     pct_sql,
     signed_pct_sql,
@@ -56,8 +54,8 @@ from casebook.sources import tables
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 
 
-def _latest_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_case_rows(latest_versions(tables.missing_persons(spark, tables_dir)))
+def _latest_parsed(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return current_case_rows(tables.missing_persons(spark, tables_dir), columns)
 
 
 # ---------------------------------------------------------------------------
@@ -83,13 +81,15 @@ AGING_DATE = dt.date(2025, 1, 1)
 
 def open_case_aging(spark: SparkSession, tables_dir: str, at: dt.date = AGING_DATE) -> DataFrame:
     """Job: records open at a date, by how long they have been open."""
-    p = _latest_parsed(spark, tables_dir)
+    p = _latest_parsed(spark, tables_dir, "date_last_seen", "date_located")
     d = F.lit(at)
     open_at = (F.col("d_last_seen") <= d) & (F.col("d_located").isNull() | (F.col("d_located") > d))
+    # Records not open get a null bucket, dropped after aggregation.
     return (
-        p.where(open_at)
-        .groupBy(days_bucket(F.datediff(d, F.col("d_last_seen"))).alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("open_cases"), F.min("d_last_seen").alias("oldest_last_seen"))
+        p.groupBy(F.when(open_at, days_bucket(F.datediff(d, F.col("d_last_seen")))).alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("open_cases"),
+             F.min(F.when(open_at, F.col("d_last_seen"))).alias("oldest_last_seen"))
+        .where(F.col("bucket").isNotNull())
         .transform(lambda df: sort_by_labels(df, "bucket", BUCKET_LABELS))
     )
 
@@ -104,7 +104,7 @@ def monthly_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     before the first reported month are carried in. Only the per-month rows
     reach the windows.
     """
-    p = _latest_parsed(spark, tables_dir)
+    p = _latest_parsed(spark, tables_dir, "reported_on", "date_last_seen", "date_located")
     seen, loc = F.col("d_last_seen"), F.col("d_located")
     valid = seen.isNotNull() & F.coalesce(loc >= seen, F.lit(True))
 
@@ -220,13 +220,19 @@ def time_to_located_survival(spark: SparkSession, tables_dir: str, cutoff: dt.da
     the risk sets and the running product are windows over at most a few
     thousand rows.
     """
-    p = _latest_parsed(spark, tables_dir).where(F.col("d_last_seen").isNotNull())
+    p = _latest_parsed(spark, tables_dir, "date_last_seen", "date_located")
     seen, loc = F.col("d_last_seen"), F.col("d_located")
-    timed = p.where(loc.isNull() | (loc >= seen)).select(
-        F.when(loc.isNull(), F.datediff(F.lit(cutoff), seen)).otherwise(F.datediff(loc, seen)).alias("t"),
+    # Excluded records (no last-seen date, located before last seen) get a null
+    # time and are dropped after aggregation.
+    timed = p.select(
+        F.when(seen.isNotNull() & loc.isNull(), F.datediff(F.lit(cutoff), seen))
+        .when(loc >= seen, F.datediff(loc, seen)).alias("t"),
         loc.isNotNull().alias("event"),
     )
-    per_t = timed.groupBy("t").agg(F.count_if("event").alias("events"), F.count(F.lit(1)).alias("n"))
+    per_t = (
+        timed.groupBy("t").agg(F.count_if("event").alias("events"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("t").isNotNull())
+    )
     from_t = Window.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
     up_to_t = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     risk = per_t.withColumn("at_risk", F.sum("n").over(from_t)).where(F.col("events") > 0)
@@ -400,7 +406,9 @@ def late_arriving_reports(spark: SparkSession, tables_dir: str, threshold: int =
 
 def multi_person_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: incidents with two or more current records, their size, located count and juveniles."""
-    p = _latest_parsed(spark, tables_dir).where(F.col("incident_num").isNotNull())
+    p = _latest_parsed(spark, tables_dir, "incident_num", "reported_on", "date_located", "misstype").where(
+        F.col("incident_num").isNotNull()
+    )
     return (
         p.groupBy("incident_num")
         .agg(

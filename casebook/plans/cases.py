@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.dates import parse_case_date
+from casebook.operators.versions import latest_versions
 from casebook.functions.labels import (
     duration_bucket,
     misstype_category,
@@ -33,15 +34,28 @@ PARSED_COLUMNS = [
 
 def parse_case_rows(raw: DataFrame) -> DataFrame:
     """Raw case rows -> parsed view: reported_on becomes a date; d_last_seen and
-    d_located are added; every other column passes through; every row is kept."""
+    d_located are added; every other case column passes through; every row is
+    kept. A frame carrying only some case columns gives the parsed view of
+    those columns."""
+    present = set(raw.columns)
     return raw.select(
         *[parse_case_date("reported_on").alias("reported_on") if c == "reported_on" else F.col(c)
-          for c in CASE_COLUMNS],
-        parse_case_date("date_last_seen").alias("d_last_seen"),
-        parse_case_date("date_located").alias("d_located"),
+          for c in CASE_COLUMNS if c in present],
+        *([parse_case_date("date_last_seen").alias("d_last_seen")] if "date_last_seen" in present else []),
+        *([parse_case_date("date_located").alias("d_located")] if "date_located" in present else []),
     )
 
 
+def current_case_rows(cases: DataFrame, columns) -> DataFrame:
+    """Parsed view of the newest export of each record, carrying only the given
+    raw columns (plus the record number and export instant). Picking versions
+    moves every carried column through a shuffle, so carrying only what a job
+    reads keeps that shuffle narrow."""
+    keep = ["missing_per_rec"] + [c for c in CASE_COLUMNS if c in columns and c not in ("missing_per_rec", "extracted_at")]
+    keep.append("extracted_at")
+    return parse_case_rows(latest_versions(cases.select(*keep), columns=keep))
+
+
 def parsed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parsed view over missing_persons of a tables folder (lazy, not stored)."""
     return parse_case_rows(tables.missing_persons(spark, tables_dir))

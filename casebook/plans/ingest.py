@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators.versions import latest_versions
-from casebook.plans.cases import PARSED_COLUMNS, parse_case_rows, parsed_cases
+from casebook.plans.cases import PARSED_COLUMNS, parsed_cases
 from casebook.plans.reports import REPORTS
 from casebook.schema import CASE_COLUMNS, CASE_TEXT_COLUMNS
 from casebook.sources import tables

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from casebook.functions.dates import utc_date
 from casebook.functions.labels import misstype_category, precinct_key, race_category, sex_category
 from casebook.operators.series import fill_period_gaps
-from casebook.operators.versions import latest_versions
-from casebook.plans.cases import parse_case_rows, parsed_cases
+from casebook.plans.cases import current_case_rows, parsed_cases
 from casebook.sources import tables
 
 # Months of history the forecast is fitted on, and months forecast.
@@ -151,7 +150,8 @@ def located_within_30d_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: for each open current record, the modelled chance of being located
     within 30 days, trained on resolved current records."""
     # Features feed both training and scoring; the checkpoint keeps them from being recomputed.
-    features = case_features(parse_case_rows(latest_versions(tables.missing_persons(spark, tables_dir)))).checkpoint()
+    needed = ["misstype", "sex", "race", "ethnicity", "precinct", "reported_on", "date_last_seen", "date_located"]
+    features = case_features(current_case_rows(tables.missing_persons(spark, tables_dir), needed)).checkpoint()
     model = fit_located_model(training_rows(features))
     return score_open_cases(model, features)
 

@@ -17,13 +17,12 @@ from casebook.functions.numbers import round_ratio
 from casebook.operators.aggregates import headline_figures
 from casebook.operators.joins import join_dimension
 from casebook.operators.series import monthly_series, trailing_mean, trailing_stats
-from casebook.operators.versions import latest_versions
 from casebook.plans.cases import (
     LATEST_PARSED_SQL,
     PARSED_CASES_SQL,
     PRECINCT_KEY_SQL,
     mean_sql,
-    parse_case_rows,
+    current_case_rows,
     parsed_cases,
     pct_sql,
 )
@@ -88,7 +87,7 @@ def district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reports_outside_precinct_life(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: current records filed to an unknown precinct, or before it opened / after it closed."""
-    current = parse_case_rows(latest_versions(tables.missing_persons(spark, tables_dir)))
+    current = current_case_rows(tables.missing_persons(spark, tables_dir), ["precinct", "reported_on"])
     keyed = current.select("missing_per_rec", precinct_key("precinct").alias("precinct"), "reported_on").where(
         F.col("precinct").isNotNull()
     )

@@ -14,14 +14,13 @@ from casebook.functions.labels import BUCKET_LABELS, duration_bucket, flag_state
 from casebook.functions.numbers import round_ratio
 from casebook.operators.aggregates import sort_by_labels
 from casebook.operators.series import fill_period_gaps
-from casebook.operators.versions import latest_versions
 from casebook.plans.cases import (
     BUCKET_SQL,
     LATEST_PARSED_SQL,
     MONTHLY_SERIES_SQL,
     PARSED_CASES_SQL,
     PRECINCT_KEY_SQL,
-    parse_case_rows,
+    current_case_rows,
     parsed_cases,
     pct_sql,
 )
@@ -67,7 +66,10 @@ def registry_entered_cleared_crosstab(spark: SparkSession, tables_dir: str) -> D
 
 def registry_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: current records whose registry flags contradict each other or the case status."""
-    p = parse_case_rows(latest_versions(tables.missing_persons(spark, tables_dir)))
+    p = current_case_rows(
+        tables.missing_persons(spark, tables_dir),
+        ["ncic_entered", "ncic_cleared", "acic_entered", "acic_cleared", "date_last_seen", "date_located", "precinct"],
+    )
     open_case = F.col("d_last_seen").isNotNull() & F.col("d_located").isNull()
     located = F.col("d_located").isNotNull()
     checks = []
