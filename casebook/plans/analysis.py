@@ -424,7 +424,8 @@ def multi_person_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names)
+# The same results as SQL statements for DuckDB (tables registered as views
+# under their names), used by the tests as an independent statement of each job.
 # ---------------------------------------------------------------------------
 
 

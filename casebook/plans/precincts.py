@@ -106,7 +106,8 @@ def reports_outside_precinct_life(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names)
+# The same results as SQL statements for DuckDB (tables registered as views
+# under their names), used by the tests as an independent statement of each job.
 # ---------------------------------------------------------------------------
 
 _KEYED = f"SELECT * REPLACE ({PRECINCT_KEY_SQL} AS precinct) FROM ({PARSED_CASES_SQL})"

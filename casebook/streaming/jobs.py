@@ -404,7 +404,7 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL: once everything has arrived, each job equals a batch result.
+# SQL statements for DuckDB: once everything has arrived, each job equals a batch result.
 # ---------------------------------------------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""Shared test helpers: row normalisation and DuckDB evaluation of reference SQL."""
+"""Shared test helpers: row normalisation and DuckDB evaluation of SQL statements."""
 
 import datetime
 import decimal

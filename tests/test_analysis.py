@@ -1,4 +1,4 @@
-"""Wider reporting, precinct, registry and quality jobs against reference SQL,
+"""Wider reporting, precinct, registry and quality jobs against SQL statements,
 plus the accuracy promises of the approximate jobs."""
 
 import os
@@ -36,13 +36,13 @@ CHECKED = [
 
 
 @pytest.mark.parametrize("module,name", CHECKED, ids=[n for _, n in CHECKED])
-def test_matches_reference_sql(spark, sf01, module, name):
+def test_matches_sql_statement(spark, sf01, module, name):
     job = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL")
     assert_same_rows(rows_of(job(spark, sf01)), duck_rows(sql, sf01))
 
 
-def test_odd_tables_match_reference_sql(spark):
+def test_odd_tables_match_sql_statements(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     for module, name in CHECKED[:8]:
         sql = getattr(module, name.upper() + "_SQL")

@@ -18,7 +18,7 @@ HEADER = "missing_per_rec,incident_num,reported_on,date_last_seen,date_located,e
 
 
 @pytest.mark.parametrize("name", ["ingest_export_files", "export_file_audit", "incremental_case_load"])
-def test_matches_reference_sql(spark, sf01, name):
+def test_matches_sql_statement(spark, sf01, name):
     job = getattr(ingest, name)
     sql = getattr(ingest, name.upper() + "_SQL")
     assert_same_rows(rows_of(job(spark, sf01)), duck_rows(sql, sf01))

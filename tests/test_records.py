@@ -1,5 +1,5 @@
 """Record versions, amendments, history, merges and groups: agreement with
-reference SQL, and brute-force replays for what SQL cannot state."""
+SQL statements, and brute-force replays for what SQL cannot state."""
 
 import datetime as dt
 import os
@@ -20,7 +20,7 @@ SQL_CHECKED = [
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
-def test_matches_reference_sql(spark, sf01, name):
+def test_matches_sql_statement(spark, sf01, name):
     job = getattr(records, name)
     sql = getattr(records, name.upper() + "_SQL")
     assert_same_rows(rows_of(job(spark, sf01)), duck_rows(sql, sf01))

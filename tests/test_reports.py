@@ -1,5 +1,5 @@
 """The eleven published reports: golden values on a hand-made edge table,
-degenerate inputs, and agreement with reference SQL on the sample tables."""
+degenerate inputs, and agreement with SQL statements on the sample tables."""
 
 import datetime as dt
 
@@ -161,7 +161,7 @@ REPORT_NAMES = [
 
 
 @pytest.mark.parametrize("name", REPORT_NAMES)
-def test_report_matches_reference_sql(spark, sf01, name):
+def test_report_matches_sql_statement(spark, sf01, name):
     job = getattr(reports, name)
     sql = getattr(reports, name.upper() + "_SQL")
     assert_same_rows(rows_of(job(spark, sf01)), duck_rows(sql, sf01))
