@@ -13,8 +13,9 @@ length or component size, and never gather a group into one task:
   O(log^2 n) rounds. Shared-key links are fed in as stars (each member linked
   to the key's smallest member), never as all pairs.
 
-Each round's result is checkpointed to the shared checkpoint folder, so plans
-stay short and a lost executor only recomputes one round. Joins whose one side
+Each round's result is written as a table under the shared checkpoint folder
+and read back, so plans stay short and a lost executor only recomputes one
+round. Joins whose one side
 is unique per key (the next step of a walk, a star's centre) are salted for
 keys that hold a large share of the rows, so one hub never lands in one task.
 """
@@ -25,11 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.operators.joins import join_to_unique
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round to the reliable checkpoint folder (cuts lineage)."""
-    return df.checkpoint(eager=True)
+from casebook.sources.store import RoundTables
 
 
 def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -40,6 +37,8 @@ def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     links followed. For a walk that revisits a node, end is the smallest node
     of the cycle it runs into and hops is null.
     """
+    rounds_store = RoundTables(links.sparkSession, "follow-links")
+    _cut = rounds_store.cut
     linked = links.select("node").withColumnRenamed("node", "_n")
     state = (
         links.join(linked, F.col("next") == F.col("_n"), "left")
@@ -115,6 +114,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     repeats allowed). Edges whose ends are not both nodes are ignored.
     Returns node, component.
     """
+    _cut = RoundTables(nodes.sparkSession, "components").cut
     ends = nodes.select(F.col("node").alias("_e")).distinct()
     e = (
         edges.join(ends, F.col("a") == F.col("_e"), "left_semi")
@@ -124,12 +124,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     d = _cut(e.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct())
     for _ in range(max_rounds):
         d = _cut(_small_star(_large_star(d)))
-        # Converged when the links form stars: no parent is itself a child and
-        # every child has a single parent (its component's smallest node).
-        parents = d.select(F.col("parent").alias("_p")).distinct()
-        chained = d.join(parents, F.col("child") == F.col("_p"), "left_semi")
-        shared = d.groupBy("child").count().where(F.col("count") > 1)
-        if chained.isEmpty() and shared.isEmpty():
+        # Converged when the links form stars: every child has a single parent
+        # and no parent is itself a child. One aggregate over the nodes checks both.
+        roles = d.select(F.col("child").alias("node"), F.lit(1).alias("as_child"), F.lit(0).alias("as_parent")).unionByName(
+            d.select(F.col("parent").alias("node"), F.lit(0).alias("as_child"), F.lit(1).alias("as_parent"))
+        )
+        broken = roles.groupBy("node").agg(
+            F.sum("as_child").alias("c"), F.max("as_parent").alias("p")
+        ).where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1)))
+        if broken.isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -17,37 +17,42 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
     return fact.join(F.broadcast(dim) if small else dim, on, how)
 
 
-# A key is hot when it holds more than this share of the left side's rows.
-HOT_KEY_SHARE = 0.01
+# A key is hot when it holds more rows than one task should take alone.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are salted (the heaviest ones); their list is broadcast.
+HOT_KEY_LIMIT = 1_000
 # Hot keys are spread over this many salted copies.
 HOT_KEY_SALTS = 32
 
 
 def join_to_unique(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
-                   hot_share: float = HOT_KEY_SHARE, salts: int = HOT_KEY_SALTS) -> DataFrame:
+                   hot_rows: int = HOT_KEY_ROWS, salts: int = HOT_KEY_SALTS,
+                   limit: int = HOT_KEY_LIMIT) -> DataFrame:
     """Join `left` to `right`, where `right` has at most one row per key, when
     a few keys may hold a large share of `left` (a survivor many records merge
     into, an incident with very many records).
 
-    Keys holding more than `hot_share` of the left rows are found with one
-    aggregate; there are at most 1 / hot_share of them, so their list is
-    broadcast. Left rows of hot keys get a random salt in [0, salts) and the
-    matching right rows are copied once per salt, so each hot key is spread
-    over `salts` tasks; all other rows join as usual with salt 0.
+    One aggregate finds the heaviest keys of `left` (at most `limit` of them,
+    so the list is bounded and broadcast); those with more than `hot_rows`
+    rows are hot. Left rows of hot keys get a random salt in [0, salts) and
+    the matching right rows are copied once per salt, so each hot key is
+    spread over `salts` tasks; all other rows join as usual with salt 0.
     """
-    total = left.count()
-    if total == 0:
-        return left.join(right, left[left_key] == right[right_key], how)
-    threshold = max(1, int(total * hot_share))
-    hot = (
+    heavy = (
         left.groupBy(F.col(left_key).alias("_hot"))
         .count()
-        .where(F.col("count") > threshold)
-        .select("_hot", F.lit(True).alias("_is_hot"))
+        .where(F.col("count") > hot_rows)
+        .orderBy(F.col("count").desc())
+        .limit(limit)
+        .collect()
     )
-    if hot.isEmpty():
+    if not heavy:
         return left.join(right, left[left_key] == right[right_key], how)
-    hot = F.broadcast(hot)
+    hot = F.broadcast(
+        left.sparkSession.createDataFrame([(r["_hot"],) for r in heavy], left.schema[left_key].dataType.simpleString())
+        .toDF("_hot")
+        .withColumn("_is_hot", F.lit(True))
+    )
     salted_left = left.join(hot, left[left_key] == F.col("_hot"), "left").select(
         *[left[c] for c in left.columns],
         F.when(F.col("_is_hot"), (F.rand() * salts).cast("int")).otherwise(F.lit(0)).alias("_salt_l"),

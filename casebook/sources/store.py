@@ -204,3 +204,40 @@ class BucketedTable:
         rows.checkpoint(eager=True).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("bucket").parquet(self.root)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by the session (spark.checkpoint.dir)."""
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not ckpt:
+        raise RuntimeError("No checkpoint folder configured: set spark.checkpoint.dir")
+    return ckpt.rstrip("/")
+
+
+class RoundTables:
+    """Intermediate results of an iterative job, each written as a table under
+    the checkpoint folder and read back, which cuts the plan's lineage after
+    every round with a single computation of the round. A round's table is
+    removed once the next round is written; the last one backs the result.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = f"{checkpoint_root(spark)}/casebook-rounds/{job}-{uuid.uuid4().hex}"
+        self.count = 0
+        self.previous: str | None = None
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self.count:04d}"
+        self.count += 1
+        df.write.parquet(path)
+        if self.previous is not None:
+            self._remove(self.previous)
+        self.previous = path
+        return self.spark.read.parquet(path)
+
+    def _remove(self, path: str) -> None:
+        # Only folders this object wrote in this run are ever removed.
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -16,10 +16,10 @@ def test_join_to_unique_with_a_hot_key(spark):
         .alias("key"), "id",
     )
     right = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 10) for i in range(40)], "rkey string, v int")
-    got = join_to_unique(left, right, "key", "rkey", hot_share=0.05, salts=8)
+    got = join_to_unique(left, right, "key", "rkey", hot_rows=500, salts=8)
     plain = left.join(right, left["key"] == right["rkey"])
     assert sorted(got.select("id", "v").collect()) == sorted(plain.select("id", "v").collect())
-    left_join = join_to_unique(left, right, "key", "rkey", "left", hot_share=0.05, salts=8)
+    left_join = join_to_unique(left, right, "key", "rkey", "left", hot_rows=500, salts=8)
     assert left_join.count() == 5000
     unmatched = left.join(right, left["key"] == right["rkey"], "left_anti").count()
     assert left_join.where(F.col("v").isNull()).count() == unmatched > 0
