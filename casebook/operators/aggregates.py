@@ -78,3 +78,19 @@ def unpivot_pairs(row: DataFrame, pairs: Sequence[tuple[str, str, str]],
         for label, a, b in pairs
     ]
     return row.select(F.inline(F.array(*structs)))
+
+
+def count_by(df: DataFrame, key: Column, name: str) -> DataFrame:
+    """Rows per value of one computed key: (name, count)."""
+    return df.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias("count"))
+
+
+def cross_count(df: DataFrame, a: Column, a_name: str, b: Column, b_name: str) -> DataFrame:
+    """Sparse two-key contingency table: (a_name, b_name, count) for pairs present."""
+    return df.groupBy(a.alias(a_name), b.alias(b_name)).agg(F.count(F.lit(1)).alias("count"))
+
+
+def percent_where(cond: Column) -> Column:
+    """Aggregate: 100 x rows matching `cond` / all rows, rounded half away from
+    zero to 2 places from the exact quotient; null on empty input."""
+    return round_ratio(F.count_if(cond), F.count(F.lit(1)), multiplier=100)

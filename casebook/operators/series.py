@@ -107,3 +107,32 @@ def monthly_series(cases: DataFrame, keys: Sequence[str] = (), date_col: str = "
     """Gap-filled monthly report counts per series: (keys..., mon, reports)."""
     agg = period_counts(cases, F.trunc(F.col(date_col), "month"), "mon", keys)
     return fill_period_gaps(agg, "mon", ["reports"], keys)
+
+
+def month_bounds(df: DataFrame, date_col: str) -> DataFrame:
+    """One row: the months of the earliest and latest non-null date (nulls when none)."""
+    return df.agg(
+        F.trunc(F.min(date_col), "month").alias("min_mon"),
+        F.trunc(F.max(date_col), "month").alias("max_mon"),
+    )
+
+
+def month_spine(df: DataFrame, date_col: str) -> DataFrame:
+    """One row per month from the earliest to the latest date's month (no rows
+    when there is no date). The bounds are one aggregated row, expanded with
+    `sequence`, so the spine costs one pass over the date column."""
+    return month_bounds(df, date_col).select(
+        F.explode(F.sequence("min_mon", "max_mon", F.expr("INTERVAL 1 MONTH"))).alias("mon")
+    )
+
+
+def monthly_breakdown(df: DataFrame, date_col: str, label: Column, labels: Sequence[str],
+                      names: Sequence[str] | None = None) -> DataFrame:
+    """Per month (every month from first to last, zeros filled) one count column
+    per fixed label. Counts are aggregated per month before any gap is filled,
+    so detail rows never meet the month spine."""
+    names = list(names or labels)
+    counts = df.groupBy(F.trunc(F.col(date_col), "month").alias("mon")).agg(
+        *[F.count_if(label == F.lit(v)).alias(n) for v, n in zip(labels, names)]
+    )
+    return fill_period_gaps(counts, "mon", names)

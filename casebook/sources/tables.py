@@ -23,14 +23,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_cases(spark: SparkSession, source: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read a raw case table from files (parquet, csv, json, orc) or a catalog table.
-
-    `source` is a path, or a table name when fmt is "table". CSV and JSON are
-    read with the explicit schema; CSV expects a header row.
+    """Read a raw case table from files (parquet, csv, json, orc), a catalog
+    table or a database table over JDBC.
+
+    `source` is a path, a catalog table name when fmt is "table", or the
+    database table when fmt is "jdbc" (pass url and credentials as options;
+    partitionColumn, lowerBound, upperBound and numPartitions split the read).
+    Files are read with the explicit schema (CSV expects a header row); tables
+    are cast to it, so every source yields the same 15 nullable columns.
     """
     schema = TABLE_SCHEMAS["missing_persons"]
-    if fmt == "table":
-        return spark.read.table(source)
+    if fmt in ("table", "jdbc"):
+        raw = spark.read.table(source) if fmt == "table" else (
+            spark.read.format("jdbc").option("dbtable", source).options(**options).load()
+        )
+        return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     reader = spark.read.schema(schema).options(**options)
     if fmt == "csv":
         reader = reader.option("header", options.get("header", "true"))

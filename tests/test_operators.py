@@ -52,3 +52,45 @@ def test_round_ratio_is_exact(spark):
     df = spark.createDataFrame(rows, "n long, d long")
     got = [r[0] for r in df.select(round_ratio("n", "d", multiplier=100)).collect()]
     assert got == [1.01, 12.5, 237.5, -12.5, 0.0, None, None, 14.38]
+
+
+def test_month_spine_and_breakdown(spark):
+    from casebook.operators.series import month_bounds, month_spine, monthly_breakdown
+
+    d = dt.date
+    df = spark.createDataFrame(
+        [(d(2023, 11, 5), "a"), (d(2024, 2, 1), "b"), (d(2024, 2, 9), "a"), (None, "a")], "day date, k string"
+    )
+    assert [r.mon for r in month_spine(df, "day").collect()] == [d(2023, 11, 1), d(2023, 12, 1), d(2024, 1, 1),
+                                                                d(2024, 2, 1)]
+    assert month_bounds(df.where("day is null"), "day").collect()[0] == (None, None)
+    assert month_spine(df.where("day is null"), "day").count() == 0
+    got = sorted(monthly_breakdown(df, "day", F.col("k"), ["a", "b"]).collect())
+    assert [tuple(r) for r in got] == [(d(2023, 11, 1), 1, 0), (d(2023, 12, 1), 0, 0), (d(2024, 1, 1), 0, 0),
+                                       (d(2024, 2, 1), 1, 1)]
+
+
+def test_case_sources_round_trip(spark, sf001):
+    import os
+    import tempfile
+
+    from casebook.sources.sinks import write_report_json
+    from casebook.sources.tables import missing_persons, read_cases
+
+    raw = missing_persons(spark, sf001)
+    out = tempfile.mkdtemp(prefix="casebook-io-")
+    # Case text keeps its padding, so CSV must not trim it on either side; a
+    # null marker keeps blanks apart from nulls; export instants keep microseconds.
+    micros = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    keep = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", **micros}
+    raw.write.options(header="true", **keep).csv(os.path.join(out, "csv"))
+    raw.write.options(**micros).json(os.path.join(out, "json"))
+    for fmt, opts in [("csv", keep), ("json", micros)]:
+        back = read_cases(spark, os.path.join(out, fmt), fmt, **opts)
+        assert back.schema == raw.schema
+        assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    report = spark.createDataFrame([("x", None), ("y", 2)], "k string, v long")
+    write_report_json(report, os.path.join(out, "report"))
+    text = "".join(open(os.path.join(out, "report", f)).read()
+                   for f in os.listdir(os.path.join(out, "report")) if f.endswith(".json"))
+    assert '"v":null' in text
