@@ -185,3 +185,17 @@ def test_repartitioning_changes_nothing(spark, sf01):
     a = rows_of(reports.monthly_reports_with_anomaly_report(base))
     b = rows_of(reports.monthly_reports_with_anomaly_report(base.repartition(13, F.rand(7))))
     assert a == b
+
+
+def test_rows_without_dates_or_labels(spark):
+    rows = [[f"r{i}", f"i{i}"] + [None] * 11 for i in range(3)]
+    parsed = parse_case_rows(raw_frame(spark, rows))
+    assert rows_of(reports.kpi_report(parsed)) == [(3, None, 0.0)]
+    assert rows_of(reports.monthly_reports_report(parsed)) == []
+    assert rows_of(reports.demographics_race_report(parsed)) == []
+    assert rows_of(reports.time_to_located_histogram_report(parsed)) == [("Unknown/Invalid", 3, 100.0)]
+    for build, label in [(reports.time_to_located_by_race_report, "Unknown"),
+                         (reports.time_to_located_by_sex_report, "Unknown"),
+                         (reports.time_to_located_by_misstype_report, "Unknown")]:
+        assert rows_of(build(parsed)) == [("Unknown/Invalid", label, 3)]
+    assert [r[1:] for r in rows_of(reports.ncic_acic_status_report(parsed))] == [(0, 0)] * 4
