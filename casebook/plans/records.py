@@ -121,7 +121,11 @@ def kpi_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 HISTORY_COLUMNS = [c for c in CASE_TEXT_COLUMNS if c != "missing_per_rec"] + ["precinct"]
 
 
-def record_history(cases: DataFrame, updates: DataFrame) -> DataFrame:
+# Length of the time blocks that split a record's events (one day).
+HISTORY_BLOCK_SECONDS = 86_400
+
+
+def record_history(cases: DataFrame, updates: DataFrame, block_seconds: int = HISTORY_BLOCK_SECONDS) -> DataFrame:
     """Versioned history: one row per record state with valid_from / valid_to.
 
     Events are export versions (the state becomes that row) and amendment
@@ -144,40 +148,66 @@ def record_history(cases: DataFrame, updates: DataFrame) -> DataFrame:
         .pivot("field", SETTABLE_FIELDS)
         .agg(F.first("value"))
     )
+    first_of = first.withColumnRenamed(key, "_fk")
+    ends = join_to_unique(ups.where(F.col("change_type").isin(CHANGE_DELETE, CHANGE_MERGE)), first_of, key, "_fk")
     closes = (
-        ups.where(F.col("change_type").isin(CHANGE_DELETE, CHANGE_MERGE))
-        .join(first, key)
-        .where(F.col("updated_at") >= F.col("_first"))
+        ends.where(F.col("updated_at") >= F.col("_first"))
         .groupBy(key)
         .agg(F.min("updated_at").alias("_close"))
     )
 
     v = versions.select(key, t, *[F.struct(F.col(c).alias("v")).alias(f"_v_{c}") for c in HISTORY_COLUMNS])
     s = sets.select(key, t, *[F.col(c).alias(f"_s_{c}") for c in SETTABLE_FIELDS])
-    events = (
-        v.join(s, [key, t], "full")
-        .join(first, key)
-        .join(closes, key, "left")
-        .where((F.col(t) >= F.col("_first")) & (F.col("_close").isNull() | (F.col(t) < F.col("_close"))))
-    )
+    # Per-record summaries join through salted joins: a record with very many
+    # events is spread over several tasks.
+    events = join_to_unique(
+        join_to_unique(v.join(s, [key, t], "full"), first_of, key, "_fk"),
+        closes.withColumnRenamed(key, "_ck"), key, "_ck", "left",
+    ).where((F.col(t) >= F.col("_first")) & (F.col("_close").isNull() | (F.col(t) < F.col("_close"))))
     touch = {
         c: (F.coalesce(F.col(f"_s_{c}"), F.col(f"_v_{c}")) if c in SETTABLE_FIELDS else F.col(f"_v_{c}"))
         for c in HISTORY_COLUMNS
     }
-    upto = Window.partitionBy(key).orderBy(t).rowsBetween(Window.unboundedPreceding, 0)
-    state = events.select(
-        key, t, "_close",
-        *[F.last(touch[c], ignorenulls=True).over(upto).getField("v").alias(c) for c in HISTORY_COLUMNS],
+    # Two-level running state. Events are cut into blocks of `block_seconds`
+    # per record; a record's state is a running last-touch per column inside
+    # its block, completed by what earlier blocks carried in. Windows and joins
+    # are keyed by (record, block) or run over one summary row per block, so a
+    # record with very many events is still spread over many tasks.
+    blk = F.floor(F.unix_micros(F.col(t)) / F.lit(block_seconds * 1_000_000)).alias("_blk")
+    ev = events.select(key, t, "_close", blk, *[touch[c].alias(f"_t_{c}") for c in HISTORY_COLUMNS])
+    upto = Window.partitionBy(key, "_blk").orderBy(t).rowsBetween(Window.unboundedPreceding, 0)
+    ev = ev.select(key, t, "_close", "_blk",
+                   *[F.last(f"_t_{c}", ignorenulls=True).over(upto).alias(f"_r_{c}") for c in HISTORY_COLUMNS])
+    block_end = ev.groupBy(key, "_blk").agg(
+        F.max_by(F.struct(*[F.col(f"_r_{c}").alias(c) for c in HISTORY_COLUMNS]), t).alias("_end")
     )
-    ordered = Window.partitionBy(key).orderBy(t)
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_end.select(
+        key, "_blk",
+        F.count(F.lit(1)).over(earlier).alias("_earlier_blocks"),
+        *[F.last(F.col(f"_end.{c}"), ignorenulls=True).over(earlier).alias(f"_c_{c}") for c in HISTORY_COLUMNS],
+    )
+    state = ev.join(carried, [key, "_blk"]).select(
+        key, t, "_close", "_blk",
+        *[F.coalesce(f"_r_{c}", f"_c_{c}").getField("v").alias(c) for c in HISTORY_COLUMNS],
+        F.when(F.col("_earlier_blocks") > 0,
+               F.struct(*[F.col(f"_c_{c}").getField("v").alias(c) for c in HISTORY_COLUMNS])).alias("_carried"),
+    )
+    in_block = Window.partitionBy(key, "_blk").orderBy(t)
     row = F.struct(*HISTORY_COLUMNS)
-    changed = state.withColumn("_prev", F.lag(row).over(ordered)).where(
+    changed = state.withColumn("_prev", F.coalesce(F.lag(row).over(in_block), F.col("_carried"))).where(
         F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(row)
     )
-    return changed.select(
+    # valid_to: the next change in the block, else the first change of the next
+    # block that has one (one row per such block), else the closing instant.
+    firsts = changed.groupBy(key, "_blk").agg(F.min(t).alias("_first"))
+    next_first = firsts.select(
+        key, "_blk", F.lead("_first").over(Window.partitionBy(key).orderBy("_blk")).alias("_next_block")
+    )
+    return changed.join(next_first, [key, "_blk"]).select(
         key,
         F.col(t).alias("valid_from"),
-        F.coalesce(F.lead(t).over(ordered), F.col("_close")).alias("valid_to"),
+        F.coalesce(F.lead(t).over(in_block), F.col("_next_block"), F.col("_close")).alias("valid_to"),
         *HISTORY_COLUMNS,
     )
 

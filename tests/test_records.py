@@ -157,6 +157,11 @@ def test_case_history_brute_force(spark, sf001):
     expected = [tuple(norm(None if (x is pd.NaT) else (x.to_pydatetime() if hasattr(x, "to_pydatetime") else x))
                       for x in r) for r in _history_brute_force(mp, ups)]
     assert_same_rows(rows_of(records.case_history(spark, sf001)), expected)
+    # Any block length gives the same history: one second, a month, everything in one block.
+    cases, updates = spark.read.parquet(os.path.join(sf001, "missing_persons.parquet")), spark.read.parquet(
+        os.path.join(sf001, "case_updates.parquet"))
+    for seconds in [1, 30 * 86_400, 10**10]:
+        assert_same_rows(rows_of(records.record_history(cases, updates, block_seconds=seconds)), expected)
 
 
 def test_history_on_made_up_rows(spark):
