@@ -99,7 +99,7 @@ def _large_star(d: DataFrame) -> DataFrame:
 def _small_star(d: DataFrame) -> DataFrame:
     # Each node and its smaller neighbours are linked to the smallest of them.
     m = d.groupBy(F.col("child").alias("_u")).agg(F.min("parent").alias("_m"))
-    joined = d.join(m, F.col("child") == F.col("_u"))
+    joined = join_to_unique(d, m, "child", "_u")
     own = joined.select(F.col("child"), F.col("_m").alias("parent"))
     others = joined.where(F.col("parent") != F.col("_m")).select(
         F.col("parent").alias("child"), F.col("_m").alias("parent")
@@ -116,10 +116,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     _cut = RoundTables(nodes.sparkSession, "components").cut
     ends = nodes.select(F.col("node").alias("_e")).distinct()
-    e = (
-        edges.join(ends, F.col("a") == F.col("_e"), "left_semi")
-        .join(ends, F.col("b") == F.col("_e"), "left_semi")
-        .where(F.col("a") != F.col("b"))
+    e = join_to_unique(join_to_unique(edges, ends, "a", "_e", "left_semi"), ends, "b", "_e", "left_semi").where(
+        F.col("a") != F.col("b")
     )
     d = _cut(e.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct())
     for _ in range(max_rounds):

@@ -64,4 +64,5 @@ def join_to_unique(left: DataFrame, right: DataFrame, left_key: str, right_key:
         ).alias("_salt_r"),
     )
     cond = (salted_left[left_key] == salted_right[right_key]) & (F.col("_salt_l") == F.col("_salt_r"))
+    # Semi and anti joins keep only left columns; the drop is a no-op for the right salt then.
     return salted_left.join(salted_right, cond, how).drop("_salt_l", "_salt_r")

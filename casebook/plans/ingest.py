@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.operators.joins import join_dimension, join_to_unique
 from casebook.operators.versions import latest_versions
 from casebook.plans.cases import PARSED_COLUMNS, parsed_cases
 from casebook.plans.reports import REPORTS
@@ -31,10 +32,10 @@ def export_line_outcomes(lines: DataFrame) -> DataFrame:
     quarantined, since its column order cannot be trusted.
     """
     once = lines.distinct()
-    headers = once.where(F.col("line_no") == 1).groupBy("file_name").agg(
+    headers = once.where(F.col("line_no") == 1).groupBy(F.col("file_name").alias("_hf")).agg(
         F.bool_and(header_ok(F.col("line"))).alias("_header_ok")
     )
-    classified = classify_lines(once).join(headers, "file_name", "left")
+    classified = join_to_unique(classify_lines(once), headers, "file_name", "_hf", "left").drop("_hf")
     bad_header = ~F.coalesce(F.col("_header_ok"), F.lit(False))
     return classified.withColumn(
         "reason", F.when(bad_header, F.lit("bad_header")).otherwise(F.col("reason"))
@@ -157,7 +158,7 @@ def load_export_files(spark: SparkSession, store: TableStore, base_cases: DataFr
         spark.createDataFrame([], "file_name string").write.parquet(f"{first}/files")
         store.commit(first, deltas=[], job="incremental_case_load")
         state = store.latest_commit()
-    pending = lines.join(_loaded_files(spark, state), "file_name", "left_anti")
+    pending = join_dimension(lines, _loaded_files(spark, state), "file_name", "left_anti")
     if pending.isEmpty():
         return _case_view(spark, state).select(*CASE_COLUMNS)
     outcomes = export_line_outcomes(pending)

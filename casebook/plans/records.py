@@ -259,8 +259,8 @@ def record_groups(cases: DataFrame, updates: DataFrame) -> DataFrame:
         (F.col("change_type") == CHANGE_MERGE) & F.col("merged_into").isNotNull()
     ).select(F.col("missing_per_rec").alias("a"), F.col("merged_into").alias("b"))
     comp = connected_components(nodes, incident_edges.unionByName(merge_edges))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return comp.join(sizes, "component").select(
+    sizes = comp.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("group_size"))
+    return join_to_unique(comp, sizes, "component", "_c").select(
         F.col("node").alias("missing_per_rec"), F.col("component").alias("group_id"), "group_size"
     )
 
@@ -312,8 +312,11 @@ def conflicting_record_versions(spark: SparkSession, tables_dir: str) -> DataFra
 def orphan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: amendments naming no record of the case table, per source."""
     ups = distinct_updates(tables.case_updates(spark, tables_dir))
-    known = tables.missing_persons(spark, tables_dir).select("missing_per_rec").distinct().withColumn("_k", F.lit(True))
-    marked = ups.join(known, "missing_per_rec", "left")
+    known = (
+        tables.missing_persons(spark, tables_dir)
+        .select(F.col("missing_per_rec").alias("_rec")).distinct().withColumn("_k", F.lit(True))
+    )
+    marked = join_to_unique(ups, known, "missing_per_rec", "_rec", "left")
     orphan = F.col("_k").isNull()
     return marked.groupBy("source").agg(
         F.count(F.lit(1)).alias("updates"),

@@ -94,3 +94,16 @@ def test_case_sources_round_trip(spark, sf001):
     text = "".join(open(os.path.join(out, "report", f)).read()
                    for f in os.listdir(os.path.join(out, "report")) if f.endswith(".json"))
     assert '"v":null' in text
+
+
+def test_join_to_unique_semi_and_anti_with_a_hot_key(spark):
+    left = spark.range(3000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 30).cast("string")))
+        .alias("key"), "id",
+    )
+    right = spark.createDataFrame([("hot",)] + [(f"k{i}",) for i in range(1, 30, 4)], "rkey string")
+    for how in ["left_semi", "left_anti"]:
+        got = join_to_unique(left, right, "key", "rkey", how, hot_rows=100, salts=4)
+        assert got.columns == ["key", "id"]
+        plain = left.join(right, left["key"] == right["rkey"], how)
+        assert sorted(got.collect()) == sorted(plain.collect())
