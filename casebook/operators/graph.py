@@ -15,9 +15,9 @@ length or component size, and never gather a group into one task:
 
 Each round's result is written as a table under the shared checkpoint folder
 and read back, so plans stay short and a lost executor only recomputes one
-round. Joins whose one side
-is unique per key (the next step of a walk, a star's centre) are salted for
-keys that hold a large share of the rows, so one hub never lands in one task.
+round. Joins whose one side is unique per key (the next step of a walk, a
+star's centre) go through join_to_unique, so a hub holding many rows is split
+over several tasks.
 """
 
 from __future__ import annotations

@@ -25,19 +25,37 @@ HOT_KEY_LIMIT = 1_000
 HOT_KEY_SALTS = 32
 
 
+def skew_split_at_runtime(spark) -> bool:
+    """Whether adaptive execution splits skewed join partitions for this session."""
+    conf = spark.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true") == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true") == "true")
+
+
 def join_to_unique(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
-                   hot_rows: int = HOT_KEY_ROWS, salts: int = HOT_KEY_SALTS,
-                   limit: int = HOT_KEY_LIMIT) -> DataFrame:
+                   salt: bool | None = None, hot_rows: int | None = None, salts: int | None = None,
+                   limit: int | None = None) -> DataFrame:
     """Join `left` to `right`, where `right` has at most one row per key, when
     a few keys may hold a large share of `left` (a survivor many records merge
     into, an incident with very many records).
 
-    One aggregate finds the heaviest keys of `left` (at most `limit` of them,
-    so the list is bounded and broadcast); those with more than `hot_rows`
-    rows are hot. Left rows of hot keys get a random salt in [0, salts) and
-    the matching right rows are copied once per salt, so each hot key is
-    spread over `salts` tasks; all other rows join as usual with salt 0.
+    With adaptive execution's skew-join handling on (the default), the join
+    is planned as is: at run time an oversized partition of `left` is split
+    into several tasks, each joined with the matching `right` rows, using the
+    shuffle's own statistics and no extra pass. When that handling is off, or
+    `salt` is True, hot keys are salted explicitly: one aggregate finds the
+    heaviest keys of `left` (at most `limit`, so the list is bounded and
+    broadcast); those with more than `hot_rows` rows get a random salt in
+    [0, salts) and the matching right rows are copied once per salt; all other
+    rows join as usual with salt 0.
     """
+    if salt is None:
+        salt = not skew_split_at_runtime(left.sparkSession)
+    if not salt:
+        return left.join(right, left[left_key] == right[right_key], how)
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    salts = HOT_KEY_SALTS if salts is None else salts
+    limit = HOT_KEY_LIMIT if limit is None else limit
     heavy = (
         left.groupBy(F.col(left_key).alias("_hot"))
         .count()

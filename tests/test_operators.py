@@ -16,10 +16,10 @@ def test_join_to_unique_with_a_hot_key(spark):
         .alias("key"), "id",
     )
     right = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 10) for i in range(40)], "rkey string, v int")
-    got = join_to_unique(left, right, "key", "rkey", hot_rows=500, salts=8)
+    got = join_to_unique(left, right, "key", "rkey", salt=True, hot_rows=500, salts=8)
     plain = left.join(right, left["key"] == right["rkey"])
     assert sorted(got.select("id", "v").collect()) == sorted(plain.select("id", "v").collect())
-    left_join = join_to_unique(left, right, "key", "rkey", "left", hot_rows=500, salts=8)
+    left_join = join_to_unique(left, right, "key", "rkey", "left", salt=True, hot_rows=500, salts=8)
     assert left_join.count() == 5000
     unmatched = left.join(right, left["key"] == right["rkey"], "left_anti").count()
     assert left_join.where(F.col("v").isNull()).count() == unmatched > 0
@@ -103,7 +103,21 @@ def test_join_to_unique_semi_and_anti_with_a_hot_key(spark):
     )
     right = spark.createDataFrame([("hot",)] + [(f"k{i}",) for i in range(1, 30, 4)], "rkey string")
     for how in ["left_semi", "left_anti"]:
-        got = join_to_unique(left, right, "key", "rkey", how, hot_rows=100, salts=4)
+        got = join_to_unique(left, right, "key", "rkey", how, salt=True, hot_rows=100, salts=4)
         assert got.columns == ["key", "id"]
         plain = left.join(right, left["key"] == right["rkey"], how)
         assert sorted(got.collect()) == sorted(plain.collect())
+
+
+def test_hub_walks_with_explicit_salting(spark):
+    # The same walks with adaptive skew splitting off, so hubs are salted explicitly.
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        from casebook.operators import joins
+
+        old = joins.HOT_KEY_ROWS
+        joins.HOT_KEY_ROWS = 50
+        test_star_of_many_merges_into_one_survivor(spark)
+    finally:
+        joins.HOT_KEY_ROWS = old
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
