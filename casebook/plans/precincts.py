@@ -49,6 +49,21 @@ def monthly_reports_by_precinct(spark: SparkSession, tables_dir: str) -> DataFra
     ).orderBy("precinct", "mon")
 
 
+def monthly_reports_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job: a gap-filled monthly series with trailing 6- and 12-month means per
+    district. Rows whose precinct key matches no precinct, or a precinct with
+    no district, form the series of district null."""
+    dims = tables.precincts(spark, tables_dir).select(F.col("precinct").alias("_code"), "district")
+    rows = join_dimension(_keyed(spark, tables_dir), dims, F.col("precinct") == F.col("_code"))
+    keys = ["district"]
+    series = monthly_series(rows, keys)
+    return series.select(
+        "district", "mon", "reports",
+        trailing_mean("reports", "mon", 6, keys).alias("ma_6mo"),
+        trailing_mean("reports", "mon", 12, keys).alias("ma_12mo"),
+    ).orderBy("district", "mon")
+
+
 def precinct_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: trailing 12-month mean, deviation and z-score per precinct series."""
     keys = ["precinct"]
@@ -142,6 +157,26 @@ FROM series WINDOW w6 AS (PARTITION BY precinct ORDER BY mon ROWS BETWEEN 5 PREC
                    w12 AS (PARTITION BY precinct ORDER BY mon ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
 """
 
+_DISTRICT_SERIES = f"""
+p AS (SELECT k.*, pr.district FROM ({_KEYED}) AS k LEFT JOIN precincts AS pr ON pr.precinct = k.precinct),
+m AS (SELECT district, CAST(date_trunc('month', reported_on) AS DATE) AS mon, count(*) AS reports FROM p
+      WHERE reported_on IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT district, min(mon) AS lo, max(mon) AS hi FROM m GROUP BY 1),
+s AS (SELECT district, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH))
+      AS DATE) AS mon FROM b),
+series AS (SELECT s.district, s.mon, coalesce(m.reports, 0) AS reports FROM s
+           LEFT JOIN m ON m.district IS NOT DISTINCT FROM s.district AND m.mon = s.mon)
+"""
+
+# Gap-filled monthly series with trailing means per district.
+MONTHLY_REPORTS_BY_DISTRICT_SQL = f"""
+WITH {_DISTRICT_SERIES}
+SELECT district, mon, reports, {mean_sql("sum(reports) OVER w6", "count(*) OVER w6")} AS ma_6mo,
+       {mean_sql("sum(reports) OVER w12", "count(*) OVER w12")} AS ma_12mo
+FROM series WINDOW w6 AS (PARTITION BY district ORDER BY mon ROWS BETWEEN 5 PRECEDING AND CURRENT ROW),
+                   w12 AS (PARTITION BY district ORDER BY mon ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
 # Trailing 12-month statistics per precinct series.
 PRECINCT_ANOMALY_SCORES_SQL = f"""
 WITH {_PRECINCT_SERIES},

@@ -20,7 +20,8 @@ CHECKED = [
     ]
 ] + [
     (precincts, n) for n in [
-        "kpi_by_precinct", "monthly_reports_by_precinct", "precinct_anomaly_scores", "top_precincts_by_reports",
+        "kpi_by_precinct", "monthly_reports_by_precinct", "monthly_reports_by_district", "precinct_anomaly_scores",
+        "top_precincts_by_reports",
         "district_summary", "reports_outside_precinct_life",
     ]
 ] + [
