@@ -17,16 +17,19 @@ block of text or one bucket of suffixes:
    Each run of equal strings gets the smallest doc_id that has it.
 4. Blocks get these back and cut their texts.
 
-A block sends each anchor and each snippet once, however many of its documents
+Whole copies are told by a digest of their text in step 2 and need no more than
+that. A block sends each digest, anchor and snippet once, however many of its documents
 share it, so a passage in a third of all documents costs one row per block.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +43,9 @@ SPAN = LENGTH - GRAM + 1  # places in a string where its anchor can start
 WIDTH = SPAN - 1 + LENGTH  # bytes around an anchor that its strings reach
 COVER, COVER_LENGTH, ENDS = (13, 26, 39), 30, 16
 BLOCK_BYTES = 4 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 
-_TEXT, _SHARED, _PLACES, _FIRSTS = range(4)
+_TEXT, _SHARED, _PLACES, _FIRSTS, _COPIES = range(5)
 _BLOCK = "block_id long, kind int, bucket long, ids binary, data binary"
 
 
@@ -151,6 +154,27 @@ def _by_bucket(to: np.ndarray):
     return [(int(to[p[0]]), p) for p in np.split(order, cuts)] if len(to) else []
 
 
+_DIGEST = np.dtype([("text", "V16"), ("first", np.int64)])
+
+
+def _digests(doc_ids: np.ndarray, lengths: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """A digest of each text that is long enough to repeat another, and its doc_id."""
+    out = np.zeros(len(doc_ids), _DIGEST)
+    out["first"] = doc_ids
+    for i, end in enumerate(np.cumsum(lengths).tolist()):
+        if lengths[i] >= LENGTH:
+            out["text"][i] = np.void(hashlib.blake2b(text[end - lengths[i]: end], digest_size=16).digest())
+    return out
+
+
+def _earliest(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each digest once with its smallest doc_id; which of them each row has."""
+    distinct, at, which = np.unique(digests["text"], return_index=True, return_inverse=True)
+    out = digests[at].copy()
+    np.minimum.at(out["first"], which, digests["first"])
+    return out, which
+
+
 def _send_anchors(buckets: int):
     """The different anchor hashes of each block; the lowest bit tells those of several documents."""
 
@@ -159,8 +183,12 @@ def _send_anchors(buckets: int):
             for block_id, ids, data in zip(*(batch.column(c).to_pylist() for c in ("block_id", "ids", "data"))):
                 doc_ids, lengths, text = _unpack(ids, data)
                 found = [(v, doc_ids[d]) for v, _, _, _, d in _portions(lengths, text)]
-                if not found:
+                if not sum(len(v) for v, _ in found):
                     continue
+                digests, _ = _earliest(_digests(doc_ids, lengths, text)[lengths >= LENGTH])
+                parts = _by_bucket((np.frombuffer(digests.tobytes(), np.uint64)[::3] % np.uint64(buckets)).astype(np.int64))
+                yield from _rows([block_id] * len(parts), _COPIES, [b for b, _ in parts], [None] * len(parts),
+                                 [digests[p].tobytes() for _, p in parts]).to_batches()
                 value, doc = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(value, kind="stable")
                 value, doc = value[order] | np.uint64(1), doc[order]
@@ -176,8 +204,25 @@ def _send_anchors(buckets: int):
 
 
 def _share_anchors(key, table):
-    """To each block its anchor hashes that a second document has."""
+    """To each block its anchor hashes that a second document has, and the first document with each of its texts."""
+    copies = pc.equal(table.column("kind"), _COPIES)
+    return pa.concat_tables([_share_digests(table.filter(copies)), _share_hashes(table.filter(pc.invert(copies)))])
+
+
+def _share_digests(table):
+    digests = [np.frombuffer(x, _DIGEST) for x in table.column("data").to_pylist()]
+    if not digests:
+        return _rows([], 0, [], [], [])
+    first, which = _earliest(np.concatenate(digests))
+    ends = np.cumsum([len(d) for d in digests]).tolist()
+    return _rows(table.column("block_id").to_pylist(), _COPIES, [None] * len(ends), [None] * len(ends),
+                 [first[which[end - len(d): end]].tobytes() for end, d in zip(ends, digests)])
+
+
+def _share_hashes(table):
     value = [np.frombuffer(x, np.uint64) for x in table.column("data").to_pylist()]
+    if not value:
+        return _rows([], 0, [], [], [])
     block = np.repeat(np.arange(len(value)), [len(v) for v in value])
     value = np.concatenate(value)
     order = np.argsort(value >> np.uint64(1), kind="stable")
@@ -193,7 +238,7 @@ def _share_anchors(key, table):
 
 def _block(table):
     """The rows of one block by kind, as lists of (ids, data)."""
-    out = {k: [] for k in range(4)}
+    out = {k: [] for k in range(5)}
     for kind, ids, data in zip(*(table.column(c).to_pylist() for c in ("kind", "ids", "data"))):
         out[kind].append((ids, data))
     return out
@@ -212,12 +257,15 @@ def _send_snippets(buckets: int):
         if not rows[_SHARED]:
             return _rows([], 0, [], [], [])
         doc_ids, lengths, text = _unpack(*rows[_TEXT][0])
+        first = np.sort(np.concatenate([np.frombuffer(d, _DIGEST) for _, d in rows[_COPIES]]), order="text")
+        own = _digests(doc_ids, lengths, text)
+        copy = (lengths >= LENGTH) & (first["first"][np.minimum(np.searchsorted(first["text"], own["text"]), len(first) - 1)] < doc_ids)
         shared = np.sort(np.concatenate([np.frombuffer(d, np.uint64) for _, d in rows[_SHARED]]))
         found = []
         for value, anchor, first, last, doc in _portions(lengths, text):
             value = value | np.uint64(1)
             at = np.minimum(np.searchsorted(shared, value), len(shared) - 1)
-            hit = shared[at] == value
+            hit = (shared[at] == value) & ~copy[doc]
             found.append([x[hit] for x in (value, anchor, first, last, doc)])
         value, anchor, first, last, doc = (np.concatenate(x) for x in zip(*found))
         snippets = np.zeros(len(value), _SNIPPET)
@@ -236,7 +284,7 @@ def _send_snippets(buckets: int):
         parts = _by_bucket((_mixed(value[at] >> np.uint64(1)) % np.uint64(buckets)).astype(np.int64))
         block_id = key[0].as_py()
         return pa.concat_tables([
-            _rows([block_id], _PLACES, [None], [None], [zstandard.compress(places.tobytes())]),
+            _rows([block_id], _PLACES, [None], [copy.tobytes()], [zstandard.compress(places.tobytes())]),
             _rows([block_id] * len(parts), _FIRSTS, [b for b, _ in parts], [owners[p].tobytes() for _, p in parts],
                   [zstandard.compress(distinct[p].tobytes()) for _, p in parts])])
 
@@ -288,7 +336,7 @@ def _sort_bucket(key, table):
         runs["low"], runs["high"] = offset[begin], offset[last]
     parts = _by_bucket(block[which[begin]])
     return _rows([blocks[b] for b, _ in parts], _FIRSTS, [None] * len(parts), [None] * len(parts),
-                 [runs[p].tobytes() for _, p in parts])
+                 [zstandard.compress(runs[p].tobytes()) for _, p in parts])
 
 
 _RUN = np.dtype([("snippet", np.int32), ("low", np.uint8), ("high", np.uint8), ("first", np.int64)])
@@ -303,7 +351,7 @@ def _cut(key, table):
     if rows[_FIRSTS]:
         places = np.frombuffer(b"".join(zstandard.decompress(d) for _, d in rows[_PLACES]), _PLACE)
         places = places[np.argsort(places["snippet"], kind="stable")]
-        runs = np.concatenate([np.frombuffer(d, _RUN) for _, d in rows[_FIRSTS]])
+        runs = np.concatenate([np.frombuffer(zstandard.decompress(d), _RUN) for _, d in rows[_FIRSTS]])
         lo, hi = (np.searchsorted(places["snippet"], runs["snippet"], side=s) for s in ("left", "right"))
         run = np.repeat(np.arange(len(runs)), hi - lo)
         place = places[np.arange(len(run)) - np.repeat(np.cumsum(hi - lo) - hi, hi - lo)]
@@ -311,6 +359,10 @@ def _cut(key, table):
         gone = run["first"] < place["doc_id"]
         np.add.at(change, place["anchor"][gone] - run["high"][gone], 1)
         np.add.at(change, place["anchor"][gone] - run["low"][gone] + LENGTH, -1)
+    for copies, _ in rows[_PLACES]:
+        copy = np.frombuffer(copies, bool)
+        np.add.at(change, (np.cumsum(lengths) - lengths)[copy], 1)
+        np.add.at(change, np.cumsum(lengths)[copy], -1)
     removed = np.cumsum(change[:-1]) > 0
     out = {k: [] for k in ("n_removed", "starts", "ends", "kept")}
     for end, length in zip(np.cumsum(lengths).tolist(), lengths.tolist()):

@@ -32,6 +32,7 @@ def made_up(seed):
         parts = [rng.choice(passages) if rng.random() < 0.4 else " ".join(word() for _ in range(rng.randint(1, 30)))
                  for _ in range(rng.randint(1, 8))]
         rows.append((i * 7 % 61 + 2, rng.choice(["", " "]).join(parts)))
+    rows += [(200 + i, t) for i, t in enumerate(t for _, t in rows[5:25])] + [(-3, rows[9][1]), (300, "short")]
     rng.shuffle(rows)
     return rows
 
