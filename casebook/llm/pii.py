@@ -19,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.pii_examples import EXAMPLES
@@ -288,6 +288,18 @@ def find_personal_data(docs: DataFrame, field: RandomField | None = None) -> Dat
         of, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_spans string, spans string, redacted string")
 
 
+def without_personal_data(text: Column, field: RandomField | None = None) -> Column:
+    """A text with its personal data replaced by kind; empty for a null text."""
+    field = field or default_field()
+
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        texts = texts.to_pylist()
+        return pa.array([redact(t or "", base + added) for t, (base, added) in zip(texts, personal_spans(texts, field))], pa.string())
+
+    return redacted(text.cast("string"))
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document, with a digest of the fixed patterns' spans."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))

@@ -20,7 +20,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.tables import read_table
@@ -197,6 +197,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PE
                        counts.get(1, 0) / max(sum(counts.values()), 1))
 
 
+def quality_score(model: QualityModel, text: Column) -> Column:
+    """The chance that a document with such a text is good."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(model.pooled(texts.to_pylist())), pa.float64())
+
+    return score(text.cast("string"))
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and score, the chance that a document is good, from its text alone.
 
@@ -204,12 +214,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     an empty table gives an empty result; other columns are ignored.
     """
 
-    def of(batches):
-        for batch in batches:
-            scores = model.scores(model.pooled(batch.column(1).to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(of, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long"), quality_score(model, F.col("text")).alias("score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -340,7 +340,7 @@ def _sort_bucket(key, table):
 
 
 _RUN = np.dtype([("snippet", np.int32), ("low", np.uint8), ("high", np.uint8), ("first", np.int64)])
-_RESULT = ("doc_id long, n_bytes long, n_removed long, starts array<long>, ends array<long>, kept binary")
+_RESULT = ("doc_id long, n_bytes long, n_removed long, starts array<long>, ends array<long>, kept binary, text string")
 
 
 def _cut(key, table):
@@ -375,14 +375,16 @@ def _cut(key, table):
     return pa.table({
         "doc_id": pa.array(doc_ids), "n_bytes": pa.array(lengths), "n_removed": pa.array(out["n_removed"], pa.int64()),
         "starts": pa.array(out["starts"], pa.list_(pa.int64())), "ends": pa.array(out["ends"], pa.list_(pa.int64())),
-        "kept": pa.array(out["kept"], pa.binary())})
+        "kept": pa.array(out["kept"], pa.binary()),
+        "text": pa.array([k.decode("utf-8", "ignore") for k in out["kept"]], pa.string())})
 
 
 def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each document's UTF-8 bytes without those that repeat an earlier document.
 
-    Returns doc_id, n_bytes, n_removed, starts and ends (the removed runs) and
-    kept (the remaining bytes, which may begin or end inside a character).
+    Returns doc_id, n_bytes, n_removed, starts and ends (the removed runs),
+    kept (the remaining bytes, where a cut may go through a character) and text
+    (the same without broken characters).
     Null texts are empty; texts under 50 bytes stay whole; rows that share a
     doc_id count as one document; an empty table gives an empty result. Other
     columns are ignored.
