@@ -15,6 +15,7 @@ import os
 import re
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,12 @@ class PieceCodec:
     def split(self, word: str) -> list[int]:
         """Ids of the split of a word with the best sum of scores."""
         n = len(word)
+        if self.characters.issuperset(word):
+            return self._split_known(word, n)
         best, back = [0.0] + [float("-inf")] * n, [(0, -1)] * (n + 1)
         unknown = [i for i, c in enumerate(word) if c not in self.characters]
-        ends, at = self.automaton.iter(word), 0
-        for last, (size, score, piece) in ends:
+        at = 0
+        for last, (size, score, piece) in self.automaton.iter(word):
             while at < len(unknown) and unknown[at] < last:  # places before this one are settled
                 self._relax_unknown(unknown[at], best, back)
                 at += 1
@@ -84,6 +87,21 @@ class PieceCodec:
             end -= size
         return ids[::-1]
 
+    def _split_known(self, word: str, n: int) -> list[int]:
+        """The same where every character has a piece, which is nearly always."""
+        best, back = [float("-inf")] * n + [0.0], [None] * n  # by last character; -1 is before the first
+        for last, found in self.automaton.iter(word):
+            size, score, _ = found
+            score += best[last - size]
+            if score > best[last]:
+                best[last], back[last] = score, found
+        ids, last = [], n - 1
+        while last >= 0:
+            size, _, piece = back[last]
+            ids.append(piece)
+            last -= size
+        return ids[::-1]
+
     def _relax_unknown(self, place, best, back):
         if best[place] + self.worst > best[place + 1]:
             best[place + 1], back[place + 1] = best[place] + self.worst, (1, -1)
@@ -110,6 +128,11 @@ class PieceCodec:
         return text[1:] if text.startswith(" ") else text
 
 
+def _portions(batch: pa.RecordBatch, rows: int = 256):
+    """A batch in parts, as numbers take far more room in Python than in Arrow."""
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """doc_id and ids of each document; a null text has none, like an empty one.
 
@@ -119,8 +142,9 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     def of(batches):
         codec = PieceCodec(model_file)
         for batch in batches:
-            ids = pa.array([codec.encode(t or "") for t in batch.column(1).to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            for part in _portions(batch):
+                ids = pa.array([np.array(codec.encode(t or ""), np.int32) for t in part.column(1).to_pylist()], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(of, "doc_id long, ids array<int>")
 
@@ -135,8 +159,9 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
     def of(batches):
         codec = PieceCodec(model_file)
         for batch in batches:
-            texts = pa.array([codec.decode(i or []) for i in batch.column(1).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["doc_id", "ids", "text"])
+            for part in _portions(batch):
+                texts = pa.array([codec.decode(i or []) for i in part.column(1).to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts], ["doc_id", "ids", "text"])
 
     return encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(
         of, "doc_id long, ids array<int>, text string")
