@@ -29,7 +29,7 @@ from casebook.operators.joins import join_to_unique
 from casebook.sources.store import RoundTables
 
 
-def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_links(links: DataFrame) -> DataFrame:
     """Follow node -> next links to the end.
 
     `links` has columns node, next (at most one row per node). Returns node,
@@ -55,8 +55,7 @@ def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     finished = state.where("done")
     active = state.where(~F.col("done"))
     reach = 1
-    rounds = 0
-    while reach <= n_links and rounds < max_rounds:
+    while reach <= n_links:
         if active.isEmpty():
             break
         step = state.select(
@@ -74,7 +73,6 @@ def follow_links(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         finished = state.where("done")
         active = state.where(~F.col("done"))
         reach *= 2
-        rounds += 1
     ends = finished.select("node", F.col("target").alias("end"), "hops")
     if active.isEmpty():
         return ends
@@ -107,7 +105,7 @@ def _small_star(d: DataFrame) -> DataFrame:
     return own.unionByName(others).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
     nodes: column node. edges: columns a, b (undirected; self-links and
@@ -120,7 +118,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         F.col("a") != F.col("b")
     )
     d = _cut(e.select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct())
-    for _ in range(max_rounds):
+    while True:
         d = _cut(_small_star(_large_star(d)))
         # Converged when the links form stars: every child has a single parent
         # and no parent is itself a child. One aggregate over the nodes checks both.
@@ -132,8 +130,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         ).where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1)))
         if broken.isEmpty():
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = d.select(F.col("child").alias("_n"), F.col("parent").alias("_r"))
     return (
         nodes.select("node").distinct()

@@ -1,26 +1,12 @@
-"""Joins against dimension tables with a checked broadcast."""
+"""Joins in which a few keys may hold a large share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table (rows) that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact table to a dimension table, broadcasting the dimension only
-    when its row count is within `max_rows`; otherwise a shuffled join."""
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return fact.join(F.broadcast(dim) if small else dim, on, how)
-
-
 # A key is hot when it holds more rows than one task should take alone.
 HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are salted (the heaviest ones); their list is broadcast.
-HOT_KEY_LIMIT = 1_000
 # Hot keys are spread over this many salted copies.
 HOT_KEY_SALTS = 32
 
@@ -33,8 +19,7 @@ def skew_split_at_runtime(spark) -> bool:
 
 
 def join_to_unique(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner",
-                   salt: bool | None = None, hot_rows: int | None = None, salts: int | None = None,
-                   limit: int | None = None) -> DataFrame:
+                   salt: bool | None = None, hot_rows: int | None = None, salts: int | None = None) -> DataFrame:
     """Join `left` to `right`, where `right` has at most one row per key, when
     a few keys may hold a large share of `left` (a survivor many records merge
     into, an incident with very many records).
@@ -44,8 +29,7 @@ def join_to_unique(left: DataFrame, right: DataFrame, left_key: str, right_key:
     into several tasks, each joined with the matching `right` rows, using the
     shuffle's own statistics and no extra pass. When that handling is off, or
     `salt` is True, hot keys are salted explicitly: one aggregate finds the
-    heaviest keys of `left` (at most `limit`, so the list is bounded and
-    broadcast); those with more than `hot_rows` rows get a random salt in
+    keys of `left` with more than `hot_rows` rows; these get a random salt in
     [0, salts) and the matching right rows are copied once per salt; all other
     rows join as usual with salt 0.
     """
@@ -55,21 +39,9 @@ def join_to_unique(left: DataFrame, right: DataFrame, left_key: str, right_key:
         return left.join(right, left[left_key] == right[right_key], how)
     hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
     salts = HOT_KEY_SALTS if salts is None else salts
-    limit = HOT_KEY_LIMIT if limit is None else limit
-    heavy = (
-        left.groupBy(F.col(left_key).alias("_hot"))
-        .count()
-        .where(F.col("count") > hot_rows)
-        .orderBy(F.col("count").desc())
-        .limit(limit)
-        .collect()
-    )
-    if not heavy:
-        return left.join(right, left[left_key] == right[right_key], how)
-    hot = F.broadcast(
-        left.sparkSession.createDataFrame([(r["_hot"],) for r in heavy], left.schema[left_key].dataType.simpleString())
-        .toDF("_hot")
-        .withColumn("_is_hot", F.lit(True))
+    hot = (
+        left.groupBy(F.col(left_key).alias("_hot")).count().where(F.col("count") > hot_rows)
+        .select("_hot", F.lit(True).alias("_is_hot"))
     )
     salted_left = left.join(hot, left[left_key] == F.col("_hot"), "left").select(
         *[left[c] for c in left.columns],

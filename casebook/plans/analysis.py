@@ -89,7 +89,7 @@ def open_case_aging(spark: SparkSession, tables_dir: str, at: dt.date = AGING_DA
         p.groupBy(F.when(open_at, days_bucket(F.datediff(d, F.col("d_last_seen")))).alias("bucket"))
         .agg(F.count(F.lit(1)).alias("open_cases"),
              F.min(F.when(open_at, F.col("d_last_seen"))).alias("oldest_last_seen"))
-        .where(F.col("bucket").isNotNull())
+        .where(F.col("oldest_last_seen").isNotNull())
         .transform(lambda df: sort_by_labels(df, "bucket", BUCKET_LABELS))
     )
 
@@ -230,8 +230,8 @@ def time_to_located_survival(spark: SparkSession, tables_dir: str, cutoff: dt.da
         loc.isNotNull().alias("event"),
     )
     per_t = (
-        timed.groupBy("t").agg(F.count_if("event").alias("events"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("t").isNotNull())
+        timed.groupBy("t").agg(F.count_if("event").alias("events"), F.count(F.lit(1)).alias("n"), F.max("t").alias("timed"))
+        .where(F.col("timed").isNotNull())
     )
     from_t = Window.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
     up_to_t = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)

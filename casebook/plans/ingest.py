@@ -11,13 +11,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.operators.joins import join_dimension, join_to_unique
 from casebook.operators.versions import latest_versions
 from casebook.plans.cases import PARSED_COLUMNS, parsed_cases
 from casebook.plans.reports import REPORTS
 from casebook.schema import CASE_COLUMNS, CASE_TEXT_COLUMNS
 from casebook.sources import tables
-from casebook.sources.export_csv import classify_lines, field_columns, header_ok
+from casebook.sources.export_csv import classify_lines, field_columns, header_ok, line_reason
 from casebook.sources.store import TableStore, store_for, warehouse_root, source_tag
 
 GOOD_COLUMNS = ["file_name", "line_no", *CASE_TEXT_COLUMNS, "received_at"]
@@ -27,19 +26,11 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason", "received_at"]
 def export_line_outcomes(lines: DataFrame) -> DataFrame:
     """Every data line once, with its fields or quarantine reason.
 
-    Repeated deliveries (identical (file_name, line_no) rows) count once. A
-    file whose header does not name the 13 columns has all its lines
-    quarantined, since its column order cannot be trusted.
+    Repeated deliveries (identical (file_name, line_no) rows) count once. Each
+    line is judged by itself, so a file may arrive in parts; a header that does
+    not name the 13 columns shows in the file audit.
     """
-    once = lines.distinct()
-    headers = once.where(F.col("line_no") == 1).groupBy(F.col("file_name").alias("_hf")).agg(
-        F.bool_and(header_ok(F.col("line"))).alias("_header_ok")
-    )
-    classified = join_to_unique(classify_lines(once), headers, "file_name", "_hf", "left").drop("_hf")
-    bad_header = ~F.coalesce(F.col("_header_ok"), F.lit(False))
-    return classified.withColumn(
-        "reason", F.when(bad_header, F.lit("bad_header")).otherwise(F.col("reason"))
-    ).withColumn("fields", F.when(F.col("reason").isNull(), F.col("fields")))
+    return classify_lines(lines.distinct())
 
 
 def good_export_rows(outcomes: DataFrame) -> DataFrame:
@@ -71,30 +62,18 @@ def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: per received file, lines, deliveries, header check, good and bad rows."""
-    lines = tables.export_lines(spark, tables_dir)
-    deliveries = lines.groupBy("file_name").agg(
-        F.min("received_at").alias("received_at"),
-        F.count_if(F.col("line_no") == 1).alias("delivered_times"),
-    )
-    once = lines.distinct()
-    headers = once.where(F.col("line_no") == 1).groupBy("file_name").agg(
-        F.bool_and(header_ok(F.col("line"))).alias("header_ok")
-    )
-    outcomes = export_line_outcomes(lines).groupBy("file_name").agg(
-        F.count_if(F.col("reason").isNull()).alias("good_rows"),
-        F.count_if(F.col("reason").isNotNull()).alias("bad_rows"),
+    copies = (
+        tables.export_lines(spark, tables_dir)
+        .groupBy("file_name", "line_no", "line", "received_at").agg(F.count("*").alias("copies"))
     )
-    counts = once.groupBy("file_name").agg(F.count_distinct("line_no").alias("lines"))
-    return (
-        deliveries.join(counts, "file_name")
-        .join(headers, "file_name", "left")
-        .join(outcomes, "file_name", "left")
-        .select(
-            "file_name", "received_at", "lines", "delivered_times",
-            F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
-            F.coalesce("good_rows", F.lit(0)).alias("good_rows"),
-            F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"),
-        )
+    first, reason = F.col("line_no") == 1, line_reason(F.col("line"))
+    return copies.groupBy("file_name").agg(
+        F.min("received_at").alias("received_at"),
+        F.count_distinct("line_no").alias("lines"),
+        F.sum(F.when(first, F.col("copies")).otherwise(0)).alias("delivered_times"),
+        F.coalesce(F.bool_and(F.when(first, header_ok(F.col("line")))), F.lit(False)).alias("header_ok"),
+        F.count_if(~first & reason.isNull()).alias("good_rows"),
+        F.count_if(~first & reason.isNotNull()).alias("bad_rows"),
     )
 
 
@@ -139,6 +118,9 @@ def load_export_files(spark: SparkSession, store: TableStore, base_cases: DataFr
                       lines: DataFrame, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Add export files not loaded yet to the stored case table; return the table.
 
+    `base_cases` is read as it is now on every run, so rows exported since the
+    last load count as well.
+
     Merge on read: a commit names a base (one row per record, plus the file
     names already folded into it) and a list of deltas, each holding one
     load's new rows, the files it loaded and its quarantined lines. A load
@@ -148,19 +130,20 @@ def load_export_files(spark: SparkSession, store: TableStore, base_cases: DataFr
     new base. The commit is the single atomic step: a stopped load leaves the
     previous commit current, and the rerun loads the same files again.
     """
+    exported = latest_versions(base_cases).select(
+        *CASE_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("string").alias("_file"),
+        F.lit(None).cast("long").alias("_line"),
+    )
     state = store.latest_commit()
     if state is None:
         first = store.new_version()
-        latest_versions(base_cases).select(
-            *CASE_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("string").alias("_file"),
-            F.lit(None).cast("long").alias("_line"),
-        ).write.parquet(f"{first}/cases")
+        exported.write.parquet(f"{first}/cases")
         spark.createDataFrame([], "file_name string").write.parquet(f"{first}/files")
         store.commit(first, deltas=[], job="incremental_case_load")
         state = store.latest_commit()
-    pending = join_dimension(lines, _loaded_files(spark, state), "file_name", "left_anti")
+    pending = lines.join(_loaded_files(spark, state), "file_name", "left_anti")
     if pending.isEmpty():
-        return _case_view(spark, state).select(*CASE_COLUMNS)
+        return _newest(_case_view(spark, state).unionByName(exported)).select(*CASE_COLUMNS)
     outcomes = export_line_outcomes(pending)
     delta = store.new_version()
     good_export_rows(outcomes).select(
@@ -178,7 +161,7 @@ def load_export_files(spark: SparkSession, store: TableStore, base_cases: DataFr
         store.commit(folded, deltas=[], job="incremental_case_load", folded=deltas)
     else:
         store.commit(state["version"], deltas=deltas, job="incremental_case_load")
-    return _case_view(spark, store.latest_commit()).select(*CASE_COLUMNS)
+    return _newest(_case_view(spark, store.latest_commit()).unionByName(exported)).select(*CASE_COLUMNS)
 
 
 def incremental_case_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,9 +254,9 @@ _CLASSIFIED_SQL = f"""
 l AS (SELECT DISTINCT * FROM export_lines),
 h AS (SELECT file_name, bool_and(lower(CASE WHEN starts_with(line, chr(65279)) THEN substring(line, 2) ELSE line END)
         = '{",".join(CASE_TEXT_COLUMNS)}') AS header_ok FROM l WHERE line_no = 1 GROUP BY 1),
-d AS (SELECT l.file_name, l.line_no, l.received_at, regexp_replace(l.line, '\\r$', '') AS t, coalesce(h.header_ok, false) AS hok
-      FROM l LEFT JOIN h USING (file_name) WHERE l.line_no > 1),
-c AS (SELECT *, hok AND regexp_full_match(t, '{_F}(?:,{_F}){{12}}') AS good FROM d)
+d AS (SELECT l.file_name, l.line_no, l.received_at, regexp_replace(l.line, '\\r$', '') AS t
+      FROM l WHERE l.line_no > 1),
+c AS (SELECT *, regexp_full_match(t, '{_F}(?:,{_F}){{12}}') AS good FROM d)
 """
 
 # Good export rows, one per (file_name, line_no).

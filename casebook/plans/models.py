@@ -18,8 +18,8 @@ from casebook.operators.series import fill_period_gaps
 from casebook.plans.cases import current_case_rows, parsed_cases
 from casebook.sources import tables
 
-# Months of history the forecast is fitted on, and months forecast.
-FORECAST_TRAIN_MONTHS = 36
+# Months after which a month of history weighs half as much, and months forecast.
+FORECAST_HALF_LIFE = 12
 FORECAST_HORIZON = 12
 
 
@@ -34,11 +34,11 @@ def plausible_monthly_series(parsed: DataFrame) -> DataFrame:
     return fill_period_gaps(agg, "mon", ["reports"])
 
 
-def forecast_series(series: DataFrame, train_months: int = FORECAST_TRAIN_MONTHS,
+def forecast_series(series: DataFrame, half_life: float = FORECAST_HALF_LIFE,
                     horizon: int = FORECAST_HORIZON) -> DataFrame:
-    """Forecast the months after a monthly series: linear trend over the last
-    `train_months` months plus the mean residual of each calendar month, with
-    a 95% band from the residual spread. Output: mon, forecast, lower, upper.
+    """Forecast the months after a monthly series: linear trend over all
+    months plus the mean residual of each calendar month, with a 95% band from
+    the residual spread. Weights halve every `half_life` months back. Output: mon, forecast, lower, upper.
 
     Everything runs on the series itself (one row per month) with window
     aggregates; the forecast months are generated from the last month's row.
@@ -46,13 +46,19 @@ def forecast_series(series: DataFrame, train_months: int = FORECAST_TRAIN_MONTHS
     whole = Window.partitionBy()
     t = F.year("mon") * 12 + F.month("mon")
     s = series.select(t.alias("t"), F.col("reports").cast("double").alias("y"))
-    train = s.withColumn("last_t", F.max("t").over(whole)).where(F.col("t") > F.col("last_t") - train_months)
-    fitted = train.withColumn("slope", F.regr_slope("y", "t").over(whole)).withColumn(
-        "intercept", F.regr_intercept("y", "t").over(whole)
-    ).withColumn("moy", (F.col("t") - 1) % 12 + 1)
-    fitted = fitted.withColumn("r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t")))
-    fitted = fitted.withColumn("season", F.avg("r").over(Window.partitionBy("moy")))
-    fitted = fitted.withColumn("sd", F.stddev_samp(F.col("r") - F.col("season")).over(whole))
+    weighted = s.withColumn("last_t", F.max("t").over(whole)).withColumn(
+        "w", F.pow(F.lit(0.5), (F.col("last_t") - F.col("t")) / half_life))
+    mean = lambda c, over: F.sum(F.col("w") * c).over(over) / F.sum("w").over(over)
+    age, y = F.col("t") - F.col("last_t"), F.col("y")
+    centred = weighted.withColumn("mean_age", mean(age, whole)).withColumn("mean_y", mean(y, whole))
+    off = age - F.col("mean_age")
+    fitted = centred.withColumn(
+        "slope", F.coalesce(F.try_divide(mean(off * (y - F.col("mean_y")), whole), mean(off * off, whole)), F.lit(0.0))
+    ).withColumn("intercept", F.col("mean_y") - F.col("slope") * (F.col("mean_age") + F.col("last_t")))
+    fitted = fitted.withColumn("moy", (F.col("t") - 1) % 12 + 1).withColumn(
+        "r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t")))
+    fitted = fitted.withColumn("season", mean(F.col("r"), Window.partitionBy("moy")))
+    fitted = fitted.withColumn("sd", F.sqrt(mean(F.pow(F.col("r") - F.col("season"), 2), whole)))
     seasonal = fitted.select("moy", "season").distinct()
     origin = fitted.where(F.col("t") == F.col("last_t")).select("last_t", "slope", "intercept", "sd")
     future = origin.select(
@@ -100,8 +106,8 @@ def case_features(parsed: DataFrame) -> DataFrame:
         sex_category("sex").alias("sex_category"),
         race_category("race", "ethnicity").alias("race_category"),
         F.coalesce(precinct_key("precinct"), F.lit("none")).alias("precinct_key"),
-        F.when((lag >= 0) & (lag <= 365), lag).otherwise(F.lit(0)).cast("double").alias("report_lag"),
-        F.when(lag.isNull() | (lag < 0) | (lag > 365), 1.0).otherwise(0.0).alias("lag_unknown"),
+        F.when(lag >= 0, F.log1p(lag)).otherwise(F.lit(0.0)).alias("report_lag"),
+        F.when(lag.isNull() | (lag < 0), 1.0).otherwise(0.0).alias("lag_unknown"),
         F.coalesce(F.month("d_last_seen"), F.lit(0)).cast("string").alias("month_seen"),
     )
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from casebook.functions.labels import precinct_key
 from casebook.functions.numbers import round_ratio
 from casebook.operators.aggregates import headline_figures
-from casebook.operators.joins import join_dimension
 from casebook.operators.series import monthly_series, trailing_mean, trailing_stats
 from casebook.plans.cases import (
     LATEST_PARSED_SQL,
@@ -54,7 +53,7 @@ def monthly_reports_by_district(spark: SparkSession, tables_dir: str) -> DataFra
     district. Rows whose precinct key matches no precinct, or a precinct with
     no district, form the series of district null."""
     dims = tables.precincts(spark, tables_dir).select(F.col("precinct").alias("_code"), "district")
-    rows = join_dimension(_keyed(spark, tables_dir), dims, F.col("precinct") == F.col("_code"))
+    rows = _keyed(spark, tables_dir).join(dims, F.col("precinct") == F.col("_code"), "left")
     keys = ["district"]
     series = monthly_series(rows, keys)
     return series.select(
@@ -91,7 +90,7 @@ def district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     dims = tables.precincts(spark, tables_dir).select(
         F.col("precinct").alias("_code"), "district"
     )
-    rows = join_dimension(_keyed(spark, tables_dir), dims, F.col("precinct") == F.col("_code"))
+    rows = _keyed(spark, tables_dir).join(dims, F.col("precinct") == F.col("_code"), "left")
     figures = headline_figures(rows, ["district"], extra=[F.count_distinct("_code").alias("_codes")])
     return figures.select(
         "district",
@@ -109,7 +108,7 @@ def reports_outside_precinct_life(spark: SparkSession, tables_dir: str) -> DataF
     dims = tables.precincts(spark, tables_dir).select(
         F.col("precinct").alias("_code"), "opened_on", "closed_on"
     )
-    rows = join_dimension(keyed, dims, F.col("precinct") == F.col("_code"))
+    rows = keyed.join(dims, F.col("precinct") == F.col("_code"), "left")
     issue = (
         F.when(F.col("_code").isNull(), "unknown_precinct")
         .when(F.col("reported_on") < F.col("opened_on"), "before_opening")

@@ -52,6 +52,18 @@ def _unquote(field: Column) -> Column:
     return F.when(value != "", value)
 
 
+def line_reason(line: Column) -> Column:
+    """Why a data line does not split into the 13 fields; null for a good line."""
+    text = _strip_cr(line)
+    separators = F.length(F.regexp_replace(F.regexp_replace(text, QUOTED, ""), "[^,]", ""))
+    return (
+        F.when(text == "", "empty_line")
+        .when(~text.rlike(WELL_QUOTED), "bad_quoting")
+        .when(separators != len(CASE_TEXT_COLUMNS) - 1,
+              F.concat(F.lit("wrong_field_count:"), (separators + 1).cast("string")))
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Data lines (line_no > 1) with their 13 fields or a quarantine reason.
 
@@ -59,14 +71,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     removed). Output adds `fields` (array of 13 nullable strings, null for bad
     lines) and `reason` (null for good lines).
     """
-    text = _strip_cr(F.col("line"))
-    separators = F.length(F.regexp_replace(F.regexp_replace(text, QUOTED, ""), "[^,]", ""))
-    reason = (
-        F.when(text == "", "empty_line")
-        .when(~text.rlike(WELL_QUOTED), "bad_quoting")
-        .when(separators != len(CASE_TEXT_COLUMNS) - 1,
-              F.concat(F.lit("wrong_field_count:"), (separators + 1).cast("string")))
-    )
+    text, reason = _strip_cr(F.col("line")), line_reason(F.col("line"))
     raw = F.slice(F.regexp_extract_all(text, F.lit(FIELD_THEN_SEP), 1), 1, len(CASE_TEXT_COLUMNS))
     fields = F.when(reason.isNull(), F.transform(raw, _unquote))
     return lines.where(F.col("line_no") > 1).select("*", reason.alias("reason"), fields.alias("fields"))

@@ -163,49 +163,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-class BucketedTable:
-    """A table hash-partitioned by key into a fixed number of buckets, where a
-    job rewrites only the buckets it touched.
-
-    Rows live under ``<root>/bucket=<k>/``. `replace` overwrites exactly the
-    buckets present in the new rows (dynamic partition overwrite), so work per
-    update is proportional to the touched buckets, not to the table. Callers
-    keep buckets from becoming empty (for example with tombstone rows), since
-    a bucket with no new rows is left as it was.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-
-    def bucket_of(self, col):
-        from pyspark.sql import functions as F
-
-        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return is_directory(self.spark, self.root)
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        from pyspark.sql import functions as F
-
-        df = self.spark.read.parquet(self.root)
-        return df if buckets is None else df.where(F.col("bucket").isin(buckets))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the buckets present in `rows` (which carry a bucket column).
-
-        The rows are checkpointed first: they are usually computed from the
-        same buckets they replace, and the checkpoint both cuts that lineage
-        and lets a lost executor recompute from the checkpoint.
-        """
-        rows.checkpoint(eager=True).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("bucket").parquet(self.root)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session (spark.checkpoint.dir)."""
     ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casebook.functions.dates import parse_case_date, utc_date
 from casebook.functions.numbers import round_ratio
 from casebook.operators.series import fill_period_gaps, trailing_stats
-from casebook.operators.versions import apply_field_winners, latest_versions
+from casebook.operators.versions import apply_field_winners, distinct_updates, latest_versions, removed_records
 from casebook.plans.analysis import ANOMALOUS_MONTHS_SQL
 from casebook.plans.cases import PARSED_CASES_SQL
 from casebook.plans.ingest import (
@@ -28,9 +28,9 @@ from casebook.plans.ingest import (
 )
 from casebook.plans.records import APPLY_CASE_UPDATES_SQL
 from casebook.plans.reports import KPI_SQL
-from casebook.schema import CASE_COLUMNS, SETTABLE_FIELDS
+from casebook.schema import SETTABLE_FIELDS
 from casebook.sources import tables
-from casebook.sources.store import BucketedTable, TableStore, is_directory, source_tag, warehouse_root
+from casebook.sources.store import TableStore, is_directory, source_tag, warehouse_root
 
 
 class StreamPlace:
@@ -262,85 +262,40 @@ def streaming_daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-# Hash buckets of the amendment state (setting casebook.upsert.buckets).
-UPSERT_BUCKETS = 64
+_AMENDED = "missing_per_rec string, field string, value struct<v:string>, set_at timestamp, set_id long, removed boolean"
 
 
 def streaming_case_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Job: apply amendments to the stored case table as they stream in.
-
-    State, bucketed by a hash of the record number: `winners` holds per
-    (record, field) the winning SET so far, ordered by (updated_at,
-    update_id); `removed` the records with a DELETE or MERGE; `cases` the
-    current rows, removed ones kept as tombstones. A batch merges its own
-    winners into the stored ones of the buckets it touches (an older SET never
-    replaces a newer one, whatever the arrival order, and a repeated delivery
-    changes nothing), then recomputes those buckets' case rows from the
-    export versions, winners and removals. Each step is a pure function of
-    stored state and the batch, so a batch replayed after a restart ends in
-    the same tables, and a batch costs the size of the buckets it touches.
+    """Job: apply amendments to the current case table as they stream in.
+
+    Each batch is reduced to the winning SET per (record, field), ordered by
+    (updated_at, update_id), and the records it removes, and written under its
+    batch id. A batch replayed after a stop rewrites its own output only, so no
+    step leaves a table half changed. Readers take the winners over all batches
+    and apply them to the newest exported version of each record as of now; an
+    older SET never replaces a newer one, whatever the arrival order.
     """
-    place = StreamPlace(spark, "case_upserts", tables_dir)
-    buckets = int(spark.conf.get("casebook.upsert.buckets", str(UPSERT_BUCKETS)))
-    key = "missing_per_rec"
-    base = BucketedTable(spark, f"{place.root}/base", key, buckets)
-    winners = BucketedTable(spark, f"{place.root}/winners", key, buckets)
-    removed = BucketedTable(spark, f"{place.root}/removed", key, buckets)
-    cases = BucketedTable(spark, f"{place.root}/cases", key, buckets)
-    if not base.exists():
-        latest = latest_versions(tables.missing_persons(spark, tables_dir))
-        base.replace(latest.withColumn("bucket", base.bucket_of(key)))
-    if not cases.exists():
-        cases.replace(
-            base.read().withColumn("last_update_at", F.lit(None).cast("timestamp")).withColumn("_removed", F.lit(False))
-        )
-    updates = tables.stream_table(spark, tables_dir, "case_updates")
+    place = StreamPlace(spark, "case_amendments", tables_dir)
+    root = f"{place.root}/amendments"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ups = (
-            batch.distinct()
-            .withColumn("change_type", F.upper(F.trim(F.col("change_type"))))
-            .withColumn("bucket", base.bucket_of(key))
-            .checkpoint(eager=True)
-        )
-        touched = [r[0] for r in ups.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        order = F.struct("updated_at", "update_id")
-        fresh = (
-            ups.where((F.col("change_type") == "SET") & F.col("field").isin(*SETTABLE_FIELDS))
-            .groupBy("bucket", key, "field")
-            .agg(F.max_by(F.struct(F.struct(F.col("new_value").alias("v")).alias("value"),
-                                   F.col("updated_at").alias("set_at"), F.col("update_id").alias("set_id")),
-                          order).alias("w"))
-            .select("bucket", key, "field", "w.value", "w.set_at", "w.set_id")
-        )
-        pool = fresh if not winners.exists() else winners.read(touched).unionByName(fresh)
-        merged = pool.groupBy("bucket", key, "field").agg(
-            F.max_by(F.struct("value", "set_at", "set_id"), F.struct("set_at", "set_id")).alias("w")
-        ).select("bucket", key, "field", "w.value", "w.set_at", "w.set_id")
-        if not merged.isEmpty():
-            winners.replace(merged)
-        gone = ups.where(F.col("change_type").isin("DELETE", "MERGE")).select("bucket", key)
-        if not gone.isEmpty():
-            all_gone = gone if not removed.exists() else removed.read(touched).unionByName(gone)
-            removed.replace(all_gone.distinct())
-        current = base.read(touched).drop("bucket")
-        w = winners.read(touched).drop("bucket") if winners.exists() else None
-        r = removed.read(touched).drop("bucket") if removed.exists() else None
-        if w is None:
-            w = spark.createDataFrame([], "missing_per_rec string, field string, value struct<v:string>, "
-                                          "set_at timestamp, set_id long")
-        if r is None:
-            r = spark.createDataFrame([], "missing_per_rec string")
-        live = apply_field_winners(current, w, spark.createDataFrame([], "missing_per_rec string"))
-        marked = live.join(r.withColumn("_removed", F.lit(True)), key, "left").withColumn(
-            "_removed", F.coalesce("_removed", F.lit(False))
-        )
-        cases.replace(marked.withColumn("bucket", cases.bucket_of(key)))
-
-    run_available(updates, place, handle, output_mode="append")
-    return cases.read().where(~F.col("_removed")).select(*CASE_COLUMNS, "last_update_at")
+        ups = distinct_updates(batch)
+        winner = F.max_by(F.struct(F.struct(F.col("new_value").alias("v")).alias("value"), "updated_at", "update_id"),
+                          F.struct("updated_at", "update_id"))
+        is_set = (F.col("change_type") == "SET") & F.col("field").isin(*SETTABLE_FIELDS)
+        sets = ups.where(is_set).groupBy("missing_per_rec", "field").agg(winner.alias("w")).select(
+            "missing_per_rec", "field", "w.value", F.col("w.updated_at").alias("set_at"), F.col("w.update_id").alias("set_id"),
+            F.lit(False).alias("removed"))
+        gone = removed_records(ups).withColumn("removed", F.lit(True))
+        sets.unionByName(gone, allowMissingColumns=True).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    run_available(tables.stream_table(spark, tables_dir, "case_updates"), place, handle, output_mode="append")
+    amended = spark.read.schema(_AMENDED).parquet(root) if is_directory(spark, root) else spark.createDataFrame([], _AMENDED)
+    winners = amended.where(~F.col("removed")).groupBy("missing_per_rec", "field").agg(
+        F.max_by(F.struct("value", "set_at"), F.struct("set_at", "set_id")).alias("w")
+    ).select("missing_per_rec", "field", "w.value", "w.set_at")
+    removed = amended.where("removed").select("missing_per_rec").distinct()
+    return apply_field_winners(latest_versions(tables.missing_persons(spark, tables_dir)), winners, removed)
 
 
 # ---------------------------------------------------------------------------
@@ -356,7 +311,7 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier batch (looked up in the folders of the batch's receipt days and
     files only), classifies them and writes good rows and quarantined lines
     under its batch id and receipt day; a replayed batch rewrites its own
-    output. Files are expected to land whole, header included.
+    output.
     """
     place = StreamPlace(spark, "export_ingest", tables_dir)
     good_root, bad_root = f"{place.root}/good", f"{place.root}/quarantine"

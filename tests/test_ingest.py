@@ -45,9 +45,9 @@ def test_line_classification(spark):
     assert got == {
         ("a.csv", 2): None, ("a.csv", 3): None, ("a.csv", 4): "empty_line", ("a.csv", 5): "wrong_field_count:3",
         ("a.csv", 6): "bad_quoting", ("a.csv", 7): "bad_quoting", ("a.csv", 8): "wrong_field_count:14",
-        ("b.csv", 2): "bad_header",
+        ("b.csv", 2): None,
     }
-    good = {r["line_no"]: r for r in ingest.good_export_rows(out).collect()}
+    good = {r["line_no"]: r for r in ingest.good_export_rows(out).where("file_name = 'a.csv'").collect()}
     assert good[2]["race"] == "White, Hispanic" and good[2]["date_located"] is None and good[2]["acic_cleared"] == "no"
     assert good[3]["race"] == 'say "hi"' and good[3]["acic_cleared"] is None
 

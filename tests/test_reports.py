@@ -199,3 +199,11 @@ def test_rows_without_dates_or_labels(spark):
                          (reports.time_to_located_by_misstype_report, "Unknown")]:
         assert rows_of(build(parsed)) == [("Unknown/Invalid", label, 3)]
     assert [r[1:] for r in rows_of(reports.ncic_acic_status_report(parsed))] == [(0, 0)] * 4
+
+
+def test_a_text_that_ends_in_a_line_break_is_no_date(spark):
+    from casebook.functions.dates import parse_case_date
+
+    texts = ["2024-02-29\n", "2/29/2024\n", "2024-02-29\r\n", "2024-02-29 "]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_case_date("t")).collect()]
+    assert [d is not None for d in found] == [False, False, False, True]

@@ -8,6 +8,7 @@ import tempfile
 import pandas as pd
 import pytest
 
+from casebook.plans import ingest
 from casebook.streaming import jobs
 from tests.helpers import assert_same_rows, duck_rows, rows_of
 
@@ -28,12 +29,7 @@ def _split_tables(src: str, dst: str, table: str, parts: int, upto: int | None =
         if name != table and not os.path.exists(os.path.join(dst, f"{name}.parquet")):
             shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     df = pd.read_parquet(os.path.join(src, f"{table}.parquet"))
-    if table == "export_lines":
-        # Whole files per part: an export file lands at once.
-        names = sorted(df.file_name.unique())
-        chunks = [df[df.file_name.isin(names[i::parts])] for i in range(parts)]
-    else:
-        chunks = [df.iloc[i::parts] for i in range(parts)][::-1]
+    chunks = [df.iloc[i::parts] for i in range(parts)][::-1]  # lines of one export file land apart
     folder = os.path.join(dst, f"{table}.parquet")
     os.makedirs(folder, exist_ok=True)
     for i, chunk in enumerate(chunks[:upto]):
@@ -66,3 +62,17 @@ def test_streaming_jobs_on_plain_tables(spark, sf01):
 def test_upserts_ignore_sets_without_a_known_field(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(rows_of(jobs.streaming_case_upserts(spark, odd)), duck_rows(jobs.STREAMING_CASE_UPSERTS_SQL, odd))
+
+
+@pytest.mark.parametrize("job, sql", [
+    (jobs.streaming_case_upserts, jobs.STREAMING_CASE_UPSERTS_SQL),
+    (ingest.incremental_case_load, ingest.INCREMENTAL_CASE_LOAD_SQL),
+])
+def test_rows_exported_between_runs_count(spark, sf001, job, sql):
+    work = tempfile.mkdtemp(prefix="casebook-exports-")
+    _split_tables(sf001, work, "missing_persons", parts=2, upto=1)
+    before = job(spark, work).count()
+    _split_tables(sf001, work, "missing_persons", parts=2)
+    after = rows_of(job(spark, work))
+    assert before < len(after)
+    assert_same_rows(after, duck_rows(sql, sf001))
