@@ -150,7 +150,8 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """doc_id, ids and the text that the ids stand for; null ids give an empty text.
+    """doc_id, ids and the text that the ids stand for; a null list gives an empty
+    text, and a null within a list nothing.
 
     Texts come back as they were, but for U+2581, which pieces can't tell from
     a space.
@@ -160,7 +161,8 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
         codec = PieceCodec(model_file)
         for batch in batches:
             for part in _portions(batch):
-                texts = pa.array([codec.decode(i or []) for i in part.column(1).to_pylist()], pa.string())
+                lists = (i.values.drop_null().to_numpy().tolist() if i.is_valid else [] for i in part.column(1))
+                texts = pa.array(map(codec.decode, lists), pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts], ["doc_id", "ids", "text"])
 
     return encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(

@@ -34,5 +34,8 @@ def test_documents(spark, sf001):
     df = spark.createDataFrame([(1, "two words", 1), (2, None, 1), (3, "", 1)], "doc_id long, text string, ids int")
     assert {(r.doc_id, r.text) for r in decode_pieces(encode_pieces(df)).collect()} == {(1, "two words"), (2, ""), (3, "")}
     assert encode_pieces(df.limit(0)).count() == 0
+    some = CODEC.encode("two words")
+    odd = spark.createDataFrame([(1, None), (2, []), (3, [None, *some, None])], "doc_id long, ids array<int>")
+    assert {(r.doc_id, r.text) for r in decode_pieces(odd).collect()} == {(1, ""), (2, ""), (3, "two words")}
     docs = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("doc_id", "sha2(coalesce(text, ''), 256) AS digest")
     assert document_pieces(spark, sf001).join(docs, "doc_id").where("digest = decoded_sha256").count() == docs.count()
