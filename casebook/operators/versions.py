@@ -53,20 +53,6 @@ def removed_records(updates: DataFrame) -> DataFrame:
     )
 
 
-def field_winners(updates: DataFrame) -> DataFrame:
-    """Per (record, field): the SET with the greatest (updated_at, update_id).
-
-    Output: missing_per_rec, field, value (struct holding new_value, so a SET
-    to null is distinguishable from no SET), set_at.
-    """
-    sets = updates.where((F.col("change_type") == CHANGE_SET) & F.col("field").isin(*SETTABLE_FIELDS))
-    order = F.struct("updated_at", "update_id")
-    return sets.groupBy("missing_per_rec", "field").agg(
-        F.max_by(F.struct(F.col("new_value").alias("v")), order).alias("value"),
-        F.max("updated_at").alias("set_at"),
-    )
-
-
 def apply_field_winners(current: DataFrame, winners: DataFrame, removed: DataFrame,
                         columns=CASE_COLUMNS) -> DataFrame:
     """Current rows minus removed records, each SET field replaced by its winner.
@@ -94,7 +80,36 @@ def apply_field_winners(current: DataFrame, winners: DataFrame, removed: DataFra
     return joined.select(*out, "last_update_at")
 
 
+def record_amendments(updates: DataFrame) -> DataFrame:
+    """One row per amended record, from a single grouping of the amendments.
+
+    removed tells of any DELETE or MERGE, last_update_at is the greatest
+    updated_at of the SETs, and _set_<field> holds the value of the field's
+    latest SET (a struct, so a SET to null differs from none). Repeated
+    deliveries change none of these, so they need no removal first.
+    """
+    change = F.upper(F.trim("change_type"))
+    is_set = (change == CHANGE_SET) & F.col("field").isin(*SETTABLE_FIELDS)
+    order = F.struct("updated_at", "update_id")
+    return updates.groupBy("missing_per_rec").agg(
+        F.bool_or(change.isin(CHANGE_DELETE, CHANGE_MERGE)).alias("removed"),
+        F.max(F.when(is_set, F.col("updated_at"))).alias("last_update_at"),
+        *[F.max_by(F.struct(F.col("new_value").alias("v")), F.when(is_set & (F.col("field") == f), order)).alias(f"_set_{f}")
+          for f in SETTABLE_FIELDS],
+    )
+
+
+def flagged_versions(current: DataFrame, updates: DataFrame, columns=CASE_COLUMNS) -> DataFrame:
+    """Current rows (one per record) with every SET applied, plus last_update_at
+    and removed, which is true for deleted and merged-away records."""
+    joined = current.join(record_amendments(updates), "missing_per_rec", "left")
+    return joined.select(
+        *[F.when(F.col(f"_set_{c}").isNotNull(), F.col(f"_set_{c}.v")).otherwise(F.col(c)).alias(c)
+          if c in SETTABLE_FIELDS else F.col(c) for c in columns],
+        "last_update_at", F.coalesce("removed", F.lit(False)).alias("removed"),
+    )
+
+
 def apply_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     """The amended case table: current rows (one per record) with all amendments applied."""
-    ups = distinct_updates(updates)
-    return apply_field_winners(current, field_winners(ups), removed_records(ups))
+    return flagged_versions(current, updates).where(~F.col("removed")).drop("removed")

@@ -151,8 +151,9 @@ def resolution_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = period_counts(
         p, F.trunc("reported_on", "month"), "mon",
         extra=[*within.values(),
-               F.count_if(F.col("d_last_seen").isNotNull() & F.col("d_located").isNull()).alias("still_missing")],
-    ).where(F.col("mon").isNotNull())
+               F.count_if(F.col("d_last_seen").isNotNull() & F.col("d_located").isNull()).alias("still_missing"),
+               F.count("mon").alias("dated")],
+    ).where(F.col("dated") > 0)  # a filter on mon would parse the dates again before grouping
     return agg.select(
         "mon", "reports", "within_1d", "within_7d", "within_30d", "within_90d", "still_missing",
         round_ratio("within_30d", "reports", multiplier=100).alias("pct_within_30d"),
@@ -400,8 +401,8 @@ def late_arriving_reports(spark: SparkSession, tables_dir: str, threshold: int =
     return period_counts(
         p, F.trunc("reported_on", "month"), "mon",
         extra=[F.count_if(lateness > threshold).alias("late_reports"),
-               F.max(lateness).alias("max_lateness_days")],
-    ).where(F.col("mon").isNotNull()).orderBy("mon")
+               F.max(lateness).alias("max_lateness_days"), F.count("mon").alias("dated")],
+    ).where(F.col("dated") > 0).drop("dated").orderBy("mon")
 
 
 def multi_person_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casebook.functions.dates import utc_date
+from casebook.functions.dates import parse_case_date, utc_date
 from casebook.functions.numbers import round_ratio
 from casebook.operators.graph import connected_components, follow_links
 from casebook.operators.joins import join_to_unique
@@ -18,9 +18,9 @@ from casebook.operators.versions import (
     CHANGE_SET,
     apply_updates,
     distinct_updates,
+    flagged_versions,
     latest_versions,
 )
-from casebook.plans.cases import parse_case_rows
 from casebook.schema import CASE_COLUMNS, CASE_TEXT_COLUMNS, SETTABLE_FIELDS
 from casebook.sources import tables
 from casebook.sources.store import store_for
@@ -80,31 +80,20 @@ def cases_as_of(spark: SparkSession, tables_dir: str, instant: dt.datetime = AS_
 def kpi_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: headline figures over the amended case table, plus records removed.
 
-    Amended rows and removed record numbers are stacked and summarised by one
-    global aggregate, so no join of the two results is needed.
+    Removed records stay as flagged rows, so one aggregate gives all figures.
     """
-    cases = tables.missing_persons(spark, tables_dir)
-    amended = amended_cases(cases, tables.case_updates(spark, tables_dir))
-    rows = parse_case_rows(amended.select(*CASE_COLUMNS)).select(
-        "d_last_seen", "d_located", F.lit(False).alias("_removed")
-    )
-    removed = (
-        cases.select("missing_per_rec").distinct()
-        .join(amended.select("missing_per_rec"), "missing_per_rec", "left_anti")
-        .select(
-            F.lit(None).cast("date").alias("d_last_seen"),
-            F.lit(None).cast("date").alias("d_located"),
-            F.lit(True).alias("_removed"),
-        )
+    keep = ["missing_per_rec", "date_last_seen", "date_located", "extracted_at"]
+    current = latest_versions(tables.missing_persons(spark, tables_dir).select(*keep), columns=keep)
+    flagged = flagged_versions(current, tables.case_updates(spark, tables_dir), keep).select(
+        "removed", parse_case_date("date_last_seen").alias("d_last_seen"), parse_case_date("date_located").alias("d_located")
     )
-    stacked = rows.unionByName(removed)
-    open_case = F.col("d_last_seen").isNotNull() & F.col("d_located").isNull()
+    kept = ~F.col("removed")
     days = F.datediff("d_located", "d_last_seen")
-    agg = stacked.agg(
-        F.count_if(~F.col("_removed")).alias("total_reports"),
-        F.percentile(F.when(~F.col("_removed") & (days >= 0), days), F.lit(0.5)).alias("median_days_missing"),
-        F.count_if(~F.col("_removed") & open_case).alias("_open"),
-        F.count_if("_removed").alias("records_removed"),
+    agg = flagged.agg(
+        F.count_if(kept).alias("total_reports"),
+        F.percentile(F.when(kept & (days >= 0), days), F.lit(0.5)).alias("median_days_missing"),
+        F.count_if(kept & F.col("d_last_seen").isNotNull() & F.col("d_located").isNull()).alias("_open"),
+        F.count_if("removed").alias("records_removed"),
     )
     return agg.select(
         "total_reports",
