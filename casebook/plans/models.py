@@ -3,20 +3,23 @@ that an open case is located within 30 days.
 
 Both train on Spark: the forecast fits a linear trend with Spark's regression
 aggregates plus a calendar-month seasonal offset, all on the gap-filled
-monthly series; the case model is a Spark ML logistic regression over label
-and precinct indicators, trained on resolved cases and applied to open ones.
+monthly series; the case model is a Spark ML logistic regression that learns
+from how cases open at earlier month starts went on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.dates import utc_date
-from casebook.functions.labels import misstype_category, precinct_key, race_category, sex_category
+from casebook.functions.labels import misstype_category, race_category, sex_category
 from casebook.operators.series import fill_period_gaps
 from casebook.plans.cases import current_case_rows, parsed_cases
 from casebook.sources import tables
+from casebook.sources.store import RoundTables
 
 # Months after which a month of history weighs half as much, and months forecast.
 FORECAST_HALF_LIFE = 12
@@ -92,73 +95,93 @@ def report_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 LOCATED_WITHIN_DAYS = 30
-CATEGORICAL = ["misstype_category", "sex_category", "race_category", "precinct_key"]
+PREDICTORS = ["open_for", "misstype_category", "sex_category", "race_category"]
+# First days of the months that the evaluation predicts for.
+EVALUATED_FROM, EVALUATED_TO = dt.date(2024, 1, 1), dt.date(2024, 12, 1)
 
 
-def case_features(parsed: DataFrame) -> DataFrame:
-    """Per-record model inputs: category labels, precinct, reporting lag and season."""
-    lag = F.datediff("reported_on", "d_last_seen")
-    return parsed.select(
-        "missing_per_rec",
-        "d_last_seen",
-        "d_located",
+def case_traits(at) -> list[Column]:
+    """What a prediction for an open case knows on a day: its labels and how long
+    it has been open, in steps that double."""
+    days = F.greatest(F.datediff(at, F.col("d_last_seen")), F.lit(0))
+    return [
+        F.floor(F.log2(days + 1)).cast("string").alias("open_for"),
         misstype_category("misstype").alias("misstype_category"),
         sex_category("sex").alias("sex_category"),
         race_category("race", "ethnicity").alias("race_category"),
-        F.coalesce(precinct_key("precinct"), F.lit("none")).alias("precinct_key"),
-        F.when(lag >= 0, F.log1p(lag)).otherwise(F.lit(0.0)).alias("report_lag"),
-        F.when(lag.isNull() | (lag < 0), 1.0).otherwise(0.0).alias("lag_unknown"),
-        F.coalesce(F.month("d_last_seen"), F.lit(0)).cast("string").alias("month_seen"),
+    ]
+
+
+def open_case_outcomes(parsed: DataFrame, last: dt.date, first: dt.date | None = None) -> DataFrame:
+    """Cases open on the first of each month up to `last`, counted by PREDICTORS
+    and label: 1 when located within the next 30 days, else 0.
+
+    The counts are all that a model needs, and there are at most a few thousand.
+    """
+    known = F.when(F.col("reported_on").isNotNull() & F.col("d_last_seen").isNotNull(),
+                   F.greatest("reported_on", "d_last_seen", *([F.lit(first)] if first else [])))
+    start = F.add_months(F.trunc(F.date_sub(known, 1), "month"), 1)
+    end = F.least(F.date_sub("d_located", 1), F.lit(last))
+    months = F.when(start <= end, F.sequence(start, end, F.expr("interval 1 month")))
+    located = F.coalesce(F.datediff("d_located", "at") <= LOCATED_WITHIN_DAYS, F.lit(False))
+    return (
+        parsed.withColumn("at", F.explode(months))
+        .select(*case_traits(F.col("at")), located.cast("double").alias("label"))
+        .groupBy(*PREDICTORS, "label").agg(F.count(F.lit(1)).cast("double").alias("cases"))
     )
 
 
-def _pipeline():
+def fit_located_model(outcomes: DataFrame):
+    """Logistic regression over indicators of PREDICTORS, weighted by the counted cases."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    cats = CATEGORICAL + ["month_seen"]
-    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["report_lag", "lag_unknown"],
-                                outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[indexer, encoder, assembler, model])
-
-
-def training_rows(features: DataFrame) -> DataFrame:
-    """Resolved records with label 1 when located within 30 days of last seen."""
-    days = F.datediff("d_located", "d_last_seen")
-    return features.where(days >= 0).withColumn(
-        "label", (days <= LOCATED_WITHIN_DAYS).cast("double")
-    )
-
-
-def fit_located_model(train: DataFrame):
-    return _pipeline().fit(train)
+    index, flags = [f"{c}_ix" for c in PREDICTORS], [f"{c}_oh" for c in PREDICTORS]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=PREDICTORS, outputCols=index, handleInvalid="keep"),
+        OneHotEncoder(inputCols=index, outputCols=flags, handleInvalid="keep"),
+        VectorAssembler(inputCols=flags, outputCol="features"),
+        LogisticRegression(weightCol="cases", regParam=1e-4, maxIter=100),
+    ]).fit(outcomes)
 
 
-def score_open_cases(model, features: DataFrame) -> DataFrame:
-    """Open records (last seen, not located) with their predicted chance."""
+def with_chance(model, rows: DataFrame) -> DataFrame:
+    """Rows with PREDICTORS, plus the modelled chance."""
     from pyspark.ml.functions import vector_to_array
 
-    open_cases = features.where(F.col("d_last_seen").isNotNull() & F.col("d_located").isNull())
-    scored = model.transform(open_cases)
-    return scored.select(
-        "missing_per_rec",
-        "d_last_seen",
-        F.round(vector_to_array("probability")[1], 4).alias("p_located_within_30d"),
-    )
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("chance"))
 
 
-def located_within_30d_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Job: for each open current record, the modelled chance of being located
-    within 30 days, trained on resolved current records."""
-    # Features feed both training and scoring; the checkpoint keeps them from being recomputed.
-    needed = ["misstype", "sex", "race", "ethnicity", "precinct", "reported_on", "date_last_seen", "date_located"]
-    features = case_features(current_case_rows(tables.missing_persons(spark, tables_dir), needed)).checkpoint()
-    model = fit_located_model(training_rows(features))
-    return score_open_cases(model, features)
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Read by training and by scoring, so it is written once.
+    needed = ["misstype", "sex", "race", "ethnicity", "reported_on", "date_last_seen", "date_located"]
+    return RoundTables(spark, "case-model").cut(current_case_rows(tables.missing_persons(spark, tables_dir), needed))
 
 
+def located_within_30d_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job: for each open current record, the chance that the person is located in
+    the 30 days after the newest export, given how long the case has been open."""
+    current = _current(spark, tables_dir)
+    today = current.agg(F.max(utc_date("extracted_at"))).first()[0]
+    model = fit_located_model(open_case_outcomes(current, today - dt.timedelta(days=LOCATED_WITHIN_DAYS)))
+    open_cases = current.where(F.col("d_last_seen").isNotNull() & F.col("d_located").isNull())
+    scored = with_chance(model, open_cases.select("missing_per_rec", "d_last_seen", *case_traits(F.lit(today))))
+    return scored.select("missing_per_rec", "d_last_seen", F.round("chance", 4).alias("p_located_within_30d"))
+
+
+def located_within_30d_model_evaluation(spark: SparkSession, tables_dir: str, first: dt.date = EVALUATED_FROM,
+                                        last: dt.date = EVALUATED_TO) -> DataFrame:
+    """Job: predicted and observed shares per tenth of the chance, for months after all that the model learned from."""
+    current = _current(spark, tables_dir)
+    model = fit_located_model(open_case_outcomes(current, first - dt.timedelta(days=LOCATED_WITHIN_DAYS + 1)))
+    scored = with_chance(model, open_case_outcomes(current, last, first))
+    located, chance = F.col("label") == 1, F.col("chance")
+    share = lambda c: F.sum(F.col("cases") * c) / F.sum("cases")
+    return scored.groupBy(F.least(F.floor(chance * 10), F.lit(9)).cast("int").alias("band")).agg(
+        F.sum("cases").cast("long").alias("cases"),
+        F.sum(F.when(located, F.col("cases")).otherwise(0)).cast("long").alias("located"),
+        share(chance).alias("mean_predicted"),
+        share(F.col("label")).alias("observed_share"),
+        share(-F.log(F.when(located, chance).otherwise(1 - chance))).alias("log_loss"),
+    ).orderBy("band")

@@ -209,6 +209,33 @@ def case_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
+def month_end_status(history: DataFrame) -> DataFrame:
+    """For each record and month of a history: open, closed or invalid, as known at the month's end.
+
+    Each state yields only the months whose last instant it covers. A month's
+    rows stay as they are whatever is exported or amended later.
+    """
+    start, end = F.trunc("valid_from", "month"), F.trunc("valid_to", "month")
+    newest = history.agg(F.max(start)).first()[0]
+    last = F.least(F.add_months(end, -1), F.lit(newest).cast("date"))
+    months = F.when(start <= last, F.sequence(start, last, F.expr("interval 1 month")))
+    states = history.select(
+        "missing_per_rec", F.explode(months).alias("mon"),
+        parse_case_date("date_last_seen").alias("seen"), parse_case_date("date_located").alias("located"),
+    )
+    day, seen, located = F.last_day("mon"), F.col("seen"), F.col("located")
+    return states.select(
+        "missing_per_rec", "mon",
+        F.when(seen.isNull() | (seen > day) | (located < seen), "invalid")
+        .when(located <= day, "closed").otherwise("open").alias("status"),
+    )
+
+
+def record_status_at_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job: whether each case was open or closed at each month end, from the stored history."""
+    return month_end_status(case_history(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Merges and record groups
 # ---------------------------------------------------------------------------

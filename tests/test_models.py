@@ -1,5 +1,6 @@
 """Forecast and case model, judged on held-out data."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -35,22 +36,27 @@ def test_forecast_job_shape(spark, sf001):
     assert months == sorted(months)
 
 
-def test_case_model_is_calibrated_on_held_out_cases(spark, sf01):
-    feats = models.case_features(parse_case_rows(latest_versions(tables.missing_persons(spark, sf01)))).cache()
-    rows = models.training_rows(feats)
-    train, test = rows.randomSplit([0.8, 0.2], seed=7)
-    model = models.fit_located_model(train)
-    from pyspark.ml.functions import vector_to_array
+def test_case_model_beats_the_best_constant_on_later_months(spark, sf01):
+    bands = models.located_within_30d_model_evaluation(spark, sf01).toPandas()
+    cases, located = bands.cases.sum(), bands.located.sum()
+    base = located / cases
+    constant = -(base * math.log(base) + (1 - base) * math.log(1 - base))
+    assert (bands.log_loss * bands.cases).sum() / cases <= 0.9 * constant
+    assert abs((bands.mean_predicted * bands.cases).sum() / cases - base) < 0.01
 
-    scored = model.transform(test).select("label", vector_to_array("probability")[1].alias("p")).toPandas()
-    base = train.agg(F.avg("label")).first()[0]
 
-    def log_loss(p):
-        p = p.clip(1e-9, 1 - 1e-9)
-        return -(scored.label * p.map(math.log) + (1 - scored.label) * (1 - p).map(math.log)).mean()
-
-    assert log_loss(scored.p) <= log_loss(scored.p * 0 + base) * 1.01
-    assert abs(scored.p.mean() - scored.label.mean()) < 0.03
+def test_outcomes_count_cases_open_at_month_starts(spark):
+    rows = [  # reported, last seen, located
+        ("2024-01-01", "2024-01-01", "2024-02-01"),  # open on 1 January, located 31 days later
+        ("2024-01-02", "2024-01-01", "2024-03-02"),  # open on 1 February (30 days) and 1 March
+        ("2024-02-20", "2024-02-10", None),  # open on 1 March
+        (None, "2024-01-01", None), ("2024-01-01", None, None),
+    ]
+    parsed = spark.createDataFrame(rows, "reported_on string, d_last_seen string, d_located string").selectExpr(
+        "date(reported_on) AS reported_on", "date(d_last_seen) AS d_last_seen", "date(d_located) AS d_located",
+        "'' AS misstype", "'' AS sex", "'' AS race", "'' AS ethnicity")
+    found = models.open_case_outcomes(parsed, dt.date(2024, 3, 1)).groupBy("label").agg(F.sum("cases")).collect()
+    assert dict(map(tuple, found)) == {0.0: 2.0, 1.0: 2.0}
 
 
 def test_case_model_scores_every_open_record(spark, sf001):
