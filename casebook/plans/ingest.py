@@ -17,7 +17,7 @@ from casebook.plans.reports import REPORTS
 from casebook.schema import CASE_COLUMNS, CASE_TEXT_COLUMNS
 from casebook.sources import tables
 from casebook.sources.export_csv import classify_lines, field_columns, header_ok, line_reason
-from casebook.sources.store import TableStore, store_for, warehouse_root, source_tag
+from casebook.sources.store import RoundTables, TableStore, store_for, warehouse_root, source_tag
 
 GOOD_COLUMNS = ["file_name", "line_no", *CASE_TEXT_COLUMNS, "received_at"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason", "received_at"]
@@ -49,14 +49,11 @@ def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both outputs are recomputed from the deduplicated lines and stored as new
     versions, so a file delivered again adds no rows.
     """
-    outcomes = export_line_outcomes(tables.export_lines(spark, tables_dir)).cache()
-    try:
-        good = store_for(spark, "export_rows", tables_dir)
-        bad = store_for(spark, "export_quarantine", tables_dir)
-        good.write(good_export_rows(outcomes), job="ingest_export_files")
-        bad.write(quarantined_lines(outcomes), job="ingest_export_files")
-    finally:
-        outcomes.unpersist()
+    outcomes = RoundTables(spark, "export-lines").cut(export_line_outcomes(tables.export_lines(spark, tables_dir)))
+    good = store_for(spark, "export_rows", tables_dir)
+    bad = store_for(spark, "export_quarantine", tables_dir)
+    good.write(good_export_rows(outcomes), job="ingest_export_files")
+    bad.write(quarantined_lines(outcomes), job="ingest_export_files")
     return good.read().select(*GOOD_COLUMNS)
 
 
