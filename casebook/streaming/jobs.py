@@ -344,15 +344,12 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         fresh = batch if known is None else batch.join(
             known.join(files, "file_name", "left_semi"), keys, "left_anti"
         )
-        outcomes = export_line_outcomes(fresh.drop("received_day")).cache()
-        try:
-            day = utc_date("received_at").alias("received_day")
-            good_export_rows(outcomes).withColumn("received_day", day).write.mode("overwrite").partitionBy(
-                "received_day").parquet(f"{good_root}/batch_id={batch_id}")
-            quarantined_lines(outcomes).withColumn("received_day", day).write.mode("overwrite").partitionBy(
-                "received_day").parquet(f"{bad_root}/batch_id={batch_id}")
-        finally:
-            outcomes.unpersist()
+        outcomes = export_line_outcomes(fresh.drop("received_day")).checkpoint()
+        day = utc_date("received_at").alias("received_day")
+        good_export_rows(outcomes).withColumn("received_day", day).write.mode("overwrite").partitionBy(
+            "received_day").parquet(f"{good_root}/batch_id={batch_id}")
+        quarantined_lines(outcomes).withColumn("received_day", day).write.mode("overwrite").partitionBy(
+            "received_day").parquet(f"{bad_root}/batch_id={batch_id}")
 
     run_available(lines, place, handle, output_mode="append")
     return spark.read.parquet(good_root).select(*GOOD_COLUMNS)
