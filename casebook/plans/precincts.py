@@ -74,15 +74,24 @@ def precinct_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_precincts_by_reports(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Job: the k precincts with most reports (ties share a rank), with shares of all rows."""
+    """Job: the k precincts with most reports (ties share a rank), with shares of all rows.
+
+    Ranks come from the different report counts, which are far fewer than the
+    precinct texts, so no task sorts all of those.
+    """
     counts = _keyed(spark, tables_dir).groupBy("precinct").agg(F.count(F.lit(1)).alias("reports"))
-    total = F.sum("reports").over(Window.partitionBy())
-    ranked = (
-        counts.withColumn("pct_of_reports", round_ratio(F.col("reports"), total, multiplier=100))
+    levels = counts.groupBy(F.col("reports").alias("_level")).agg(F.count("precinct").alias("_ties"), F.sum("reports").alias("_rows"))
+    above = Window.orderBy(F.col("_level").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = levels.select(
+        "_level", F.sum("_rows").over(Window.partitionBy()).alias("_total"),
+        (F.coalesce(F.sum("_ties").over(above), F.lit(0)) + 1).cast("int").alias("rank"),
+    ).where(F.col("rank") <= k)
+    return (
+        counts.join(ranked, F.col("reports") == F.col("_level"))
         .where(F.col("precinct").isNotNull())
-        .withColumn("rank", F.rank().over(Window.orderBy(F.col("reports").desc())).cast("int"))
+        .select("precinct", "reports", round_ratio("reports", "_total", multiplier=100).alias("pct_of_reports"), "rank")
+        .orderBy("rank", "precinct")
     )
-    return ranked.where(F.col("rank") <= k).orderBy("rank", "precinct")
 
 
 def district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
