@@ -23,7 +23,7 @@ from casebook.operators.versions import (
 )
 from casebook.schema import CASE_COLUMNS, CASE_TEXT_COLUMNS, SETTABLE_FIELDS
 from casebook.sources import tables
-from casebook.sources.store import store_for
+from casebook.sources.store import RoundTables, store_for
 
 # ---------------------------------------------------------------------------
 # Current versions and amendments
@@ -110,94 +110,94 @@ def kpi_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 HISTORY_COLUMNS = [c for c in CASE_TEXT_COLUMNS if c != "missing_per_rec"] + ["precinct"]
 
 
-# Length of the time blocks that split a record's events (one day).
-HISTORY_BLOCK_SECONDS = 86_400
+def _instants(cases: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per record and instant `t` with an export or amendment: whether it exports the
+    record, whether it closes it, and the value that it gives each column (null if none).
 
-
-def record_history(cases: DataFrame, updates: DataFrame, block_seconds: int = HISTORY_BLOCK_SECONDS) -> DataFrame:
-    """Versioned history: one row per record state with valid_from / valid_to.
-
-    Events are export versions (the state becomes that row) and amendment
-    instants (every SET at that instant, ties to the greater update_id); at one
-    instant a version applies first. Each column's value at an event is the
-    latest value any event gave it (a running last-non-null per record), rows
-    equal to the previous state are dropped, and a DELETE or MERGE closes the
-    history. Events before the first export version are ignored.
+    At one instant amendments apply after the export, ties going to the greater update_id.
     """
-    key, t = "missing_per_rec", "t"
-    ups = distinct_updates(updates)
-    versions = cases.select(key, F.col("extracted_at").alias(t), *HISTORY_COLUMNS).distinct()
-    first = versions.groupBy(key).agg(F.min(t).alias("_first"))
-
-    sets = (
-        ups.where((F.col("change_type") == CHANGE_SET) & F.col("field").isin(*SETTABLE_FIELDS))
-        .groupBy(key, F.col("updated_at").alias(t), "field")
-        .agg(F.max_by(F.struct(F.col("new_value").alias("v")), "update_id").alias("value"))
-        .groupBy(key, t)
-        .pivot("field", SETTABLE_FIELDS)
-        .agg(F.first("value"))
+    change = F.upper(F.trim("change_type"))
+    versions = cases.select(
+        "missing_per_rec", F.col("extracted_at").alias("t"), F.struct(*HISTORY_COLUMNS).alias("version"))
+    changes = updates.select(
+        "missing_per_rec", F.col("updated_at").alias("t"), "update_id", "new_value",
+        F.when(change == CHANGE_SET, F.col("field")).alias("field"),
+        change.isin(CHANGE_DELETE, CHANGE_MERGE).alias("closes"),
     )
-    first_of = first.withColumnRenamed(key, "_fk")
-    ends = join_to_unique(ups.where(F.col("change_type").isin(CHANGE_DELETE, CHANGE_MERGE)), first_of, key, "_fk")
-    closes = (
-        ends.where(F.col("updated_at") >= F.col("_first"))
-        .groupBy(key)
-        .agg(F.min("updated_at").alias("_close"))
-    )
-
-    v = versions.select(key, t, *[F.struct(F.col(c).alias("v")).alias(f"_v_{c}") for c in HISTORY_COLUMNS])
-    s = sets.select(key, t, *[F.col(c).alias(f"_s_{c}") for c in SETTABLE_FIELDS])
-    # Per-record summaries join through salted joins: a record with very many
-    # events is spread over several tasks.
-    events = join_to_unique(
-        join_to_unique(v.join(s, [key, t], "full"), first_of, key, "_fk"),
-        closes.withColumnRenamed(key, "_ck"), key, "_ck", "left",
-    ).where((F.col(t) >= F.col("_first")) & (F.col("_close").isNull() | (F.col(t) < F.col("_close"))))
-    touch = {
-        c: (F.coalesce(F.col(f"_s_{c}"), F.col(f"_v_{c}")) if c in SETTABLE_FIELDS else F.col(f"_v_{c}"))
-        for c in HISTORY_COLUMNS
+    sets = {
+        c: F.max_by(F.struct(F.col("new_value").alias("v")), F.when(F.col("field") == c, F.col("update_id")))
+        for c in SETTABLE_FIELDS
     }
-    # Two-level running state. Events are cut into blocks of `block_seconds`
-    # per record; a record's state is a running last-touch per column inside
-    # its block, completed by what earlier blocks carried in. Windows and joins
-    # are keyed by (record, block) or run over one summary row per block, so a
-    # record with very many events is still spread over many tasks.
-    blk = F.floor(F.unix_micros(F.col(t)) / F.lit(block_seconds * 1_000_000)).alias("_blk")
-    ev = events.select(key, t, "_close", blk, *[touch[c].alias(f"_t_{c}") for c in HISTORY_COLUMNS])
-    upto = Window.partitionBy(key, "_blk").orderBy(t).rowsBetween(Window.unboundedPreceding, 0)
-    ev = ev.select(key, t, "_close", "_blk",
-                   *[F.last(f"_t_{c}", ignorenulls=True).over(upto).alias(f"_r_{c}") for c in HISTORY_COLUMNS])
-    block_end = ev.groupBy(key, "_blk").agg(
-        F.max_by(F.struct(*[F.col(f"_r_{c}").alias(c) for c in HISTORY_COLUMNS]), t).alias("_end")
+    grouped = versions.unionByName(changes, allowMissingColumns=True).groupBy("missing_per_rec", "t").agg(
+        F.max("version").alias("version"), F.coalesce(F.bool_or("closes"), F.lit(False)).alias("closes"),
+        *[value.alias(f"_set_{c}") for c, value in sets.items()],
     )
-    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = block_end.select(
-        key, "_blk",
-        F.count(F.lit(1)).over(earlier).alias("_earlier_blocks"),
-        *[F.last(F.col(f"_end.{c}"), ignorenulls=True).over(earlier).alias(f"_c_{c}") for c in HISTORY_COLUMNS],
+    exported = F.col("version").isNotNull()
+    of_version = {c: F.when(exported, F.struct(F.col(f"version.{c}").alias("v"))) for c in HISTORY_COLUMNS}
+    return grouped.select(
+        "missing_per_rec", "t", "closes", exported.alias("exported"),
+        *[(F.coalesce(f"_set_{c}", of_version[c]) if c in sets else of_version[c]).alias(c) for c in HISTORY_COLUMNS],
     )
-    state = ev.join(carried, [key, "_blk"]).select(
-        key, t, "_close", "_blk",
-        *[F.coalesce(f"_r_{c}", f"_c_{c}").getField("v").alias(c) for c in HISTORY_COLUMNS],
-        F.when(F.col("_earlier_blocks") > 0,
-               F.struct(*[F.col(f"_c_{c}").getField("v").alias(c) for c in HISTORY_COLUMNS])).alias("_carried"),
+
+
+def record_history(cases: DataFrame, updates: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Versioned history: one row per record state with valid_from / valid_to.
+
+    An export sets the whole state, an amendment one column. A DELETE or MERGE
+    closes the history; instants before the first export are ignored, and so
+    are those that change nothing.
+
+    Instants are sorted by record and time and cut into blocks of equal size
+    (`blocks` of them, by default as many as the session's shuffle partitions),
+    so a record with very many events is spread over several tasks. Only records
+    that lie across a block's border need anything from another block. There is
+    at most one of these per border, so what they carry over is broadcast.
+    """
+    key = "missing_per_rec"
+    in_block, record = Window.partitionBy(key, "block").orderBy("t"), Window.partitionBy(key)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    before = record.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+    placed = _instants(cases, updates).repartitionByRange(*([blocks] if blocks else []), key, "t")
+    running = placed.withColumn("block", F.spark_partition_id()).select(
+        key, "t", "block", "closes", F.max("exported").over(so_far).alias("known"),
+        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in HISTORY_COLUMNS],
     )
-    in_block = Window.partitionBy(key, "_blk").orderBy(t)
-    row = F.struct(*HISTORY_COLUMNS)
-    changed = state.withColumn("_prev", F.coalesce(F.lag(row).over(in_block), F.col("_carried"))).where(
-        F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(row)
+    closing = F.when(F.col("closes"), F.col("t"))
+    own_close = F.min(F.when(F.col("known"), closing)).over(Window.partitionBy(key, "block"))
+    running = RoundTables(cases.sparkSession, "case-history").cut(running.withColumn("own_close", own_close))
+
+    across = running.groupBy(key).agg(F.min("block").alias("first"), F.max("block").alias("last")).where("first < last")
+    parts = running.join(F.broadcast(across.select(key)), key).groupBy(key, "block").agg(
+        F.max("known").alias("known"), F.min(closing).alias("any_close"), F.min("own_close").alias("own_close"),
+        F.max_by(F.struct(*HISTORY_COLUMNS), "t").alias("end"),
     )
-    # valid_to: the next change in the block, else the first change of the next
-    # block that has one (one row per such block), else the closing instant.
-    firsts = changed.groupBy(key, "_blk").agg(F.min(t).alias("_first"))
-    next_first = firsts.select(
-        key, "_blk", F.lead("_first").over(Window.partitionBy(key).orderBy("_blk")).alias("_next_block")
+    carried = parts.select(
+        key, "block", "any_close", "own_close", F.coalesce(F.max("known").over(before), F.lit(False)).alias("known_before"),
+        F.struct(*[F.last(f"end.{c}", ignorenulls=True).over(before).alias(c) for c in HISTORY_COLUMNS]).alias("before"),
+    ).select(
+        key, "block", "known_before", "before",
+        F.min(F.when(F.col("known_before"), F.col("any_close")).otherwise(F.col("own_close"))).over(record).alias("closed_at"),
     )
-    return changed.join(next_first, [key, "_blk"]).select(
-        key,
-        F.col(t).alias("valid_from"),
-        F.coalesce(F.lead(t).over(in_block), F.col("_next_block"), F.col("_close")).alias("valid_to"),
-        *HISTORY_COLUMNS,
+
+    def changes(how: str) -> DataFrame:
+        """Instants that start a state: of all records, or with an inner join of those across borders."""
+        states = running.join(F.broadcast(carried), [key, "block"], how).select(
+            key, "t", "block",
+            (F.col("known") | F.coalesce("known_before", F.lit(False))).alias("known"),
+            F.when(F.col("known_before").isNull(), F.col("own_close")).otherwise(F.col("closed_at")).alias("closed_at"),
+            F.struct(*[F.coalesce(c, f"before.{c}").getField("v").alias(c) for c in HISTORY_COLUMNS]).alias("state"),
+            F.when(F.col("known_before"), F.struct(*[F.col(f"before.{c}.v").alias(c) for c in HISTORY_COLUMNS])).alias("before"),
+        ).where(F.col("known") & (F.col("closed_at").isNull() | (F.col("t") < F.col("closed_at"))))
+        previous = F.coalesce(F.lag("state").over(in_block), F.col("before"))
+        return states.withColumn("previous", previous).where(
+            F.col("previous").isNull() | ~F.col("previous").eqNullSafe(F.col("state")))
+
+    later = changes("inner").groupBy(key, "block").agg(F.min("t").alias("first")).select(
+        key, "block", F.lead("first").over(record.orderBy("block")).alias("next_block"))
+    return changes("left").join(F.broadcast(later), [key, "block"], "left").select(
+        key, F.col("t").alias("valid_from"),
+        F.coalesce(F.lead("t").over(in_block), "next_block", "closed_at").alias("valid_to"), "state.*",
     )
 
 
@@ -360,10 +360,7 @@ def update_activity_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: monthly amendment volume by change type and source, with late arrivals.
 
     An update is late when some update with a smaller update_id has a later
-    updated_at: a running maximum of updated_at in update_id order. That
-    ordering is global, so it is computed as per-range maxima: updates are
-    range-partitioned by update_id, each partition's maximum is taken, and a
-    prefix maximum over those few partition maxima is joined back.
+    updated_at.
     """
     ups = distinct_updates(tables.case_updates(spark, tables_dir))
     late = _late_flags(ups)
@@ -378,25 +375,20 @@ def update_activity_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _late_flags(ups: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
-    """Add _late: updated_at earlier than that of some update with a smaller update_id."""
-    lo, hi, n = ups.agg(F.min("update_id"), F.max("update_id"), F.count(F.lit(1))).first()
-    if n == 0:
-        return ups.withColumn("_late", F.lit(False))
-    blocks = max(1, -(-n // rows_per_block))
-    span = max(hi - lo + 1, 1)
-    keyed = ups.withColumn("_blk", ((F.col("update_id") - F.lit(lo)) * blocks / F.lit(span)).cast("int"))
-    # Per block maximum, then the maximum over all earlier blocks (one row per block).
-    per_block = keyed.groupBy("_blk").agg(F.max("updated_at").alias("_bmax"))
-    before = per_block.withColumn(
-        "_prior", F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_blk", "_prior")
-    # Within a block: running maximum in update_id order.
-    w = Window.partitionBy("_blk").orderBy("update_id").rowsBetween(Window.unboundedPreceding, -1)
-    within = keyed.withColumn("_run", F.max("updated_at").over(w))
-    flagged = within.join(F.broadcast(before), "_blk", "left")
-    prior = F.greatest(F.col("_run"), F.col("_prior"))
-    return flagged.withColumn("_late", F.coalesce(prior > F.col("updated_at"), F.lit(False)))
+def _late_flags(ups: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Add _late: updated_at earlier than that of some update with a smaller update_id.
+
+    Updates are sorted by update_id into blocks of equal size, by default as
+    many as the session's shuffle partitions. Each needs only the newest instant
+    of the blocks before it: one row per block, which is broadcast.
+    """
+    placed = ups.repartitionByRange(*([blocks] if blocks else []), "update_id").withColumn("_blk", F.spark_partition_id())
+    placed = RoundTables(ups.sparkSession, "late-updates").cut(placed)
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("_blk").agg(F.max("updated_at").alias("_newest")).select(
+        "_blk", F.max("_newest").over(earlier(Window.orderBy("_blk"))).alias("_prior"))
+    newest = F.greatest(F.max("updated_at").over(earlier(Window.partitionBy("_blk").orderBy("update_id"))), F.col("_prior"))
+    return placed.join(F.broadcast(before), "_blk").withColumn("_late", F.coalesce(newest > F.col("updated_at"), F.lit(False)))
 
 
 # ---------------------------------------------------------------------------

@@ -157,11 +157,11 @@ def test_case_history_brute_force(spark, sf001):
     expected = [tuple(norm(None if (x is pd.NaT) else (x.to_pydatetime() if hasattr(x, "to_pydatetime") else x))
                       for x in r) for r in _history_brute_force(mp, ups)]
     assert_same_rows(rows_of(records.case_history(spark, sf001)), expected)
-    # Any block length gives the same history: one second, a month, everything in one block.
+    # Any number of blocks gives the same history; with many, most records lie across borders.
     cases, updates = spark.read.parquet(os.path.join(sf001, "missing_persons.parquet")), spark.read.parquet(
         os.path.join(sf001, "case_updates.parquet"))
-    for seconds in [1, 30 * 86_400, 10**10]:
-        assert_same_rows(rows_of(records.record_history(cases, updates, block_seconds=seconds)), expected)
+    for blocks in [1, 7, 150]:
+        assert_same_rows(rows_of(records.record_history(cases, updates, blocks)), expected)
 
 
 def test_history_on_made_up_rows(spark):
@@ -183,9 +183,20 @@ def test_history_on_made_up_rows(spark):
         ],
         CASE_UPDATES,
     )
-    got = rows_of(records.record_history(cases, ups).orderBy("valid_from"))
-    assert [(r[1], r[2], r[8], r[6]) for r in got] == [
-        (t[1], t[2], "White", None),
-        (t[2], t[4], "Asian", None),
-        (t[4], t[5], "White", "2020-01-05"),  # a new export version replaces the whole state
-    ]
+    for blocks in [1, 6]:  # six: an instant or two per block
+        got = rows_of(records.record_history(cases, ups, blocks).orderBy("valid_from"))
+        assert [(r[1], r[2], r[8], r[6]) for r in got] == [
+            (t[1], t[2], "White", None),
+            (t[2], t[4], "Asian", None),
+            (t[4], t[5], "White", "2020-01-05"),  # a new export version replaces the whole state
+        ]
+
+
+def test_late_updates_for_any_number_of_blocks(spark):
+    # One outlying id, and a latest instant that all later ids are measured against.
+    day = lambda d: dt.datetime(2024, 1, d)
+    ids = [(1, day(5)), (2, day(3)), (3, day(5)), (4, day(9)), (5, day(8)), (10**12, day(9)), (10**12 + 1, day(1))]
+    ups = spark.createDataFrame(ids, "update_id long, updated_at timestamp")
+    for blocks in [1, 3, 7]:
+        late = records._late_flags(ups, blocks).where("_late").select("update_id")
+        assert sorted(r[0] for r in late.collect()) == [2, 5, 10**12 + 1]
