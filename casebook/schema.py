@@ -86,9 +86,20 @@ PRECINCTS = T.StructType(
     ]
 )
 
+PERSON_SHEETS = T.StructType(
+    [
+        T.StructField("sheet_id", T.LongType(), True),
+        T.StructField("missing_per_rec", T.StringType(), True),
+        T.StructField("surname", T.StringType(), True),
+        T.StructField("given_name", T.StringType(), True),
+        T.StructField("birth_date", T.StringType(), True),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "missing_persons": MISSING_PERSONS,
     "case_updates": CASE_UPDATES,
     "export_lines": EXPORT_LINES,
     "precincts": PRECINCTS,
+    "person_sheets": PERSON_SHEETS,
 }
