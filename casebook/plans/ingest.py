@@ -192,6 +192,25 @@ def write_case_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(*PARSED_COLUMNS, F.col("report_year").cast("int").alias("report_year"))
 
 
+def publish_reports(spark: SparkSession, folder: str, source: str, parsed: DataFrame, run_id: str) -> list[tuple[str, int]]:
+    """Publish each report as JSON records in its own store, with its row count.
+
+    Reports already committed for this run are left as they are, so a stopped run can be called again.
+    """
+    counts = []
+    for name, build in REPORTS.items():
+        store = store_for(spark, f"{folder}/{name}", source)
+        done = store.latest_commit()
+        if done is None or done.get("run_id") != run_id:
+            version = store.new_version()
+            build(parsed).coalesce(1).write.option("ignoreNullFields", "false").json(version)
+            n = spark.read.json(version).count()
+            store.commit(version, format="json", run_id=run_id, row_count=n)
+            done = store.latest_commit()
+        counts.append((name, int(done["row_count"])))
+    return counts
+
+
 def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: recompute the eleven reports from one parsed snapshot and publish
     each as JSON records; returns (report, row_count).
@@ -212,18 +231,7 @@ def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         snap_store = TableStore(spark, f"{warehouse_root(spark)}/refresh_snapshots/{source_tag(tables_dir)}")
         snapshot = snap_store.write(parsed_cases(spark, tables_dir), job="refresh_reports", run_id=run_id)
         runs.commit(snapshot, run_id=run_id, snapshot=snapshot, status="started", started_at=time.time())
-    parsed = spark.read.parquet(snapshot)
-    counts = []
-    for name, build in REPORTS.items():
-        store = store_for(spark, f"reports/{name}", tables_dir)
-        done = store.latest_commit()
-        if done is None or done.get("run_id") != run_id:
-            version = store.new_version()
-            build(parsed).coalesce(1).write.option("ignoreNullFields", "false").json(version)
-            n = spark.read.json(version).count()
-            store.commit(version, format="json", run_id=run_id, row_count=n)
-            done = store.latest_commit()
-        counts.append((name, int(done["row_count"])))
+    counts = publish_reports(spark, "reports", tables_dir, spark.read.parquet(snapshot), run_id)
     manifest = spark.createDataFrame(counts, "report string, row_count long")
     manifests = store_for(spark, "refresh_manifests", tables_dir)
     manifests.write(
