@@ -200,3 +200,24 @@ def test_late_updates_for_any_number_of_blocks(spark):
     for blocks in [1, 3, 7]:
         late = records._late_flags(ups, blocks).where("_late").select("update_id")
         assert sorted(r[0] for r in late.collect()) == [2, 5, 10**12 + 1]
+
+
+def test_amendments_on_made_up_rows(spark):
+    t = [dt.datetime(2024, 5, d) for d in range(1, 9)]
+    row = lambda rec, sex, at: (rec, "I1", "2024-05-01", "2024-05-01", None, None, "White", sex, "Adult", *["No"] * 4, "PCT-01", at)
+    cases = spark.createDataFrame(
+        [row("A", "M", t[1]), row("A", "X", t[5]), row("B", "M", t[1]), row("C", "M", t[1]), row("D", "M", t[1])], MISSING_PERSONS)
+    ups = spark.createDataFrame(
+        [
+            (1, "A", "SET", "race", "Black", None, None, t[3]),
+            (2, "A", " set", "race", None, None, None, t[3]),  # same instant, greater id: cleared
+            (3, "A", "SET", "date_located", "2024-05-03", None, None, t[2]),
+            (4, "B", "delete ", None, None, None, None, t[0]),
+            (5, "B", "SET", "sex", "F", None, None, t[7]),  # stays deleted
+            (6, "C", "MERGE", None, None, "A", None, t[2]),
+            (7, "nowhere", "SET", "sex", "F", None, None, t[2]),
+        ],
+        CASE_UPDATES,
+    )
+    got = records.amended_cases(cases, ups).select("missing_per_rec", "sex", "race", "date_located", "last_update_at")
+    assert sorted(rows_of(got)) == [("A", "X", None, "2024-05-03", t[3]), ("D", "M", "White", None, None)]

@@ -6,8 +6,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from casebook.plans import reports
-from casebook.plans.cases import parse_case_rows
+from casebook.plans import analysis, reports
+from casebook.plans.cases import enrich_case_rows, parse_case_rows
 from casebook.schema import MISSING_PERSONS
 from tests.helpers import assert_same_rows, duck_rows, rows_of
 
@@ -207,3 +207,27 @@ def test_a_text_that_ends_in_a_line_break_is_no_date(spark):
     texts = ["2024-02-29\n", "2/29/2024\n", "2024-02-29\r\n", "2024-02-29 "]
     found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_case_date("t")).collect()]
     assert [d is not None for d in found] == [False, False, False, True]
+
+
+def test_enriched_rows_edge(edge):
+    got = {r[0]: r[5:] for r in rows_of(enrich_case_rows(edge))}
+    assert enrich_case_rows(edge).count() == len(EDGE)
+    yes_no = (True, False, True, False)
+    assert {k: got[k] for k in ("r02", "r05", "r10", "r12", "r13")} == {
+        "r02": (1, "0-1d", "resolved", "Juvenile", "Female", "Non-Hispanic White", *yes_no),
+        "r05": (8, "8-20d", "resolved", "Unknown", "Unknown", "Asian / Pacific Islander", None, None, None, None),
+        "r10": (None, "Still Missing", "open", "Juvenile", "Female", "American Indian / Alaskan Native", *yes_no),
+        "r12": (-2, "Unknown/Invalid", "invalid", "Unknown", "Unknown", "Unknown", *[False] * 4),
+        "r13": (None, "Unknown/Invalid", "invalid", "Adult", "Male", "Unknown", *[False] * 4),
+    }
+
+
+def test_open_backlog_edge(spark, tmp_path):
+    raw_frame(spark, EDGE).write.parquet(f"{tmp_path}/missing_persons.parquet")
+    assert sorted(rows_of(analysis.monthly_open_backlog(spark, str(tmp_path)))) == [
+        (d("2023-11-01"), 1, 3, 2),
+        (d("2023-12-01"), 1, 1, 1),
+        (d("2024-01-01"), 2, 2, 1),
+        (d("2024-02-01"), 3, 3, 2),
+        (d("2024-03-01"), 1, 3, 4),  # one located before last seen, and one located on the month's last day
+    ]
