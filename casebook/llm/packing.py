@@ -33,6 +33,7 @@ SEPARATOR = 0
 OPEN_SEQUENCES = 4096
 PORTION_TOKENS = 4 << 20
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # one token each, also where a text has them
 # How the vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,7 +42,12 @@ def load_vocabulary(path: str | None = None) -> tiktoken.Encoding:
     """Byte-level BPE from a file of ranks, by default the one in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text, in which special tokens count as such."""
+    return encoding.encode(text, allowed_special="all")
 
 
 class BestFit:
@@ -112,7 +118,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int =
         first_id = TaskContext.get().partitionId() << 32
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), SEPARATOR], "<u4")
+                ids = np.array([*token_ids(encoding, text or ""), SEPARATOR], "<u4")
                 for k, (start, size) in enumerate(pieces(len(ids), length)):
                     rows.append((doc_id, k, start, ids[start: start + size].tobytes()))
                 tokens += len(ids)

@@ -6,28 +6,29 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from casebook.llm.packing import BestFit, load_vocabulary, pack_documents, pieces
+from casebook.llm.packing import BestFit, load_vocabulary, pack_documents, pieces, token_ids
 
 
-def reference_tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
-
-
-TOKENIZER, VOCABULARY = reference_tokenizer(), load_vocabulary()
+TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+VOCABULARY = load_vocabulary()
 
 
 @settings(max_examples=400, deadline=None)
 @given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(" \n\t'sté1ß ​́")), max_size=60))
 def test_same_tokens_as_the_other_library(text):
-    assert VOCABULARY.encode_ordinary(text) == TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert token_ids(VOCABULARY, text) == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
+def test_special_tokens_in_a_text():
+    for text in ("<|endoftext|>", "one <|endoftext|> two", "a<|endoftext|><|endoftext|>\n", "<|endoftext| >", "  <|endoftext|>  x"):
+        assert token_ids(VOCABULARY, text) == TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert token_ids(VOCABULARY, "<|endoftext|>") == [50256]
 
 
 def test_long_runs_are_tokenised_in_time():
     began = time.time()
     for text in ("a" * 300_000, " " * 300_000, "<|endoftext|>" * 1000, "é^" * 100_000):
-        assert VOCABULARY.decode(VOCABULARY.encode_ordinary(text)) == text
+        assert VOCABULARY.decode(token_ids(VOCABULARY, text)) == text
     assert time.time() - began < 60
 
 
