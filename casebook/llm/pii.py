@@ -7,7 +7,7 @@ their neighbours: (555) 010-4477, jo [at] example [dot] com, or a phone number
 and a card number with only a space between. It is fitted to a small table of
 labelled lines and decoded by Viterbi for many stretches of text at once.
 
-Only stretches near a digit, an @ or an at in brackets are decoded, as personal
+Only stretches near a digit, an @ or the words at and dot are decoded, as personal
 data of these kinds has one; a span that the field proposes must also have the digits, check
 sum or parts of its kind.
 """
@@ -39,7 +39,8 @@ _NUMBER = re.compile(r"[0-9](?:[\x20.-]?[0-9])*+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SIGN, _SIGN_OR_AT = re.compile(r"[0-9@]"), re.compile(r"[0-9@]|[\[(]at[\])]")
+# A digit, an @, or the word at or dot; the set in front lets the search skip other characters.
+_SIGN = re.compile(r"[0-9@AaDd](?:(?<=[0-9@])|(?<=\b[Aa])[Tt]\b|(?<=\b[Dd])[Oo][Tt]\b)")
 _WORD = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.S)
 
 
@@ -199,7 +200,7 @@ def default_field() -> RandomField:
 def _stretches(text: str):
     """Start and end of the parts of a text that are decoded."""
     start = end = None
-    for m in (_SIGN_OR_AT if "at]" in text or "at)" in text else _SIGN).finditer(text):
+    for m in _SIGN.finditer(text):
         at = m.start()
         if end is None or at - REACH > end or end - start >= STRETCH:
             if end is not None:
@@ -218,7 +219,7 @@ def _plausible(kind: str, text: str) -> bool:
     if kind == "ip":
         parts = re.findall("[0-9]+", text)
         return len(parts) == 4 and _is_ip(".".join(parts))
-    return bool(re.search(r"@|\bat\b", text, re.I) and re.search(r"\.|\bdot\b", text, re.I))
+    return bool(re.search(r"(?:@|\bat\b)\W*\w.*?(?:\.|\bdot\b)\W*\w", text, re.I | re.S))
 
 
 def personal_spans(texts: list[str | None], field: RandomField) -> list[tuple[list, list]]:
