@@ -29,7 +29,8 @@ KINDS = ("email", "ip", "card", "phone")
 # Outside, and the first and further words of each kind.
 TAGS = ["-"] + [p + k for k in KINDS for p in ("first ", "more ")]
 REACH = 48  # characters around such a sign that are decoded with it
-STRETCH = 1024  # characters that are decoded together at most
+STRETCH = 2048  # characters that are decoded together at most
+OVERLAP = 512  # characters that two parts of a longer stretch share, more than twice the longest span
 EPOCHS = 120
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -197,18 +198,28 @@ def default_field() -> RandomField:
     return fit_field(EXAMPLES)
 
 
+def _parts(start: int, end: int):
+    """A stretch in overlapping parts: start and end of each, and the borders between which its spans count."""
+    border = start
+    while end - start > STRETCH:
+        yield start, start + STRETCH, border, start + STRETCH - OVERLAP // 2
+        start += STRETCH - OVERLAP
+        border = start + OVERLAP // 2
+    yield start, end, border, end
+
+
 def _stretches(text: str):
-    """Start and end of the parts of a text that are decoded."""
+    """The parts of a text that are decoded, as _parts gives them."""
     start = end = None
     for m in _SIGN.finditer(text):
         at = m.start()
-        if end is None or at - REACH > end or end - start >= STRETCH:
+        if end is None or at - REACH > end:
             if end is not None:
-                yield start, end
-            start = max(at - REACH, end or 0)
+                yield from _parts(start, end)
+            start = max(at - REACH, 0)
         end = min(at + REACH, len(text))
     if end is not None:
-        yield start, end
+        yield from _parts(start, end)
 
 
 def _plausible(kind: str, text: str) -> bool:
@@ -227,25 +238,29 @@ def personal_spans(texts: list[str | None], field: RandomField) -> list[tuple[li
     out, lines, places = [], [], []
     for i, text in enumerate(texts):
         out.append((pattern_spans(text or ""), []))
-        for start, end in _stretches(text or ""):
+        for start, end, low, high in _stretches(text or ""):
             lines.append(_WORD.findall(text, start, end))
-            places.append((i, start))
+            places.append((i, start, low, high))
     order = sorted(range(len(lines)), key=lambda k: len(lines[k]))
+    found: list[list] = [[] for _ in lines]
     for at in range(0, len(order), 256):  # lines of about one length are decoded together
         some = order[at: at + 256]
         for k, tags in zip(some, field.decode([lines[k] for k in some])):
-            i, place = places[k]
-            base, added = out[i]
+            i, place, low, high = places[k]
             begin, kind = None, None
             for word, tag in [*zip(lines[k], tags), ("", 0)]:
                 if begin is not None and (tag == 0 or TAGS[tag] != "more " + kind):
-                    found = texts[i][begin:place]
-                    if _plausible(kind, found) and not any(s < place and begin < e for _, s, e in base):
-                        added.append((kind, begin, place))
+                    if begin < high and place > low and _plausible(kind, texts[i][begin:place]):
+                        found[k].append((kind, begin, place))
                     begin = None
                 if begin is None and TAGS[tag].startswith("first "):
                     begin, kind = place, TAGS[tag][6:]
                 place += len(word)
+    for (i, *_), spans in zip(places, found):
+        base, added = out[i]
+        for kind, begin, end in spans:  # one that lies across a border is found on both sides of it
+            if not (added and begin < added[-1][2]) and not any(s < end and begin < e for _, s, e in base):
+                added.append((kind, begin, end))
     return out
 
 
