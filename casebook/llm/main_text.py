@@ -35,9 +35,11 @@ _CLOSES = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table
            "th": {"tr", "table"}, "option": {"select"}}
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|textarea|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+(?<=/)>"
+    r"|<(script|style|template|noscript|svg|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/<>]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+[\"']?)>"
-    r"|<[!?][^<>]*>", re.S | re.I)
+    r"|<[!?][^<>]*>"
+    r"|<\Z", re.S | re.I)  # the last is a page that breaks off where a tag starts
 _ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+)", re.I)
 
 
@@ -184,7 +186,7 @@ class MainText:
             for page in pages:
                 keep = likeliest(page.parents, odds[at: at + len(page.tags)])
                 at += len(page.tags)
-                out.append("\n\n".join(text for node, text in page.blocks if node and keep[node]))
+                out.append("\n\n".join(text for node, text in page.blocks if keep[node]))
             pages.clear()
 
         for text in html:
@@ -206,7 +208,8 @@ def extract_main_text(pages: DataFrame, model: MainText | None = None) -> DataFr
     """page_id, url and text of each page.
 
     A block is the text between two block elements, with its white space turned
-    into single spaces; blocks are joined by an empty line. The text is empty
+    into single spaces; blocks are joined by an empty line. Text outside all
+    elements is main text. The text is empty
     for a page that is null, empty or has no main text. An empty table gives an
     empty result; other columns are ignored.
     """

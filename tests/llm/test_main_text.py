@@ -50,9 +50,21 @@ def test_a_page_with_everything_around_it():
         "Fish & chips\n\nThey are old.\n\nAnd good, as they say in many places along the coast.", "", "", ""]
 
 
+def test_elements_named_like_those_without_text():
+    body = "<article><h1>Fish</h1><p>They are old, as they say in many places along the coast.</p></article>"
+    text = "Fish\n\nThey are old, as they say in many places along the coast."
+    for before in ("<svg-icon name='x'></svg-icon>", "<title-bar></title-bar>", "<template-part></template-part>", "<iframe-box></iframe-box>",
+                   '<svg class="a>b" width="5"/>', "<svg/>", "<svg\n/>", "<svg width='5'><path d='M0'/><text>no</text></svg>"):
+        assert default_model().extract([f"<html><body>{before}{body}</body></html>"]) == [text], before
+
+
+def test_text_outside_all_elements():
+    assert default_model().extract(["Just <b>some</b> words.", "One.<br>Two.<p>", "1 < 2"]) == ["Just some words.", "One. Two.", "1 < 2"]
+
+
 def test_odd_markup_takes_linear_time():
     began = time.time()
-    for html in ("<div>" * 50_000, "<a " * 100_000, "<p>" * 50_000, "</li>" * 100_000, "<!--" * 50_000, '<a "' * 50_001, "<script>" * 20_000, "<li><ul>" * 20_000):
+    for html in ("<div>" * 50_000, "<a " * 100_000, "<p>" * 50_000, "</li>" * 100_000, "<!--" * 50_000, '<a "' * 50_001, "<script>" * 20_000, "<li><ul>" * 20_000, "<svg " * 50_000, "<svg '" * 50_001):
         default_model().extract([html])
     assert time.time() - began < 60
 
