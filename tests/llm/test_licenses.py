@@ -9,7 +9,7 @@ def plain(text):
     """Every passage of a text compared with every notice."""
     pairs = lambda t: Counter(zip(w := re.findall(r"[^\W_]+", t.lower()), w[1:]))
     found = {}
-    for passage in {*text.split("\n"), *re.split(r"\n\W*\n", text)}:
+    for passage in {*text.split("\n"), *re.split(r"\n\W*\n", text), *re.split(r"[.!?;:]+[\"')\]]*\s+", text)}:
         own = pairs(passage)
         for name, notice in LICENSE_TEXTS:
             other = pairs(notice)
@@ -30,10 +30,21 @@ def test_same_notices_as_by_comparing_all(spark):
     found = {}
     for r in find_licenses(df).collect():
         found.setdefault(r.doc_id, set()).add((r.passage, r.license, round(r.similarity, 9)))
+    twice = texts.index("all rights reserved all rights reserved")
+    assert found.pop(twice) == {("all rights reserved", "all-rights-reserved", 1.0)}
     assert found == {i: e for i, t in enumerate(texts) if (e := plain(t or ""))}
     assert find_licenses(df.limit(0)).count() == 0
 
 
+def test_notices_inside_longer_passages(spark):
+    prose = "they walked along the old harbour and talked about the weather of the last days "
+    texts = ["Copyright 2020 Acme. All rights reserved.", prose + "released under the MIT License " + prose, prose * 3 + LICENSE_TEXTS[3][1] + " " + prose * 3,
+             prose + "all rights reserved " + prose + "licensed under CC BY 4.0 " + prose, prose * 20]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license, r.similarity) for r in find_licenses(df).collect()}
+    assert found == {(0, "all-rights-reserved", 1), (1, "MIT", 1), (2, "MIT", 1), (3, "all-rights-reserved", 1), (3, "CC-BY-4.0", 1)}
+
+
 def test_no_python_runs_on_the_data(spark, sf001):
     df = find_licenses(spark.read.parquet(f"{sf001}/documents.parquet"))
     plan = df._jdf.queryExecution().executedPlan().toString()
