@@ -26,7 +26,7 @@ from casebook.llm.license_texts import LICENSE_TEXTS
 from casebook.llm.tables import read_table
 
 MIN_SIMILARITY = 0.8
-SENTENCE_END = r"[.!?;:]+[\"')\]]*\s+"
+SENTENCE_END = r"[.!?]+[\"')\]]*\s+"
 
 
 def _plain(text: Column) -> Column:

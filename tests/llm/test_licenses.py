@@ -9,7 +9,7 @@ def plain(text):
     """Every passage of a text compared with every notice."""
     pairs = lambda t: Counter(zip(w := re.findall(r"[^\W_]+", t.lower()), w[1:]))
     found = {}
-    for passage in {*text.split("\n"), *re.split(r"\n\W*\n", text), *re.split(r"[.!?;:]+[\"')\]]*\s+", text)}:
+    for passage in {*text.split("\n"), *re.split(r"\n\W*\n", text), *re.split(r"[.!?]+[\"')\]]*\s+", text)}:
         own = pairs(passage)
         for name, notice in LICENSE_TEXTS:
             other = pairs(notice)
@@ -45,6 +45,24 @@ def test_notices_inside_longer_passages(spark):
     assert found == {(0, "all-rights-reserved", 1), (1, "MIT", 1), (2, "MIT", 1), (3, "all-rights-reserved", 1), (3, "CC-BY-4.0", 1)}
 
 
+def test_wordings_that_are_not_listed(spark):
+    texts = {
+        "This project is licensed under the MIT License.": "MIT", "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "The code is distributed under the BSD 2-Clause License, the docs are not.": "BSD-2-Clause",
+        "You may use it under the GNU Affero General Public License, version 3, or ask us.": "AGPL-3.0",
+        "It is made available under the Eclipse Public License 2.0 by its authors.": "EPL-2.0",
+        "Our data are published under the CC0 1.0 Universal dedication.": "CC0-1.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007": "LGPL-3.0",
+        "// SPDX-License-Identifier: CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
+    }
+    assert not set(texts) & {t for _, t in LICENSE_TEXTS}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in find_licenses(df).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    assert found == {i: {license} for i, license in enumerate(texts.values())}
+
+
 def test_no_python_runs_on_the_data(spark, sf001):
     df = find_licenses(spark.read.parquet(f"{sf001}/documents.parquet"))
     plan = df._jdf.queryExecution().executedPlan().toString()
