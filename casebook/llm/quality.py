@@ -34,6 +34,8 @@ EPOCHS = 300
 ACCEPTED = 0.3
 FEW_WORDS = 10  # added to a document's length, so that few words make a weak case
 AGAIN = 1  # number of a word that repeats the one before
+LONG = 64  # characters; longer runs without a space are read in pieces
+PIECE = 8
 _WORDS_KEPT = 200_000
 _WORDS_AT_ONCE = 1 << 18
 
@@ -44,12 +46,19 @@ _SHAPES = [(re.compile(p), to) for p, to in (
 
 def word_shape(word: str) -> str:
     """A word with its letters and digits reduced to their kind."""
-    word = word[:64]
     for pattern, to in _SHAPES:
         word = pattern.sub(to, word)
     return word[:8]
 
 
+def words_of(text: str) -> list[str]:
+    """Words between spaces. A long run, such as a text in Chinese, counts as words of a few characters each."""
+    words = text.split()
+    if max(map(len, words), default=0) > LONG:
+        words = [p for w in words for p in ([w] if len(w) <= LONG else (w[i: i + PIECE] for i in range(0, len(w), PIECE)))]
+    return words
+
+
 class _Numbers(dict):
     """Words to the numbers of their vectors; words met before are found fast."""
 
@@ -58,16 +67,14 @@ class _Numbers(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> int:
-        number = self.vocabulary.get("\n" + word_shape(word), 0)
-        if len(word) <= 64:
-            self[word] = number
+        self[word] = number = self.vocabulary.get("\n" + word_shape(word), 0)
         return number
 
     def of(self, text: str) -> np.ndarray:
         if len(self) > _WORDS_KEPT:
             self.clear()
             self.update(self.vocabulary)
-        words = text.split()
+        words = words_of(text)
         numbers = np.fromiter(map(self.__getitem__, words), np.int32, len(words))
         numbers[1:][np.fromiter(map(eq, words, words[1:]), bool, max(len(words) - 1, 0))] = AGAIN
         return numbers
@@ -115,7 +122,7 @@ def _index_words(texts) -> tuple[dict[str, int], np.ndarray]:
     """Vocabulary of the texts and their word vectors."""
     counts: dict[str, int] = {}
     for text in texts:
-        for word in text.split():
+        for word in words_of(text):
             counts[word] = counts.get(word, 0) + 1
     known, shapes = [w for w, n in counts.items() if n >= MIN_COUNT], {}
     for word, n in counts.items():

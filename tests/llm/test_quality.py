@@ -1,6 +1,6 @@
 import random
 
-from casebook.llm.quality import document_quality, fit_quality, score_quality, train_quality, word_shape
+from casebook.llm.quality import document_quality, fit_quality, score_quality, train_quality, word_shape, words_of
 
 
 def made_up(n, seed=3):
@@ -35,6 +35,15 @@ def test_labels_of_one_class_or_none():
         assert all(0 <= s <= 1 for s in model.scores(model.pooled(["some text", None, "x" * 10**6, "a " * 10**6])))
 
 
+def test_long_runs_without_spaces_are_read_whole():
+    rows = made_up(1200)
+    model = fit_quality([t for _, t, _ in rows], [q for _, _, q in rows], 0.75)
+    start = "moelta" * 11
+    good, poor, other = model.scores(model.pooled([start + "tarimo" * 40, start + "MO%%%!!" * 40, start + "TA" * 120]))
+    assert good > poor and len({good, poor, other}) == 3
+    assert words_of("a " + "x" * 64 + " " + "y" * 65) == ["a", "x" * 64, *["y" * 8] * 8, "y"]
+
+
 def test_word_shapes():
     assert [word_shape(w) for w in ("word", "Word,", "LOUD!!", "x9-42", "&&&&&&&&")] == ["a", "Aa,", "A!!", "a9-9", "&&&"]
 
