@@ -8,7 +8,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.operators.versions import latest_versions
@@ -93,6 +93,16 @@ def _newest(rows: DataFrame) -> DataFrame:
     )
 
 
+def file_contents(lines: DataFrame) -> DataFrame:
+    """file_name and contents, which differs whenever other lines of a file are there; repeats don't count."""
+    return lines.select("file_name", "line_no").distinct().groupBy("file_name").agg(contents_of("line_no").alias("contents"))
+
+
+def contents_of(*keys: str) -> Column:
+    """A short text that tells sets of rows apart by their keys: their number and the sum of their hashes."""
+    return F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64(*keys).cast("decimal(38,0)")))
+
+
 # Deltas kept before a load folds them into a new base.
 COMPACT_AFTER = 16
 
@@ -115,6 +125,9 @@ def load_export_files(spark: SparkSession, store: TableStore, base_cases: DataFr
                       lines: DataFrame, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Add export files not loaded yet to the stored case table; return the table.
 
+    A file counts as loaded with the lines that were there. One that has other
+    lines now, as it arrives in parts, is loaded again.
+
     `base_cases` is read as it is now on every run, so rows exported since the
     last load count as well.
 
@@ -135,10 +148,11 @@ def load_export_files(spark: SparkSession, store: TableStore, base_cases: DataFr
     if state is None:
         first = store.new_version()
         exported.write.parquet(f"{first}/cases")
-        spark.createDataFrame([], "file_name string").write.parquet(f"{first}/files")
+        spark.createDataFrame([], "file_name string, contents string").write.parquet(f"{first}/files")
         store.commit(first, deltas=[], job="incremental_case_load")
         state = store.latest_commit()
-    pending = lines.join(_loaded_files(spark, state), "file_name", "left_anti")
+    files = file_contents(lines).join(_loaded_files(spark, state), ["file_name", "contents"], "left_anti")
+    pending = lines.join(files, "file_name", "left_semi")
     if pending.isEmpty():
         return _newest(_case_view(spark, state).unionByName(exported)).select(*CASE_COLUMNS)
     outcomes = export_line_outcomes(pending)
@@ -148,7 +162,7 @@ def load_export_files(spark: SparkSession, store: TableStore, base_cases: DataFr
           else F.col("received_at").alias(c) if c == "extracted_at" else F.col(c) for c in CASE_COLUMNS],
         F.lit(1).alias("_src"), F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
     ).write.parquet(f"{delta}/cases")
-    pending.select("file_name").distinct().write.parquet(f"{delta}/files")
+    files.write.parquet(f"{delta}/files")
     quarantined_lines(outcomes).write.parquet(f"{delta}/quarantine")
     deltas = state.get("deltas", []) + [delta]
     if len(deltas) > compact_after:

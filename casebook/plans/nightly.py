@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from casebook.operators.versions import CHANGE_DELETE, CHANGE_MERGE, CHANGE_SET
 from casebook.plans.cases import parse_case_rows
-from casebook.plans.ingest import export_line_outcomes, good_export_rows, publish_reports, quarantined_lines
+from casebook.plans.ingest import (
+    contents_of, export_line_outcomes, file_contents, good_export_rows, publish_reports, quarantined_lines,
+)
 from casebook.schema import CASE_COLUMNS, SETTABLE_FIELDS
 from casebook.sources import tables
 from casebook.sources.store import RoundTables, TableStore, store_for
@@ -67,29 +69,29 @@ def current_cases(stored: DataFrame) -> DataFrame:
 def merge_arrivals(store: TableStore, cases: DataFrame, lines: DataFrame, updates: DataFrame) -> str:
     """Merge what has arrived since the last run into the stored table; return its version.
 
-    A version holds the table, the files (with their number of lines, so a file
-    that grew is read again) and amendments taken in so far, and the lines that
+    A version holds the table, the files (with their contents, so a file
+    that has other lines now is read again) and amendments taken in so far, and the lines that
     the run could not read. It counts from its commit on: a run stopped before
     that leaves the last version current, and the next run takes in the same input.
     When nothing has arrived, nothing is written. Case rows are all merged again
-    when their number has changed, as a repeat alters nothing.
+    when there are others than at the last run, as a repeat alters nothing.
     """
-    spark, last, case_rows = store.spark, store.current(), cases.count()
+    spark, last, case_rows = store.spark, store.current(), cases.agg(contents_of("missing_per_rec", "extracted_at")).first()[0]
     exported = [_exported(cases, "extracted_at", from_file=False)]
-    files = lines.groupBy("file_name").agg(F.count_distinct("line_no").alias("lines"))
+    files = file_contents(lines)
     ids = updates.select("update_id").distinct()
     parts = exported
     if last:
-        grown = store.latest_commit().get("case_rows") != case_rows
-        parts = [spark.read.parquet(f"{last}/cases"), *(exported if grown else [])]
-        new_files = files.join(spark.read.parquet(f"{last}/files"), ["file_name", "lines"], "left_anti")
+        others = store.latest_commit().get("case_rows") != case_rows
+        parts = [spark.read.parquet(f"{last}/cases"), *(exported if others else [])]
+        new_files = files.join(spark.read.parquet(f"{last}/files"), ["file_name", "contents"], "left_anti")
         lines = lines.join(new_files.select("file_name"), "file_name", "left_semi")
         taken = spark.read.parquet(f"{last}/amendments")
         updates = updates.join(taken, "update_id", "left_anti")
-        if not grown and lines.isEmpty() and updates.isEmpty():
+        if not others and lines.isEmpty() and updates.isEmpty():
             return last
         ids = ids.unionByName(taken).distinct()
-        files = files.unionByName(spark.read.parquet(f"{last}/files")).groupBy("file_name").agg(F.max("lines").alias("lines"))
+        files = files.unionByName(spark.read.parquet(f"{last}/files")).distinct()
     outcomes = RoundTables(spark, "nightly-lines").cut(export_line_outcomes(lines))
     version = store.new_version()
     parts += [_exported(good_export_rows(outcomes), "received_at", from_file=True), _amended(updates)]

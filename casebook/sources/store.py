@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Version of the folder layout below the shared folder; changed whenever a
 # stored table's layout changes, so old and new layouts never mix.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def warehouse_root(spark: SparkSession) -> str:

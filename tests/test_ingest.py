@@ -70,6 +70,19 @@ def test_incremental_load_in_two_runs_equals_one(spark, sf001):
     assert ingest._loaded_files(spark, state).count() == lines.select("file_name").distinct().count()
 
 
+def test_files_that_arrive_in_parts(spark, sf001):
+    lines, base = export_lines(spark, sf001), missing_persons(spark, sf001)
+    root = f"{warehouse_root(spark)}/tests/{uuid.uuid4().hex}"
+    whole = rows_of(ingest.load_export_files(spark, TableStore(spark, root + "/whole"), base, lines))
+    store = TableStore(spark, root + "/parts")
+    ingest.load_export_files(spark, store, base, lines.where("line_no <= 5"))
+    assert_same_rows(rows_of(ingest.load_export_files(spark, store, base, lines)), whole)
+    store = TableStore(spark, root + "/halves")  # the second delivery has other lines, though about as many
+    for half in (0, 1):
+        loaded = ingest.load_export_files(spark, store, base, lines.where(f"line_no = 1 or line_no % 2 = {half}"))
+    assert_same_rows(rows_of(loaded), whole)
+
+
 def test_incremental_load_compaction_keeps_the_table(spark, sf001):
     lines = export_lines(spark, sf001)
     root = f"{warehouse_root(spark)}/tests/{uuid.uuid4().hex}"

@@ -39,3 +39,17 @@ def test_split_into_runs(spark, sf001, expected):
     stored = spark.read.parquet(f"{version}/cases")
     assert_same_rows(rows_of(nightly.current_cases(stored).select(*nightly.CASE_COLUMNS, "last_update_at")), expected)
     assert spark.read.parquet(f"{version}/amendments").count() == updates.select(F.count_distinct("update_id")).first()[0]
+
+
+def test_case_rows_and_lines_replaced_by_as_many_others(spark, sf001, expected):
+    cases, lines, updates = (f(spark, sf001) for f in (tables.missing_persons, tables.export_lines, tables.case_updates))
+    half = F.pmod(F.xxhash64("missing_per_rec", "extracted_at"), F.lit(2))
+    halves = [cases.distinct().where(half == k) for k in (0, 1)]
+    fewer = min(h.count() for h in halves)
+    first = halves[0].orderBy("missing_per_rec", "extracted_at").limit(fewer)
+    store = store_for(spark, "nightly_replaced", uuid.uuid4().hex)
+    nightly.merge_arrivals(store, first, lines.where("line_no % 2 = 0"), updates)
+    nightly.merge_arrivals(store, halves[1], lines.where("line_no % 2 = 1"), updates)
+    version = nightly.merge_arrivals(store, halves[0], lines.where("line_no % 2 = 0"), updates)
+    stored = spark.read.parquet(f"{version}/cases")
+    assert_same_rows(rows_of(nightly.current_cases(stored).select(*nightly.CASE_COLUMNS, "last_update_at")), expected)
