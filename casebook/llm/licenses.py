@@ -7,8 +7,9 @@ both. A coefficient of t needs sizes within a factor of (2 - t) / t, so notices
 of other sizes are never compared.
 
 A run that is like a notice lacks few of its pairs, so it has one of any larger
-set of them. Runs are compared only around such a set's pairs, the longest of the
-notice, as these are rare elsewhere.
+set of them. Such a set is the longest pairs of the notice, as these are rare
+elsewhere. Where one of them is found, its place in the notice tells where the run
+starts, give or take a few words that were added or left out before it.
 
 All of it is Spark SQL: the passages' word pairs meet those of the notices in a
 join that ships the few hundred pairs of the notices to every task, and only
@@ -26,6 +27,7 @@ from casebook.llm.license_texts import LICENSE_TEXTS
 from casebook.llm.tables import read_table
 
 MIN_SIMILARITY = 0.8
+SHIFT = 2  # words by which a run may start before or after the place that a pair tells
 SENTENCE_END = r"[.!?]+[\"')\]]*\s+"
 
 
@@ -44,34 +46,36 @@ def _size(passage: Column) -> Column:
     return F.length(passage) - F.length(F.translate(passage, " ", ""))
 
 
-def _telling_pairs(notices: list[tuple[int, str]], min_similarity: float) -> list[tuple[str, int, int, list[str]]]:
-    """Pairs of which every run like a notice has one, with the notice, its size and all its pairs."""
+def _telling_pairs(notices: list[tuple[int, str]], min_similarity: float) -> list[tuple[str, int, int, list[int], list[str]]]:
+    """Pairs of which every run like a notice has one, with the notice, its size, their places in it, and all its pairs."""
     out = []
     for notice, text in notices:
         words = text.split(" ")
-        pairs = Counter(f"{a} {b}" for a, b in zip(words, words[1:]))
+        in_order = [f"{a} {b}" for a, b in zip(words, words[1:])]
+        pairs = Counter(in_order)
         spare = (1 - min_similarity) * pairs.total() + 1e-9
         for pair in sorted(pairs, key=lambda p: (-len(p), p)):
-            out.append((pair, notice, pairs.total(), list(pairs)))
+            out.append((pair, notice, pairs.total(), [i for i, p in enumerate(in_order) if p == pair], list(pairs)))
             spare -= pairs[pair]
             if spare < 0:
                 break
     return out
 
 
-def _runs(text: Column, docs: DataFrame, telling: DataFrame) -> DataFrame:
-    """Runs of words as long as a notice that have a telling pair of it and start with one of its pairs."""
+def _runs(text: Column, docs: DataFrame, telling: DataFrame, first_words: list[str]) -> DataFrame:
+    """Runs of words as long as a notice that start where a telling pair says and with one of the notice's pairs."""
     words = F.split(F.trim(F.regexp_replace(text, "[ \\n]+", " ")), " ")
     pair_at = lambda at: F.concat(F.get("words", at), F.lit(" "), F.get("words", at + 1))
+    last = F.size("words") - F.col("size") - 1
+    starts = F.flatten(F.transform("places", lambda p: F.sequence(F.col("at") - p - SHIFT, F.col("at") - p + SHIFT)))
     return (
         docs.select(F.col("doc_id").cast("long"), words.alias("words"))
-        .select("doc_id", "words", F.posexplode("words").alias("at", "word"))
+        # The outer form spares a filter that would clean each text once more.
+        .select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
+        .where(F.col("word").isin(first_words))
         .withColumn("own", pair_at(F.col("at")))
         .join(F.broadcast(telling), F.col("own") == F.col("telling"))
-        .withColumn("low", F.greatest(F.col("at") - F.col("size") + 1, F.lit(0)))
-        .withColumn("high", F.least(F.col("at"), F.size("words") - F.col("size") - 1))
-        .where("low <= high")
-        .select("doc_id", "words", "like", "size", "pairs", F.explode(F.sequence("low", "high")).alias("start"))
+        .select("doc_id", "words", "like", "size", "pairs", F.explode(F.array_distinct(F.filter(starts, lambda s: (s >= 0) & (s <= last)))).alias("start"))
         .where(F.array_contains("pairs", pair_at(F.col("start"))))
         .select("doc_id", F.array_join(F.slice("words", F.col("start") + 1, F.col("size") + 1), " ").alias("passage"), "size", "like", "start")
         .distinct()
@@ -120,8 +124,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = LICENSE_TEXT
     texts = spark.createDataFrame(
         [(i, *notice) for i, notice in enumerate(notices)], "notice int, license string, text string"
     ).select("notice", "license", F.trim(F.translate(_plain(F.col("text")), "\n", " ")).alias("text"))
-    telling = spark.createDataFrame(_telling_pairs([(r.notice, r.text) for r in texts.collect()], min_similarity),
-                                    "telling string, like int, size int, pairs array<string>")
+    told = _telling_pairs([(r.notice, r.text) for r in texts.collect()], min_similarity)
+    telling = spark.createDataFrame(told, "telling string, like int, size int, places array<int>, pairs array<string>")
     known = texts.select("notice", "license", _size(F.col("text")).alias("notice_size"), F.explode(_pairs(F.col("text"))).alias("pair"))
     known = known.groupBy("notice", "license", "notice_size", "pair").agg(F.count("*").alias("notice_pairs"))
     smallest, largest = known.agg(F.min("notice_size"), F.max("notice_size")).first()
@@ -137,7 +141,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = LICENSE_TEXT
     fitting = F.col("size").between(F.col("notice_size") / factor, F.col("notice_size") * factor)
     whole = _likeness(sized, known, fitting, min_similarity).withColumn("start", F.lit(-1))
     best = F.min(F.struct((-F.col("similarity")).alias("unlike"), (-F.col("size")).alias("shorter"), "license", "start", "passage"))
-    runs = _likeness(_runs(text, docs, telling), known, F.col("like") == F.col("notice"), min_similarity)
+    runs = _likeness(_runs(text, docs, telling, sorted({pair.split(" ")[0] for pair, *_ in told})), known, F.col("like") == F.col("notice"), min_similarity)
     found = whole.select("doc_id", "passage", "size", "license", "similarity", "start").union(
         runs.select("doc_id", "passage", "size", "license", "similarity", "start"))
     return (

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -67,3 +68,31 @@ def test_no_python_runs_on_the_data(spark, sf001):
     df = find_licenses(spark.read.parquet(f"{sf001}/documents.parquet"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_runs_equal_the_likest_of_all_runs(spark):
+    """Notices with single words changed, added or left out, amid prose without line breaks or sentences."""
+    rng = random.Random(8)
+    notices = [(name, re.findall(r"[^\W_]+", text.lower())) for name, text in LICENSE_TEXTS]
+    prose = lambda: "they walked along the old harbour and talked about the weather of last week".split() * 4
+    texts = []
+    for k in range(60):
+        words = list(rng.choice([n for _, n in notices if len(n) > 9]))
+        for _ in range(k % 3):
+            at = rng.randrange(1, len(words) - 1)
+            words[at: at + rng.randint(0, 1)] = ["changed"] * rng.randint(0, 1)
+        texts.append(prose() + words + prose())
+    count = lambda words: Counter(zip(words, words[1:]))
+    found = {}
+    for r in find_licenses(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect():
+        found[r.doc_id] = max(found.get(r.doc_id, 0), round(r.similarity, 9))
+    best = {}
+    for i, words in enumerate(texts):
+        for _, notice in notices:
+            own, n = count(notice), len(notice)
+            if len(set(notice) & set(words)) < 0.6 * len(set(notice)):
+                continue
+            likest = max((own & count(words[at: at + n])).total() / (n - 1) for at in range(len(words) - n + 1))
+            if likest >= 0.8:
+                best[i] = max(best.get(i, 0), round(likest, 9))
+    assert len(best) > 40 and found == best
