@@ -68,7 +68,7 @@ def release_in_groups(counts: DataFrame, group_size: int = PUBLIC_GROUP_SIZE) ->
 
 def public_case_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: current records by year, precinct, labels and time to located, with rare
-    combinations masked, so that no row points to fewer than ten people."""
+    combinations masked until each stands for ten at least; its rows per bucket may be smaller."""
     needed = ["reported_on", "date_last_seen", "date_located", "precinct", "race", "ethnicity", "sex", "misstype"]
     counts = (
         current_case_rows(tables.missing_persons(spark, tables_dir), needed)
