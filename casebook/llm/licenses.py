@@ -36,6 +36,11 @@ def _plain(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
+def _words() -> Column:
+    """The words of a document's text."""
+    return F.split(F.trim(F.regexp_replace(F.lower(F.col("text").cast("string")), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
 def _pairs(passage: Column) -> Column:
     words = F.split(passage, " ")
     return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
@@ -46,14 +51,17 @@ def _size(passage: Column) -> Column:
     return F.length(passage) - F.length(F.translate(passage, " ", ""))
 
 
-def _telling_pairs(notices: list[tuple[int, str]], min_similarity: float) -> list[tuple[str, int, int, list[int], list[str]]]:
-    """Pairs of which every run like a notice has one, with the notice, its size, their places in it, and all its pairs."""
+def _telling_pairs(notices: list[tuple[int, str]], missing: float) -> list[tuple[str, int, int, list[int], list[str]]]:
+    """Pairs of which each passage has one that lacks no more than such a part of a notice's pairs.
+
+    With the notice, its size, their places in it, and all its pairs.
+    """
     out = []
     for notice, text in notices:
         words = text.split(" ")
         in_order = [f"{a} {b}" for a, b in zip(words, words[1:])]
         pairs = Counter(in_order)
-        spare = (1 - min_similarity) * pairs.total() + 1e-9
+        spare = missing * pairs.total() + 1e-9
         for pair in sorted(pairs, key=lambda p: (-len(p), p)):
             out.append((pair, notice, pairs.total(), [i for i, p in enumerate(in_order) if p == pair], list(pairs)))
             spare -= pairs[pair]
@@ -62,14 +70,13 @@ def _telling_pairs(notices: list[tuple[int, str]], min_similarity: float) -> lis
     return out
 
 
-def _runs(text: Column, docs: DataFrame, telling: DataFrame, first_words: list[str]) -> DataFrame:
+def _runs(docs: DataFrame, telling: DataFrame, first_words: list[str]) -> DataFrame:
     """Runs of words as long as a notice that start where a telling pair says and with one of the notice's pairs."""
-    words = F.split(F.trim(F.regexp_replace(text, "[ \\n]+", " ")), " ")
     pair_at = lambda at: F.concat(F.get("words", at), F.lit(" "), F.get("words", at + 1))
     last = F.size("words") - F.col("size") - 1
     starts = F.flatten(F.transform("places", lambda p: F.sequence(F.col("at") - p - SHIFT, F.col("at") - p + SHIFT)))
     return (
-        docs.select(F.col("doc_id").cast("long"), words.alias("words"))
+        docs.select(F.col("doc_id").cast("long"), _words().alias("words"))
         # The outer form spares a filter that would clean each text once more.
         .select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
         .where(F.col("word").isin(first_words))
@@ -124,7 +131,13 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = LICENSE_TEXT
     texts = spark.createDataFrame(
         [(i, *notice) for i, notice in enumerate(notices)], "notice int, license string, text string"
     ).select("notice", "license", F.trim(F.translate(_plain(F.col("text")), "\n", " ")).alias("text"))
-    told = _telling_pairs([(r.notice, r.text) for r in texts.collect()], min_similarity)
+    listed = texts.collect()
+    # A passage that is shorter than the notice may lack more of it. Most documents have none of these words.
+    needed = _telling_pairs([(r.notice, r.text) for r in listed], 1 - 1 / factor)
+    often = Counter(word for r in listed for word in set(r.text.split(" ")))
+    rarer = sorted({max(pair.split(" "), key=lambda w: (len(w), -often[w])) for pair, *_ in needed})
+    docs = docs.where(F.exists(_words(), lambda w: w.isin(rarer)))
+    told = _telling_pairs([(r.notice, r.text) for r in listed], 1 - min_similarity)
     telling = spark.createDataFrame(told, "telling string, like int, size int, places array<int>, pairs array<string>")
     known = texts.select("notice", "license", _size(F.col("text")).alias("notice_size"), F.explode(_pairs(F.col("text"))).alias("pair"))
     known = known.groupBy("notice", "license", "notice_size", "pair").agg(F.count("*").alias("notice_pairs"))
@@ -141,7 +154,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = LICENSE_TEXT
     fitting = F.col("size").between(F.col("notice_size") / factor, F.col("notice_size") * factor)
     whole = _likeness(sized, known, fitting, min_similarity).withColumn("start", F.lit(-1))
     best = F.min(F.struct((-F.col("similarity")).alias("unlike"), (-F.col("size")).alias("shorter"), "license", "start", "passage"))
-    runs = _likeness(_runs(text, docs, telling, sorted({pair.split(" ")[0] for pair, *_ in told})), known, F.col("like") == F.col("notice"), min_similarity)
+    runs = _likeness(_runs(docs, telling, sorted({pair.split(" ")[0] for pair, *_ in told})), known, F.col("like") == F.col("notice"), min_similarity)
     found = whole.select("doc_id", "passage", "size", "license", "similarity", "start").union(
         runs.select("doc_id", "passage", "size", "license", "similarity", "start"))
     return (
