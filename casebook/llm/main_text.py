@@ -1,8 +1,9 @@
 """The main text of web pages, without menus, adverts, comments and the like.
 
 A page becomes a tree of its block elements. Boosted trees give each element
-the odds that it belongs to the main text, from its tag, the words of its
-attributes, its depth, its siblings and how dense text and links are below it.
+the odds that it belongs to the main text, from its tag, what the words of its
+attributes stood for in the examples, its depth, its place, its siblings and
+how dense text and links are below it.
 The choice is then made for the whole tree at once: what lies inside a dropped
 element is dropped too, and of all choices that keep to this, the likeliest is
 taken. So no part of an advert survives because it reads like prose.
@@ -24,7 +25,7 @@ from casebook.llm.boosting import BoostedTrees
 from casebook.llm.page_examples import made_up_pages
 from casebook.llm.tables import read_table
 
-TRAINING_PAGES = 500
+TRAINING_PAGES = 600
 _NODES_AT_ONCE = 100_000
 
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp
@@ -40,6 +41,7 @@ _TAG = re.compile(
     r"|<(/?)([a-z][^\s/<>]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+[\"']?)>"
     r"|<[!?][^<>]*>"
     r"|<\Z", re.S | re.I)  # the last is a page that breaks off where a tag starts
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")  # mainMenu is two words
 _ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+)", re.I)
 
 
@@ -99,7 +101,9 @@ class Page:
                 self.parents.append(path[-1])
                 self.linked.append(0)
                 attributes = m[4]
-                self.words.append(tuple(re.findall("[a-z]+", " ".join(_ATTRIBUTE.findall(attributes)).lower())) if "=" in attributes else ())
+                # The names of html and body speak of the whole page ("comments-open").
+                named = "=" in attributes and tag not in ("html", "body")
+                self.words.append(tuple(w.lower() for w in _WORD.findall(" ".join(_ATTRIBUTE.findall(attributes)))) if named else ())
                 self.marks.append(attributes[-4:])
                 path.append(len(self.tags) - 1)
                 open_tags[tag] += 1
@@ -108,41 +112,53 @@ class Page:
 
 
 class Features:
-    """Rows of numbers for the elements of pages."""
+    """Rows of numbers for the elements of pages, given which elements of some pages are kept."""
 
-    def __init__(self, pages: list[Page], least: int = 5):
-        tags, words = Counter(t for p in pages for t in p.tags), Counter(w for p in pages for ws in p.words for w in set(ws))
+    def __init__(self, pages: list[Page], kept: list[bool], least: int = 5):
+        tags = Counter(t for p in pages for t in p.tags)
         self.tags = {t: i for i, t in enumerate(sorted(t for t, n in tags.items() if n >= least))}
-        self.words = {w: i for i, w in enumerate(sorted(w for w, n in words.items() if n >= least), len(self.tags))}
+        seen, good = Counter(), Counter()
+        for words, own in zip((w for p in pages for w in p.words), kept):
+            seen.update(set(words))
+            if own:
+                good.update(set(words))
+        # Log odds that an element with this word is kept.
+        self.words = {w: float(np.log((good[w] + 1) / (n - good[w] + 1))) for w, n in seen.items() if n >= least}
 
     def of(self, page: Page) -> np.ndarray:
         n, parents = len(page.tags), page.parents
-        own, marks, below, links, inside, children = [0] * n, [0] * n, [0] * n, page.linked[:], [1] * n, [0] * n
+        own, marks, links, inside, children = [0] * n, [0] * n, page.linked[:], [1] * n, [0] * n
         for node, text in page.blocks:
             own[node] += len(text)
             marks[node] += text.count(",") + text.count(".")
         below, signs = own[:], marks[:]
         depth, order = [0] * n, [0] * n
+        worst, best, path = [0.0] * n, [0.0] * n, [0.0] * n
         for i in range(1, n):
-            depth[i] = depth[parents[i]] + 1
-            order[i] = children[parents[i]]
-            children[parents[i]] += 1
+            up = parents[i]
+            depth[i] = depth[up] + 1
+            order[i] = children[up]
+            children[up] += 1
+            if page.words[i]:
+                known = [self.words[w] for w in page.words[i] if w in self.words]
+                if known:
+                    worst[i], best[i] = min(known), max(known)
+            path[i] = min(path[up], worst[i] + best[i])
         for i in range(n - 1, 0, -1):
             for sums in (below, signs, links, inside):
                 sums[parents[i]] += sums[i]
-        hot = np.zeros((n, len(self.tags) + len(self.words)), np.float32)
-        for i, (tag, words) in enumerate(zip(page.tags, page.words)):
+        hot = np.zeros((n, len(self.tags)), np.float32)
+        for i, tag in enumerate(page.tags):
             if tag in self.tags:
                 hot[i, self.tags[tag]] = 1
-            for w in words:
-                if w in self.words:
-                    hot[i, self.words[w]] = 1
-        own, below, signs, links, inside, children, depth, order, up = (
-            np.array(v, np.float32) for v in (own, below, signs, links, inside, children, depth, order, parents))
+        before = np.cumsum(own) - own
+        own, below, signs, links, inside, children, depth, order, up, worst, best, path = (
+            np.array(v, np.float32) for v in (own, below, signs, links, inside, children, depth, order, parents, worst, best, path))
         up = up.astype(int)
         return np.column_stack([
-            own, below, below / inside, links / (below + 1), signs / (below + 1), inside, children, np.minimum(depth, 12), order,
-            children[up], below / (below[up] + 1), below / (below[0] + 1), links[up] / (below[up] + 1), hot, hot[up]])
+            own, below, below / inside, links / (below + 1), signs, signs / (below + 1), inside, children, np.minimum(depth, 12), order,
+            children[up], below / (below[up] + 1), below / (below[0] + 1), links[up] / (below[up] + 1), before / (below[0] + 1),
+            worst, best, path, worst[up], best[up], hot, hot[up]])
 
 
 def likeliest(parents: list[int], odds: list[float]) -> list[bool]:
@@ -165,8 +181,7 @@ class MainText:
 
     def __init__(self, examples: list[str]):
         pages = [Page(html) for html in examples]
-        self.features = Features(pages)
-        kept = []
+        kept: list[bool] = []
         for page in pages:
             own: list[bool] = []
             for mark, parent in zip(page.marks, page.parents):
@@ -174,6 +189,7 @@ class MainText:
             for i in range(len(own) - 1, 0, -1):  # what holds main text is kept as well
                 own[page.parents[i]] |= own[i]
             kept += own
+        self.features = Features(pages, kept)
         self.trees = BoostedTrees().fit(np.vstack([self.features.of(p) for p in pages]), np.array(kept, float))
 
     def extract(self, html: list[str | None]) -> list[str]:

@@ -3,6 +3,7 @@ import time
 from itertools import product
 
 import numpy as np
+import pytest
 
 from casebook.llm.boosting import BoostedTrees
 from casebook.llm.main_text import Page, default_model, extract_main_text, likeliest
@@ -69,6 +70,54 @@ def test_odd_markup_takes_linear_time():
     assert time.time() - began < 60
 
 
+# Made-up pages in forms that the training examples don't have. Each holds a title with the word "wanted" and both
+# paragraphs; whatever must be left out has the word "unwanted".
+FIRST = "The harbour was built in three stages, the last of which ended in the spring, when the new pier opened to the public."
+SECOND = "Since then, boats from four villages land here. Their crews sell fish in the old hall, as their parents did before them."
+MENU = '<a href="/">unwanted home</a> <a href="/n">unwanted news</a> <a href="/c">unwanted contact</a>'
+REMARK = "I was there last year, and it was unwanted. The weather was fine, the food too, and we stayed for a week."
+OTHER_FORMS = {
+    "plain divs": f"<html><body><div>{MENU}</div><div><div>A wanted harbour</div><div>{FIRST}</div><div>{SECOND}</div></div></body></html>",
+    "wiki": f"""<html><body class="mediawiki ltr"><div id="mw-page-base"></div><div id="content" class="mw-body" role="main"><h1 id="firstHeading">Wanted
+        harbour</h1><div id="bodyContent"><p>{FIRST}</p><h2><span>History</span></h2><p>{SECOND}</p></div></div>
+        <div id="mw-navigation"><div id="p-personal"><ul><li><a href="/l">unwanted log in</a></li><li><a href="/t">unwanted talk</a></li></ul></div></div></body></html>""",
+    "discussion service": f"""<body><div class="site"><div class="entry"><h2>Wanted harbour</h2><p>{FIRST}</p><p>{SECOND}</p></div>
+        <section id="disqus_thread"><div class="x1"><p>{REMARK}</p></div><div class="x1"><p>{REMARK}</p></div></section></div></body>""",
+    "blog": f"""<body class="single comments-open"><div id="page"><div id="primary"><main id="main"><article id="post-12" class="post-12 type-post hentry">
+        <header class="entry-header"><h1 class="entry-title">Wanted harbour</h1></header><div class="entry-content"><p>{FIRST}</p><p>{SECOND}</p></div></article>
+        <div id="comments" class="comments-area"><h2>2 unwanted thoughts</h2><ol class="comment-list"><li id="comment-3"><article class="comment-body">
+        <div class="comment-content"><p>{REMARK}</p></div></article></li></ol></div></main></div></div></body>""",
+    "layout table": f"""<body bgcolor="#ffffff"><table width="100%"><tr><td width="20%">{MENU}</td><td><font size="5">Wanted harbour</font>
+        <p>{FIRST}<p>{SECOND}</td></tr></table></body>""",
+    "line breaks only": f"<body><b>Wanted harbour</b><br><br>{FIRST}<br><br>{SECOND}</body>",
+    "paragraphs in the body": f"<html><body><ul>{MENU.replace('<a', '<li><a')}</ul><h1>Wanted harbour</h1><p>{FIRST}</p><p>{SECOND}</p></body></html>",
+    "names that say nothing": f"""<body><div class="css-1dbjc4n"><div class="css-a1 r-13awgt0">{MENU}</div><div class="css-x9"><h1 class="css-h">Wanted harbour</h1>
+        <div class="css-p"><p class="css-q">{FIRST}</p><p class="css-q">{SECOND}</p></div></div></div></body>""",
+    "answers to a post": f"""<body><div id="wrapper"><div class="postContent"><h1>Wanted harbour</h1><p>{FIRST}</p><p>{SECOND}</p></div>
+        <ul class="userComments"><li><div class="who">unwanted Kim</div><div>{REMARK}</div></li><li><div class="who">unwanted Lee</div><div>{REMARK}</div></li></ul></div></body>""",
+    "sections": f"""<body><div role="navigation">{MENU}</div><div role="main"><section><h2>Wanted harbour</h2><p>{FIRST}</p></section><section><h2>Today</h2>
+        <p>{SECOND}</p></section></div><div role="contentinfo" class="site-footer"><p>unwanted rights, all of them reserved.</p></div></body>""",
+    "consent layer": f"""<body><div class="consent-overlay"><div><p>We and our partners store unwanted data on your device, and read it, to show adverts.</p></div></div>
+        <div class="container"><div class="row"><div class="col-md-8"><h1>Wanted harbour</h1><p>{FIRST}</p><p>{SECOND}</p></div></div></div></body>""",
+    "news": f"""<body class="article-page"><div class="global-wrapper"><div class="ticker">{MENU}</div><div class="grid"><div class="story__body">
+        <h1 class="story__title">Wanted harbour</h1><p>{FIRST}</p><figure><img><figcaption>The pier</figcaption></figure><p>{SECOND}</p></div>
+        <div class="story__aside"><ul><li><a href="/q">unwanted: five things to know about boats</a></li></ul></div></div></div></body>""",
+    "forum": f"""<body><div id="main-wrap"><div class="topic"><h3>Wanted harbour</h3><div class="message-text">{FIRST}<br><br>{SECOND}</div></div>
+        <div class="replies-list"><div class="r">{REMARK}</div><div class="r">{REMARK}</div></div></div></body>""",
+    "manual": f"""<body><div class="wy-grid"><nav class="wy-nav-side"><ul><li><a href="/">unwanted intro</a></li></ul></nav><section class="wy-nav-content-wrap">
+        <div class="wy-nav-content"><div class="document"><h1>Wanted harbour</h1><p>{FIRST}</p><p>{SECOND}</p></div></div></section></div></body>""",
+    "frameset era": f"<html><body><center><h1>Wanted harbour</h1></center><hr><p>{FIRST}<p>{SECOND}<hr><address>{MENU}</address></body></html>",
+}
+
+
+@pytest.mark.parametrize("form", OTHER_FORMS)
+def test_forms_unlike_the_examples(form):
+    text = default_model().extract([OTHER_FORMS[form]])[0]
+    assert FIRST in text and SECOND in text
+    assert "anted harbour" in text
+    assert "unwanted" not in text
+
+
 def test_every_page_has_a_row(spark):
     df = spark.createDataFrame([(1, "u", "<article><p>Some text, quite long enough to be read.</p></article>", "x"), (2, None, None, "x")],
                                "page_id long, url string, html string, text string")
