@@ -25,7 +25,7 @@ from casebook.llm.boosting import BoostedTrees
 from casebook.llm.page_examples import made_up_pages
 from casebook.llm.tables import read_table
 
-TRAINING_PAGES = 600
+TRAINING_PAGES = 1000
 _NODES_AT_ONCE = 100_000
 
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp
