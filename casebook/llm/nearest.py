@@ -4,8 +4,11 @@ Queries and candidates are packed into blocks and every block of queries meets
 every group of candidate blocks in one task. There a product of 8-bit codes
 gives each inner product with a bound on its error. A candidate survives if its
 upper bound reaches the k-th best lower bound of the query so far; survivors
-are computed anew from the original vectors in double precision. Heaps merge
-the best of each task, so the result is exact.
+are computed anew from the original vectors in double precision, a portion at a
+time. Heaps merge the best of each task, so the result is exact.
+
+Blocks are as large as a task's memory allows, since each candidate is copied
+once per block of queries, and each query once per block of candidates.
 """
 
 from __future__ import annotations
@@ -23,9 +26,10 @@ from casebook.llm.vectors import matrix, usable
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
-QUERY_BLOCK = 1024  # vectors that one task compares with one another
-CANDIDATE_BLOCK = 8192
-_AT_ONCE = 256
+BLOCK_COMPONENTS = 8 << 20  # of the vectors on each side of a task, 64 MB in double precision
+MAX_BLOCK = 1 << 16  # vectors on each side
+_PAIRS_AT_ONCE = 1 << 21  # compared by codes
+_COMPONENTS_AT_ONCE = 1 << 22  # of the surviving pairs
 
 
 def _codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,20 +43,46 @@ def _codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, step, np.abs(codes).sum(1, dtype=np.float64)
 
 
+def _without_spare_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Rows that can be among the k nearest of any query.
+
+    Equal vectors tie for every query and the smaller ids win, so of each
+    different vector the first k + 1 are enough (one may be the query itself).
+    """
+    rows = np.ascontiguousarray(vectors + 0.0)  # -0.0 becomes 0.0
+    _, same = np.unique(rows.view(np.dtype((np.void, rows.dtype.itemsize * rows.shape[1]))).ravel(), return_inverse=True)
+    order = np.lexsort((ids, same))
+    first = np.searchsorted(same[order], same[order])
+    return np.sort(order[np.arange(len(order)) - first <= k])
+
+
+def _best(k: int, q: np.ndarray, ids: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best of each query, ordered by query, then score, then id."""
+    order = np.lexsort((ids, -score, q))
+    q, ids, score = q[order], ids[order], score[order]
+    best = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return q[best], ids[best], score[best]
+
+
 def _best_of_blocks(k: int):
     """The k nearest candidates of each query within one pair of blocks."""
 
     def of(key, table):
         is_query = np.asarray(table.column("is_query").to_numpy(), bool)
-        ids, vectors = np.asarray(table.column("vec_id")), matrix(table.column("embedding")).astype(np.float64)
-        query_ids, queries = ids[is_query], vectors[is_query]
-        ids, vectors = ids[~is_query], vectors[~is_query]
-        out = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        found = [[x] for x in out]
+        ids, vectors = np.asarray(table.column("vec_id")), matrix(table.column("embedding"))
+        # Copies of a row have one id and so meet in one block.
+        query_ids, first = np.unique(ids[is_query], return_index=True)
+        queries = vectors[is_query][first]
+        ids, first = np.unique(ids[~is_query], return_index=True)
+        vectors = vectors[~is_query][first]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(ids) and len(query_ids):
+            useful = _without_spare_copies(ids, vectors, k)
+            ids, vectors = ids[useful], vectors[useful].astype(np.float64)
             codes, step, total = _codes(vectors)
-            for at in range(0, len(query_ids), _AT_ONCE):
-                own_ids, own = query_ids[at: at + _AT_ONCE], queries[at: at + _AT_ONCE]
+            at_once, portion = max(1, _PAIRS_AT_ONCE // len(ids)), max(1, _COMPONENTS_AT_ONCE // vectors.shape[1])
+            for at in range(0, len(query_ids), at_once):
+                own_ids, own = query_ids[at: at + at_once], queries[at: at + at_once].astype(np.float64)
                 own_codes, own_step, own_total = _codes(own)
                 middle = (own_codes @ codes.T).astype(np.float64)
                 error = 0.5 * (own_total[:, None] + total[None, :]) + 0.25 * vectors.shape[1]
@@ -62,14 +92,17 @@ def _best_of_blocks(k: int):
                 low[itself] = high[itself] = -np.inf
                 enough = np.partition(low, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(own), -np.inf)
                 q, c = np.nonzero((high >= enough[:, None]) & ~itself)
-                score = np.einsum("ij,ij->i", own[q], vectors[c])
-                order = np.lexsort((ids[c], -score, q))
-                q, c, score = q[order], c[order], score[order]
-                begin = np.searchsorted(q, np.arange(len(own)))
-                best = np.arange(len(q)) - begin[q] < k
-                for x, y in zip(found, (own_ids[q[best]], ids[c[best]], score[best])):
-                    x.append(y)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, found))))
+                best = found[0]
+                for start in range(0, len(q), portion):
+                    some_q, some_c = q[start: start + portion], c[start: start + portion]
+                    score = np.einsum("ij,ij->i", own[some_q], vectors[some_c])
+                    best = _best(k, *map(np.concatenate, zip(best, (some_q, ids[some_c], score))))
+                    # Survivors come in the order of queries, so all but the last are done.
+                    done = best[0] < some_q[-1]
+                    found.append((own_ids[best[0][done]], best[1][done], best[2][done]))
+                    best = tuple(x[~done] for x in best)
+                found.append((own_ids[best[0]], best[1], best[2]))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return of
 
@@ -97,21 +130,23 @@ def _merge(k: int):
     return of
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, query_block: int = QUERY_BLOCK,
-                       candidate_block: int = CANDIDATE_BLOCK) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, query_block: int | None = None,
+                       candidate_block: int | None = None) -> DataFrame:
     """The k other vectors with the largest inner product for each query vector.
 
-    `queries` tells which rows are queries. Returns query_id, rank (from 1),
+    `queries` tells which rows are queries. The blocks' sizes, in vectors, follow
+    from BLOCK_COMPONENTS unless they are given. Returns query_id, rank (from 1),
     vec_id and score; ties go to the smaller vec_id. Vectors that are null,
     empty, zero or have null or non-finite components take no part, and vectors
-    of different lengths don't meet. An empty table gives an empty result; other
+    of different lengths don't meet. A row that is there twice counts once. An empty table gives an empty result; other
     columns are ignored.
     """
     stages = StageTables(vectors.sparkSession, "nearest")
     taking_part = stages.keep(vectors.where(usable("embedding")).select(
         F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("size"), queries.alias("is_query")))
-    n, n_queries = taking_part.agg(F.count("*"), F.count_if("is_query")).first()
-    rows, columns = math.ceil(n_queries / query_block) or 1, math.ceil(n / candidate_block) or 1
+    n, n_queries, size = taking_part.agg(F.count("*"), F.count_if("is_query"), F.max("size")).first()
+    block = max(1, min(MAX_BLOCK, BLOCK_COMPONENTS // (size or 1)))
+    rows, columns = math.ceil(n_queries / (query_block or block)) or 1, math.ceil(n / (candidate_block or block)) or 1
     to = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     asked = taking_part.where("is_query").select(

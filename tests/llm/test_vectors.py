@@ -1,11 +1,13 @@
 import math
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from casebook.llm.nearest import nearest_neighbours, nearest_vectors
+from casebook.llm.nearest import _best_of_blocks, nearest_neighbours, nearest_vectors
 from casebook.llm.vector_duplicates import near_duplicate_vectors, vector_groups
 
 NAN, INF = float("nan"), float("inf")
@@ -65,6 +67,34 @@ def test_neighbours_match_all_products(spark, k, blocks):
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    df = spark.createDataFrame(made_up()[0][:60], SCHEMA)
+    once, twice = (set(map(tuple, nearest_neighbours(x, F.lit(True), 5).collect())) for x in (df, df.union(df)))
+    assert once == twice and len(once) == 300
+    assert nearest_neighbours(df.union(df), F.lit(True), 5).count() == 300
+
+
+@pytest.mark.parametrize("spread", [0, 1e-4])
+def test_thousands_of_equal_or_nearly_equal_vectors(spread):
+    """8,192 vectors of 768 components that the codes can't tell apart, in bounded memory."""
+    rng = np.random.default_rng(1)
+    v = (rng.standard_normal(768) + spread * rng.standard_normal((8192, 768))).astype(np.float32)
+    ids, n = rng.permutation(8192), 64
+    table = pa.table({"vec_id": np.concatenate([ids[:n], ids]), "is_query": np.arange(8192 + n) < n,
+                      "embedding": pa.FixedSizeListArray.from_arrays(np.concatenate([v[:n], v]).ravel(), 768).cast(pa.list_(pa.float32()))})
+    tracemalloc.start()
+    found = _best_of_blocks(20)(None, table).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1e9
+    for q in range(0, n, 9):
+        score = np.einsum("ij,ij->i", np.broadcast_to(v[q].astype(np.float64), v.shape), v.astype(np.float64))
+        near = [i for i in np.lexsort((ids, -score)) if i != q][:20]
+        own = found[found.query_id == ids[q]]
+        assert own.vec_id.tolist() == ids[near].tolist()
+        assert own.score.tolist() == score[near].tolist()
+
+
 def test_queries_on_a_stored_table(spark, sf001):
     n = spark.read.parquet(os.path.join(sf001, "embeddings.parquet")).count()
     assert nearest_vectors(spark, sf001).count() == math.ceil(n / 20) * 20
