@@ -202,7 +202,7 @@ def write_case_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     store = store_for(spark, "case_layout", tables_dir)
     store.write(laid_out, partition_by=["report_year"], job="write_case_layout")
-    back = store.read()
+    back = store.read(schema=laid_out.schema)
     return back.select(*PARSED_COLUMNS, F.col("report_year").cast("int").alias("report_year"))
 
 

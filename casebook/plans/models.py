@@ -161,10 +161,15 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def located_within_30d_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: for each open current record, the chance that the person is located in
-    the 30 days after the newest export, given how long the case has been open."""
+    the 30 days after the newest export, given how long the case has been open.
+
+    No rows if there is no earlier case to learn from."""
     current = _current(spark, tables_dir)
     today = current.agg(F.max(utc_date("extracted_at"))).first()[0]
-    model = fit_located_model(open_case_outcomes(current, today - dt.timedelta(days=LOCATED_WITHIN_DAYS)))
+    learned_from = open_case_outcomes(current, today - dt.timedelta(days=LOCATED_WITHIN_DAYS)) if today else None
+    if learned_from is None or learned_from.isEmpty():
+        return spark.createDataFrame([], "missing_per_rec string, d_last_seen date, p_located_within_30d double")
+    model = fit_located_model(learned_from)
     open_cases = current.where(F.col("d_last_seen").isNotNull() & F.col("d_located").isNull())
     scored = with_chance(model, open_cases.select("missing_per_rec", "d_last_seen", *case_traits(F.lit(today))))
     return scored.select("missing_per_rec", "d_last_seen", F.round("chance", 4).alias("p_located_within_30d"))
@@ -172,9 +177,15 @@ def located_within_30d_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def located_within_30d_model_evaluation(spark: SparkSession, tables_dir: str, first: dt.date = EVALUATED_FROM,
                                         last: dt.date = EVALUATED_TO) -> DataFrame:
-    """Job: predicted and observed shares per tenth of the chance, for months after all that the model learned from."""
+    """Job: predicted and observed shares per tenth of the chance, for months after all that the model learned from.
+
+    No rows if there is no earlier case to learn from."""
     current = _current(spark, tables_dir)
-    model = fit_located_model(open_case_outcomes(current, first - dt.timedelta(days=LOCATED_WITHIN_DAYS + 1)))
+    learned_from = open_case_outcomes(current, first - dt.timedelta(days=LOCATED_WITHIN_DAYS + 1))
+    if learned_from.isEmpty():
+        return spark.createDataFrame(
+            [], "band int, cases long, located long, mean_predicted double, observed_share double, log_loss double")
+    model = fit_located_model(learned_from)
     scored = with_chance(model, open_case_outcomes(current, last, first))
     located, chance = F.col("label") == 1, F.col("chance")
     share = lambda c: F.sum(F.col("cases") * c) / F.sum("cases")

@@ -205,6 +205,8 @@ def streaming_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Days a report may precede its export day before the row counts as late.
 LATE_INTAKE_DAYS = 30
 
+_INTAKE_PAIRS = "missing_per_rec string, rows long, late_rows long, unparsed_rows long, batch_id long, day date"
+
 
 def streaming_daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job: per UTC export day, rows, distinct records, late rows and rows without a report date.
@@ -239,7 +241,7 @@ def streaming_daily_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
         # The days of one batch are few next to the rows; listing them lets the
         # read below open only those days' folders.
         days = [r[0] for r in pre.select("day").distinct().collect()]
-        stored = spark.read.parquet(pairs_root).where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+        stored = spark.read.schema(_INTAKE_PAIRS).parquet(pairs_root).where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
         summary = (
             stored.groupBy("day")
             .agg(
@@ -317,13 +319,19 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     good_root, bad_root = f"{place.root}/good", f"{place.root}/quarantine"
     lines = tables.stream_table(spark, tables_dir, "export_lines")
     keys = ["file_name", "line_no"]
+    # A batch without good or without bad lines leaves a folder without files, so the columns are stated.
+    outcomes_of = export_line_outcomes(spark.createDataFrame([], lines.schema))
+    schemas = {
+        root: rows.withColumns({"batch_id": F.lit(0).cast("long"), "received_day": utc_date("received_at")}).schema
+        for root, rows in ((good_root, good_export_rows(outcomes_of)), (bad_root, quarantined_lines(outcomes_of)))
+    }
 
     def stored_keys(batch_id: int, days: list) -> DataFrame | None:
         parts = []
         for root in (good_root, bad_root):
             if is_directory(spark, root):
                 parts.append(
-                    spark.read.parquet(root)
+                    spark.read.schema(schemas[root]).parquet(root)
                     .where((F.col("batch_id") < batch_id) & F.col("received_day").isin(days))
                     .select(*keys)
                 )
@@ -352,7 +360,9 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
             "received_day").parquet(f"{bad_root}/batch_id={batch_id}")
 
     run_available(lines, place, handle, output_mode="append")
-    return spark.read.parquet(good_root).select(*GOOD_COLUMNS)
+    good = spark.read.schema(schemas[good_root]).parquet(good_root) if is_directory(spark, good_root) else (
+        spark.createDataFrame([], schemas[good_root]))
+    return good.select(*GOOD_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
