@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before kept, drops or changes some
 of them, and returns the same columns; the last returns the packed pieces. The
 results are written between stages, so a stage that fails is run again alone.
+
+Null and empty texts score like any other and, if accepted, go on as documents
+without words. Rows that share a doc_id are copies of one document: they are
+kept or dropped together and never become more. An empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -37,7 +42,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; a document may end up empty."""
-    cut = remove_repeats(docs).select("doc_id", "text")
+    cut = remove_repeats(docs).groupBy("doc_id").agg(F.first("text").alias("text"))
     return _with_text(docs.drop("text").join(cut, "doc_id"), F.col("text")).select(docs.columns)
 
 
