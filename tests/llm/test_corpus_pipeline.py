@@ -31,5 +31,16 @@ def test_a_group_of_copies_and_a_shared_passage(spark, sf001):
     assert {i: texts[i] for i in (1, 3, 4)} == {i: t for i, t in rows[:4] if i != 2} and texts[2] == rows[1][1][len(shared) :].removeprefix(" " * (texts[2][0] != " "))
 
 
+def test_repeated_rows_and_no_rows(spark, sf001):
+    docs = read_table(spark, sf001, "documents").limit(40).checkpoint()
+    twice = docs.union(docs.where("doc_id % 2 = 0"))
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        once, both = (stage(spark, d, sf001).groupBy("doc_id", "text").count().collect() for d in (docs, twice))
+        assert {r[:2] for r in once} == {r[:2] for r in both}
+        assert all(r["count"] == 2 - r.doc_id % 2 for r in both)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), sf001).count() == 0
+
+
 def test_the_whole_run(spark, sf001):
     assert corpus_pipeline.run(spark, sf001).where("length > 0").count() > 100
