@@ -317,6 +317,7 @@ def without_personal_data(text: Column, field: RandomField | None = None) -> Col
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data of every document, with a digest of the fixed patterns' spans."""
+    """Personal data of every document: counts and a digest of the fixed patterns' spans, and all spans."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+    counts = [F.regexp_count("base_spans", F.lit(f"{k}:")).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
