@@ -108,13 +108,15 @@ def kpi_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 HISTORY_COLUMNS = [c for c in CASE_TEXT_COLUMNS if c != "missing_per_rec"] + ["precinct"]
+LONG_RECORD = 100_000  # exports and amendments of one record that one task still takes
 
 
-def _instants(cases: DataFrame, updates: DataFrame) -> DataFrame:
+def _instants(cases: DataFrame, updates: DataFrame, by_record: bool = False) -> DataFrame:
     """One row per record and instant `t` with an export or amendment: whether it exports the
     record, whether it closes it, and the value that it gives each column (null if none).
 
     At one instant amendments apply after the export, ties going to the greater update_id.
+    With `by_record` all rows of a record are in one task.
     """
     change = F.upper(F.trim("change_type"))
     versions = cases.select(
@@ -128,7 +130,8 @@ def _instants(cases: DataFrame, updates: DataFrame) -> DataFrame:
         c: F.max_by(F.struct(F.col("new_value").alias("v")), F.when(F.col("field") == c, F.col("update_id")))
         for c in SETTABLE_FIELDS
     }
-    grouped = versions.unionByName(changes, allowMissingColumns=True).groupBy("missing_per_rec", "t").agg(
+    events = versions.unionByName(changes, allowMissingColumns=True)
+    grouped = (events.repartition("missing_per_rec") if by_record else events).groupBy("missing_per_rec", "t").agg(
         F.max("version").alias("version"), F.coalesce(F.bool_or("closes"), F.lit(False)).alias("closes"),
         *[value.alias(f"_set_{c}") for c, value in sets.items()],
     )
@@ -140,13 +143,49 @@ def _instants(cases: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def record_history(cases: DataFrame, updates: DataFrame, blocks: int | None = None) -> DataFrame:
+def record_history(cases: DataFrame, updates: DataFrame, blocks: int | None = None, long_record: int = LONG_RECORD) -> DataFrame:
     """Versioned history: one row per record state with valid_from / valid_to.
 
     An export sets the whole state, an amendment one column. A DELETE or MERGE
     closes the history; instants before the first export are ignored, and so
     are those that change nothing.
 
+    Rows are shuffled once, by record. Only records with more than `long_record`
+    exports and amendments are cut into blocks, or all records if `blocks` is given.
+    """
+    if blocks:
+        return _history_in_blocks(cases, updates, blocks)
+    key = "missing_per_rec"
+    long = RoundTables(cases.sparkSession, "long-records").cut(
+        cases.select(key).unionByName(updates.select(key)).groupBy(key).count().where(F.col("count") > long_record).select(key))
+    if long.isEmpty():
+        return _history_by_record(cases, updates)
+    # Each has more than `long_record` rows, so there are few.
+    rest, own = ([df.join(F.broadcast(long), key, how) for df in (cases, updates)] for how in ("left_anti", "left_semi"))
+    return _history_by_record(*rest).unionByName(_history_in_blocks(*own))
+
+
+def _history_by_record(cases: DataFrame, updates: DataFrame) -> DataFrame:
+    """The history of records that each fit into one task."""
+    key = "missing_per_rec"
+    record = Window.partitionBy(key)
+    in_order = record.orderBy("t")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    running = _instants(cases, updates, by_record=True).select(
+        key, "t", "closes", F.max("exported").over(so_far).alias("known"),
+        F.struct(*[F.last(c, ignorenulls=True).over(so_far).getField("v").alias(c) for c in HISTORY_COLUMNS]).alias("state"),
+    ).where("known")
+    states = running.withColumn("closed_at", F.min(F.when(F.col("closes"), F.col("t"))).over(record)).where(
+        F.col("closed_at").isNull() | (F.col("t") < F.col("closed_at")))
+    previous = F.lag("state").over(in_order)
+    return states.withColumn("previous", previous).where(
+        F.col("previous").isNull() | ~F.col("previous").eqNullSafe(F.col("state"))).select(
+        key, F.col("t").alias("valid_from"), F.coalesce(F.lead("t").over(in_order), "closed_at").alias("valid_to"), "state.*")
+
+
+def _history_in_blocks(cases: DataFrame, updates: DataFrame, blocks: int | None = None) -> DataFrame:
+    """The history of records of any length.
+
     Instants are sorted by record and time and cut into blocks of equal size
     (`blocks` of them, by default as many as the session's shuffle partitions),
     so a record with very many events is spread over several tasks. Only records

@@ -162,6 +162,15 @@ def test_case_history_brute_force(spark, sf001):
         os.path.join(sf001, "case_updates.parquet"))
     for blocks in [1, 7, 150]:
         assert_same_rows(rows_of(records.record_history(cases, updates, blocks)), expected)
+    # So does any limit from which records count as long.
+    for long_record in [0, 2]:
+        assert_same_rows(rows_of(records.record_history(cases, updates, long_record=long_record)), expected)
+
+
+def test_history_shuffles_its_rows_once(spark):
+    cases, updates = spark.createDataFrame([], MISSING_PERSONS), spark.createDataFrame([], CASE_UPDATES)
+    plan = records.record_history(cases, updates)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
 
 
 def test_history_on_made_up_rows(spark):
