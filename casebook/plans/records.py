@@ -258,10 +258,11 @@ def month_end_status(history: DataFrame) -> DataFrame:
     newest = history.agg(F.max(start)).first()[0]
     last = F.least(F.add_months(end, -1), F.lit(newest).cast("date"))
     months = F.when(start <= last, F.sequence(start, last, F.expr("interval 1 month")))
+    # Dates are read once per state, before it is repeated for its months.
     states = history.select(
-        "missing_per_rec", F.explode(months).alias("mon"),
+        "missing_per_rec", months.alias("months"),
         parse_case_date("date_last_seen").alias("seen"), parse_case_date("date_located").alias("located"),
-    )
+    ).select("missing_per_rec", F.explode("months").alias("mon"), "seen", "located")
     day, seen, located = F.last_day("mon"), F.col("seen"), F.col("located")
     return states.select(
         "missing_per_rec", "mon",

@@ -173,6 +173,13 @@ def test_history_shuffles_its_rows_once(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_dates_are_read_once_per_state(spark):
+    history = spark.createDataFrame([], "missing_per_rec string, valid_from timestamp, valid_to timestamp, date_last_seen string, date_located string")
+    plan = records.month_end_status(history)._jdf.queryExecution().optimizedPlan().toString()
+    repeated, _, states = plan.partition("Generate explode")
+    assert "date_last_seen" in states and "date_last_seen" not in repeated
+
+
 def test_history_on_made_up_rows(spark):
     t = [dt.datetime(2020, 1, d) for d in range(1, 8)]
     base = ["R1", "I1", "2020-01-01", "2020-01-01", None, None, "White", "M", "Adult", "No", "No", "No", "No", "PCT-01"]
