@@ -1,38 +1,49 @@
 """How likely each document is under a language model of the corpus.
 
-The model codes a text word by word as bits (see `word_coder`) and learns from
-all documents that it may learn from:
+The model codes a text bit by bit in reading order, each bit given the bytes and
+words before it (see `text_coder`), and learns from all documents that it may
+learn from:
 
 1. Texts are told apart by the bytes they use: on which side of the average they
    lie along the main directions of their byte shares. That separates languages and
-   kinds of text; each kind has words of its own.
-2. Every task numbers the words of its documents, in blocks, and counts them.
-3. The counts of all blocks are added up, and the words are sorted. Chunks of
-   sorted words hold all beginnings of their words but for the few at their edges.
-4. Two passes over the chunks count the contexts and fit the mixing weights;
-   what they add up has a fixed size. A third gives each word its probability.
-5. The words' counts and probabilities go back to the blocks they came from.
-
-Texts are read twice and never shuffled. What is learned, the counts of words and
-their beginnings, grows with the corpus and is never in one place.
+   kinds of text.
+2. A pass over the texts counts what followed in each context. Contexts are hashed
+   into tables of a fixed size, and the tables of all tasks are added up.
+3. A second pass learns the mixing weights; each bit is predicted as if its own
+   occurrence had not been counted.
+4. A third pass gives each text its probability. It also numbers the words of the
+   documents, in blocks, and counts them; the words' counts in the corpus go back to
+   the blocks they came from.
+
+Texts are never shuffled. The words' counts grow with the corpus and are never in one
+place.
+
+`word_likelihoods` rates the corpus's words by themselves, by their spelling and counts
+(see `word_coder`). Words are sorted; chunks of sorted words hold all beginnings of
+their words but for the few at their edges. Two passes over the chunks count the
+contexts and fit the mixing weights; a third gives each word its probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from math import log2
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.llm import text_coder
 from casebook.llm.tables import StageTables, read_table
 from casebook.llm.word_coder import BITS, ORDERS, PREFIX, SLOTS_LOG, Evidence, Mixer, Words, context_counts
 
 DIRECTIONS = 3  # main directions of byte shares, so twice to the power of it kinds of text
 BLOCK_TOKENS = 4 << 20
+TEXT_BYTES = 1 << 18  # of texts that are coded together
+PART = 1 << 12  # places of the context tables that are added up together
 CHUNK_WORDS = 1 << 16
 CHUNK_BYTES = 8 << 20
 
@@ -85,15 +96,10 @@ class TextKinds:
 
 
 class _Numbers(dict):
-    """Numbers of the words of one kind of text, from a list that all kinds share."""
-
-    def __init__(self, kind: int, words: list[bytes]):
-        super().__init__()
-        self.kind, self.words = bytes([kind]), words
+    """Numbers of words in the order in which they are first asked for."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.words)
-        self.words.append(self.kind + word)
+        self[word] = number = len(self)
         return number
 
 
@@ -106,24 +112,118 @@ def _unpack(packed) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
 
 
-_BLOCKS = "block long, doc_id long, learned boolean, n_bytes long, ids binary, number int, word binary, count long"
+@dataclass
+class _Texts:
+    """Documents that are coded together."""
+
+    doc_ids: list = field(default_factory=list)
+    learned: list = field(default_factory=list)
+    words: list = field(default_factory=list)
+    kinds: list = field(default_factory=list)
+    coded: list = field(default_factory=list)
+
+    @classmethod
+    def read(cls, batches, kinds: TextKinds) -> Iterator[_Texts]:
+        """Texts from batches of doc_id, text and learned."""
+        texts, size = cls(), 0
+        for batch in batches:
+            for doc_id, text, learned in zip(*(c.to_pylist() for c in batch.columns)):
+                raw = _plain_bytes(text)
+                words = raw.split()
+                texts.doc_ids.append(doc_id)
+                texts.learned.append(learned)
+                texts.words.append(words)
+                texts.kinds.append(kinds.of(raw))
+                texts.coded.append(text_coder.coded_bytes(words))
+                size += len(raw)
+                if size >= TEXT_BYTES:
+                    yield texts
+                    texts, size = cls(), 0
+        if texts.doc_ids:
+            yield texts
+
+    def sizes(self) -> np.ndarray:
+        """Bytes of each text without what it has before it."""
+        return np.array([len(c) for c in self.coded]) - len(text_coder.LEAD)
+
+    def slots(self) -> Iterator[np.ndarray]:
+        sizes = self.sizes() + len(text_coder.LEAD)
+        own = np.ones(sizes.sum(), bool)
+        for i in range(len(text_coder.LEAD)):
+            own[np.cumsum(sizes) - sizes + i] = False
+        kinds = np.repeat(np.array(self.kinds, np.uint64), sizes)
+        return text_coder.context_slots(np.frombuffer(b"".join(self.coded), np.uint8), own, kinds)
+
+
+def _context_tables(docs: DataFrame, kinds: TextKinds) -> tuple[np.ndarray, np.ndarray]:
+    """Predictions for all contexts, of a fixed size: with one occurrence left out, and with all."""
+
+    def counted(batches):
+        counts = np.zeros(text_coder.SLOTS, np.uint32)
+        for texts in _Texts.read(batches, kinds):
+            for slots in texts.slots():
+                np.add.at(counts, slots.reshape(-1), np.uint32(1))
+        parts = counts.reshape(-1, PART)
+        for at in np.array_split(np.flatnonzero(parts.any(1)), 16):
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array([_pack(parts[i]) for i in at], pa.binary())], ["part", "counts"])
+
+    def added(found: pa.Table) -> pa.Table:
+        counts = np.zeros(PART, np.int64)
+        for packed in found.column("counts"):
+            counts += _unpack(packed.as_buffer())
+        others, every = text_coder.predictions(counts)
+        return pa.table({"part": found.column("part")[:1], "others": pa.array([others.tobytes()], pa.binary()), "every": pa.array([every.tobytes()], pa.binary())})
+
+    found = docs.mapInArrow(counted, "part int, counts binary").groupBy("part").applyInArrow(
+        added, "part int, others binary, every binary").toArrow()
+    tables = np.zeros((2, text_coder.SLOTS // PART, PART), np.uint32)
+    for table, column in zip(tables, ("others", "every")):
+        for part, packed in zip(found.column("part").to_pylist(), found.column(column)):
+            table[part] = np.frombuffer(packed.as_buffer(), np.uint32)
+    return tables[0].reshape(-1), tables[1].reshape(-1)
+
+
+def _text_scorer(docs: DataFrame, kinds: TextKinds) -> Callable[[_Texts], np.ndarray]:
+    """A model of the documents, which gives texts their log10 probabilities."""
+    context = docs.sparkSession.sparkContext
+    others, every = map(context.broadcast, _context_tables(docs, kinds))
+
+    def learned(batches):
+        mixer = text_coder.Mixer()
+        for texts in _Texts.read(batches, kinds):
+            for slots in texts.slots():
+                mixer.learn(others.value, slots)
+        return mixer.numbers()
+
+    mixer = text_coder.Mixer.of(_sums(docs, len(text_coder.Mixer().numbers()), learned))
+    costs = mixer.costs()
+
+    def score(texts: _Texts) -> np.ndarray:
+        sizes = texts.sizes()
+        found = np.concatenate([mixer.log10_probabilities(every.value, slots, costs) for slots in texts.slots()])
+        return np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=float)
 
+    return score
 
-def _blocks(docs: DataFrame, kinds: TextKinds) -> DataFrame:
-    """Documents as numbers of words, and the words of each block with their counts in documents to learn from."""
+
+_BLOCKS = "block long, doc_id long, learned boolean, n_bytes long, score double, ids binary, number int, word binary, count long"
+
+
+def _blocks(docs: DataFrame, kinds: TextKinds, score: Callable[[_Texts], np.ndarray]) -> DataFrame:
+    """Documents as scores and numbers of words, and the words of each block with their counts in documents to learn from."""
     columns = [c.split()[0] for c in _BLOCKS.split(", ")]
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.int64()]
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.float64(), pa.binary(), pa.int32(), pa.binary(), pa.int64()]
 
     def batch_of(n, **given):
         return pa.RecordBatch.from_arrays(
             [pa.array(given[c], t) if c in given else pa.nulls(n, t) for c, t in zip(columns, types)], columns)
 
-    def written(block, words, rows):
-        counts = np.zeros(len(words), np.int64)
+    def written(block, numbers, rows):
+        words, counts = list(numbers), np.zeros(len(numbers), np.int64)
         for at in range(0, len(rows), 1024):
-            doc_id, learned, n_bytes, ids = zip(*rows[at: at + 1024])
-            yield batch_of(len(ids), block=[block] * len(ids), doc_id=doc_id, learned=learned, n_bytes=n_bytes, ids=[_pack(i) for i in ids])
-        for _, learned, _, ids in rows:
+            doc_id, learned, n_bytes, scores, ids = zip(*rows[at: at + 1024])
+            yield batch_of(len(ids), block=[block] * len(ids), doc_id=doc_id, learned=learned, n_bytes=n_bytes, score=scores, ids=[_pack(i) for i in ids])
+        for _, learned, _, _, ids in rows:
             if learned:
                 np.add.at(counts, ids, 1)
         for at in range(0, len(words), CHUNK_WORDS):
@@ -132,40 +232,37 @@ def _blocks(docs: DataFrame, kinds: TextKinds) -> DataFrame:
                            word=own, count=counts[at: at + len(own)])
 
     def of(batches):
-        block, words, numbers, rows, tokens = TaskContext.get().partitionId() << 32, [], {}, [], 0
-        for batch in batches:
-            for doc_id, text, learned in zip(*(c.to_pylist() for c in batch.columns)):
-                raw = _plain_bytes(text)
-                kind, split = kinds.of(raw), raw.split()
-                split.append(b"")  # the end
-                known = numbers.get(kind) or numbers.setdefault(kind, _Numbers(kind, words))
-                ids = np.fromiter(map(known.__getitem__, split), np.int32, len(split))
-                rows.append((doc_id, bool(learned), sum(map(len, split)) + len(split), ids))
+        block, numbers, rows, tokens = TaskContext.get().partitionId() << 32, _Numbers(), [], 0
+        for texts in _Texts.read(batches, kinds):
+            for doc_id, learned, n_bytes, scored, words in zip(texts.doc_ids, texts.learned, texts.sizes(), score(texts), texts.words):
+                words.append(b"")  # the end
+                ids = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+                rows.append((doc_id, learned, n_bytes, scored, ids))
                 tokens += len(ids)
                 if tokens >= BLOCK_TOKENS:
-                    yield from written(block, words, rows)
-                    block, words, numbers, rows, tokens = block + 1, [], {}, [], 0
+                    yield from written(block, numbers, rows)
+                    block, numbers, rows, tokens = block + 1, _Numbers(), [], 0
         if rows:
-            yield from written(block, words, rows)
+            yield from written(block, numbers, rows)
 
     return docs.mapInArrow(of, _BLOCKS)
 
 
 _CHUNKS = ("chunk long, first binary, last binary, like_first array<double>, like_last array<double>, "
-           "words array<binary>, counts array<long>, plain_counts array<long>")
+           "words array<binary>, counts array<long>")
 
 
 def _chunks(vocabulary: DataFrame) -> DataFrame:
     """Sorted words in chunks, with how many of them begin like the first and the last one."""
 
-    def packed(chunk, words, counts, plain_counts):
+    def packed(chunk, words, counts):
         w = Words.of(words, counts)
-        row = [chunk, words[0][: PREFIX + 1], words[-1][: PREFIX + 1], w.sharing(words[0]), w.sharing(words[-1]), words, counts, plain_counts]
-        lists = [pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.float64())] * 2, pa.list_(pa.binary()), *[pa.list_(pa.int64())] * 2]
+        row = [chunk, words[0][: PREFIX + 1], words[-1][: PREFIX + 1], w.sharing(words[0]), w.sharing(words[-1]), words, counts]
+        lists = [pa.int64(), pa.binary(), pa.binary(), *[pa.list_(pa.float64())] * 2, pa.list_(pa.binary()), pa.list_(pa.int64())]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, lists)], [c.split()[0] for c in _CHUNKS.split(", ")])
 
     def of(batches):
-        chunk, held, size = TaskContext.get().partitionId() << 32, ([], [], []), 0
+        chunk, held, size = TaskContext.get().partitionId() << 32, ([], []), 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 for column, value in zip(held, row):
@@ -173,11 +270,11 @@ def _chunks(vocabulary: DataFrame) -> DataFrame:
                 size += len(row[0])
                 if len(held[0]) == CHUNK_WORDS or size > CHUNK_BYTES:
                     yield packed(chunk, *held)
-                    chunk, held, size = chunk + 1, ([], [], []), 0
+                    chunk, held, size = chunk + 1, ([], []), 0
         if held[0]:
             yield packed(chunk, *held)
 
-    ordered = vocabulary.select("word", "count", "plain_count").repartitionByRange("word").sortWithinPartitions("word")
+    ordered = vocabulary.select("word", "count").repartitionByRange("word").sortWithinPartitions("word")
     return ordered.mapInArrow(of, _CHUNKS)
 
 
@@ -200,17 +297,17 @@ def chunk_edges(rows: list[dict]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
 
 
 def _word_scores(chunks: DataFrame) -> DataFrame:
-    """word, plain_count and score, its log10 probability in its kind of text."""
+    """word, count and score, its log10 probability."""
     spark = chunks.sparkSession
     edges = spark.sparkContext.broadcast(chunk_edges(  # a few kilobytes for each chunk of 65,536 words
         chunks.select("chunk", "first", "last", "like_first", "like_last").toArrow().to_pylist()))
-    chunks = chunks.select("chunk", "words", "counts", "plain_counts")
+    chunks = chunks.select("chunk", "words", "counts")
 
-    def read(batches) -> Iterator[tuple[Words, list[bytes], np.ndarray, np.ndarray]]:
+    def read(batches) -> Iterator[tuple[Words, list[bytes], np.ndarray]]:
         for batch in batches:
-            for chunk, words, counts, plain in zip(*batch.columns):
+            for chunk, words, counts in zip(*batch.columns):
                 words, counts = words.as_py(), counts.values.to_numpy()
-                yield Words.of(words, counts, *edges.value[chunk.as_py()]), words, counts, plain.values.to_numpy()
+                yield Words.of(words, counts, *edges.value[chunk.as_py()]), words, counts
 
     shape = (ORDERS, 2, 1 << SLOTS_LOG)
 
@@ -233,13 +330,19 @@ def _word_scores(chunks: DataFrame) -> DataFrame:
 
     def scored(batches):
         mixer = Mixer(counted.value, evidence.weights(), evidence.corrected())
-        for w, words, counts, plain in read(batches):
-            scores = mixer.log10_probabilities(w, given=1)
-            # With a text's end comes how common its kind is.
-            scores += np.where(w.lengths == 1, np.log10((counts + 1) / (plain + (1 << DIRECTIONS))), 0)
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(plain), pa.array(scores)], ["word", "plain_count", "score"])
+        for w, words, counts in read(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words, pa.binary()), pa.array(counts), pa.array(mixer.log10_probabilities(w))], ["word", "count", "score"])
+
+    return chunks.mapInArrow(scored, "word binary, count long, score double")
+
 
-    return chunks.mapInArrow(scored, "word binary, plain_count long, score double")
+def word_likelihoods(words: DataFrame) -> DataFrame:
+    """Log10 probabilities of words by themselves, from a DataFrame of word (binary, each once) and count.
+
+    Returns word, count and score. Words that count zero are rated, too, by their spelling.
+    """
+    return _word_scores(StageTables(words.sparkSession, "word-model").keep(_chunks(words)))
 
 
 _SCORED = ("doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
@@ -259,33 +362,29 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """
     stages = StageTables(docs.sparkSession, "language-model")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn, F.lit(False)).alias("learned"))
-    blocks = stages.keep(_blocks(docs, TextKinds.fit(docs.where("learned"))))
+    to_learn = docs.where("learned")
+    kinds = TextKinds.fit(to_learn)
+    blocks = stages.keep(_blocks(docs, kinds, _text_scorer(to_learn, kinds)))
     words = blocks.where("word is not null").select("block", "number", "word", "count")
-    plain = Window.partitionBy(F.expr("substring(word, 2)"))
-    vocabulary = stages.keep(words.groupBy("word").agg(F.sum("count").alias("count")).select(
-        "word", "count", F.sum("count").over(plain).alias("plain_count"), (F.min("word").over(plain) == F.col("word")).alias("leads")))
-    tokens, distinct = vocabulary.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("leads") & (F.col("plain_count") > 0))).first()
-    scores = _word_scores(stages.keep(_chunks(vocabulary)))
+    vocabulary = stages.keep(words.groupBy("word").agg(F.sum("count").alias("count")))
+    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
 
     def of(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known.column("number").to_numpy())
-        counts, scores = (known.column(c).to_numpy()[order] for c in ("plain_count", "score"))
+        counts = known.column("count").to_numpy()[np.argsort(known.column("number").to_numpy())]
         base = np.log10((counts + 1) / (tokens + distinct + 1))
         rows = []
         for ids in texts.column("ids"):
             ids = _unpack(ids.as_buffer())
-            rows.append((len(ids), int((counts[ids] > 0).sum()), base[ids].sum(), scores[ids].sum()))
-        n_tokens, n_known, base_score, score = (np.array(c) for c in zip(*rows)) if rows else [np.zeros(0)] * 4
+            rows.append((len(ids), int((counts[ids] > 0).sum()), base[ids].sum()))
+        n_tokens, n_known, base_score = (np.array(c) for c in zip(*rows)) if rows else [np.zeros(0)] * 3
         return pa.table({
             "doc_id": texts.column("doc_id"), "learned": texts.column("learned"), "n_tokens": pa.array(n_tokens, pa.int64()),
             "n_known": pa.array(n_known, pa.int64()), "train_tokens": pa.array(np.full(len(rows), tokens), pa.int64()),
-            "base_score": base_score, "score": score,
-            "bits_per_byte": -score * log2(10) / texts.column("n_bytes").to_numpy()})
+            "base_score": base_score, "score": texts.column("score"),
+            "bits_per_byte": -texts.column("score").to_numpy() * log2(10) / texts.column("n_bytes").to_numpy()})
 
-    found = words.select("block", "number", "word").join(scores, "word").select(
-        F.col("block").alias("of_block"), "number", "plain_count", "score")
-    texts = blocks.where("ids is not null").select("block", "doc_id", "learned", "n_bytes", "ids")
+    found = words.select("block", "number", "word").join(vocabulary, "word").select(F.col("block").alias("of_block"), "number", "count")
+    texts = blocks.where("ids is not null").select("block", "doc_id", "learned", "n_bytes", "score", "ids")
     return texts.groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(of, _SCORED)
 
 

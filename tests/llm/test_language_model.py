@@ -92,3 +92,22 @@ def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     assert all(r.n_known == 0 and r.train_tokens == 0 and r.score < 0 for r in score_texts(df, F.lit(False)).collect())
     assert score_texts(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_the_words_before_tell_which_word_follows(spark):
+    pairs = [("salt", "pepper"), ("north", "south"), ("black", "white"), ("cat", "dog")]
+    rng = random.Random(5)
+    rows = [" ".join(w for _ in range(20) for w in rng.choice(pairs)) for _ in range(300)]
+    rows += ["salt pepper north south black white cat dog", "salt south north white black dog cat pepper"]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    usual, mixed_up = (r for r in score_texts(df, F.col("doc_id") < 300).orderBy("doc_id").collect()[300:])
+    assert abs(usual.base_score - mixed_up.base_score) < 1e-9 and usual.score > mixed_up.score + 3
+
+
+def test_words_by_themselves(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_WORDS", 50)
+    counts = Counter(w for t in texts(300) for w in t.encode().split())
+    df = spark.createDataFrame([*((bytearray(w), n) for w, n in counts.items()), (bytearray(b"tarimoq"), 0)], "word binary, count long")
+    found = {bytes(r.word): r for r in language_model.word_likelihoods(df).collect()}
+    assert {w: r["count"] for w, r in found.items()} == {**counts, b"tarimoq": 0}
+    assert 0.5 < sum(10 ** r.score for r in found.values()) <= 1 and found[b"the"].score > found[b"tarimoq"].score + 2
