@@ -5,7 +5,7 @@ from math import log10
 import numpy as np
 from pyspark.sql import functions as F
 
-from casebook.llm import language_model
+from casebook.llm import language_model, text_coder
 from casebook.llm.language_model import chunk_edges, score_texts
 from casebook.llm.word_coder import ORDERS, PREFIX, SLOTS_LOG, Evidence, Mixer, Words, coded_bits, context_counts
 
@@ -111,3 +111,27 @@ def test_words_by_themselves(spark, monkeypatch):
     found = {bytes(r.word): r for r in language_model.word_likelihoods(df).collect()}
     assert {w: r["count"] for w, r in found.items()} == {**counts, b"tarimoq": 0}
     assert 0.5 < sum(10 ** r.score for r in found.values()) <= 1 and found[b"the"].score > found[b"tarimoq"].score + 2
+
+
+def test_contexts_dont_depend_on_other_texts_nor_on_where_pieces_end():
+    own = text_coder.coded_bytes([b"some", b"words", b"x" * 9000, b"and", b"more"] * 2)
+
+    def slots(before):
+        data = np.frombuffer(before + own, np.uint8)
+        coded = np.arange(len(data)) >= len(before) + len(text_coder.LEAD)
+        return np.concatenate([*text_coder.context_slots(data, coded, np.full(len(data), 3, np.uint64))], 1)
+
+    assert (slots(b"") == slots(text_coder.coded_bytes([b"other", b"y" * 1234]))).all()
+
+
+def test_chances_of_all_half_bytes_add_up_to_one():
+    rng = np.random.default_rng(3)
+    mixer = text_coder.Mixer()
+    tables = text_coder.predictions(rng.poisson(0.3, text_coder.SLOTS))
+    rows = rng.integers(0, 1 << text_coder.ROWS_LOG, (text_coder.CONTEXTS, 50, 1, 1)) << 4
+    rows = rows | np.arange(text_coder.CONTEXTS)[:, None, None, None] << text_coder.SLOTS_LOG
+    nibbles = np.stack(np.broadcast_arrays(np.arange(16)[:, None], np.arange(16)), 2).reshape(1, 1, 256, 2)
+    slots = (rows | nibbles).reshape(text_coder.CONTEXTS, -1)  # all bytes, after 50 contexts
+    mixer.learn(tables[0], slots)
+    found = 10.0 ** mixer.log10_probabilities(tables[1], slots, mixer.costs())
+    assert np.allclose(found.reshape(50, 256).sum(1), 1, atol=1e-3)
