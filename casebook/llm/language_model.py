@@ -6,7 +6,7 @@ learn from:
 
 1. Texts are told apart by the bytes they use: on which side of the average they
    lie along the main directions of their byte shares. That separates languages and
-   kinds of text.
+   kinds of text. Frequent bytes get short codes.
 2. A pass over the texts counts what followed in each context. Contexts are hashed
    into tables of a fixed size, and the tables of all tasks are added up.
 3. A second pass learns the mixing weights; each bit is predicted as if its own
@@ -33,7 +33,7 @@ from math import log2
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.llm import text_coder
@@ -71,12 +71,13 @@ def _sums(rows: DataFrame, size: int, add) -> np.ndarray:
 
 
 class TextKinds:
-    """Kinds of text by the side of the average on which a text's byte shares lie."""
+    """Kinds of text by the side of the average on which a text's byte shares lie, and a code for their bytes."""
 
     def __init__(self, moments: np.ndarray):
         """`moments` adds up the products of all pairs of a one and the 256 shares of each text."""
         moments = moments.reshape(257, 257) / max(moments[0], 1)
         self.mean = moments[0, 1:]
+        self.code = text_coder.ByteCode(self.mean)
         axes = np.linalg.eigh(moments[1:, 1:] - np.outer(self.mean, self.mean))[1][:, : -DIRECTIONS - 1: -1]
         self.axes = axes * np.where(axes.sum(0) < 0, -1, 1)
 
@@ -146,13 +147,28 @@ class _Texts:
         """Bytes of each text without what it has before it."""
         return np.array([len(c) for c in self.coded]) - len(text_coder.LEAD)
 
-    def slots(self) -> Iterator[np.ndarray]:
+    def half_bytes(self, code: text_coder.ByteCode) -> np.ndarray:
+        """Half bytes that code each text."""
+        sizes = self.sizes() + len(text_coder.LEAD)
+        every = np.add.reduceat(code.sizes[np.frombuffer(b"".join(self.coded), np.uint8)], np.cumsum(sizes) - sizes)
+        return every - code.sizes[np.frombuffer(text_coder.LEAD, np.uint8)].sum()
+
+    def slots(self, code: text_coder.ByteCode) -> Iterator[np.ndarray]:
         sizes = self.sizes() + len(text_coder.LEAD)
         own = np.ones(sizes.sum(), bool)
         for i in range(len(text_coder.LEAD)):
             own[np.cumsum(sizes) - sizes + i] = False
         kinds = np.repeat(np.array(self.kinds, np.uint64), sizes)
-        return text_coder.context_slots(np.frombuffer(b"".join(self.coded), np.uint8), own, kinds)
+        return text_coder.context_slots(np.frombuffer(b"".join(self.coded), np.uint8), own, kinds, code)
+
+
+def _packed_table(table: np.ndarray) -> bytes:
+    """A table of predictions, small enough to keep a copy on every machine's disk."""
+    return pa.compress(table.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked_table(packed: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 * text_coder.SLOTS, codec="zstd"), np.uint32)
 
 
 def _context_tables(docs: DataFrame, kinds: TextKinds) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +177,7 @@ def _context_tables(docs: DataFrame, kinds: TextKinds) -> tuple[np.ndarray, np.n
     def counted(batches):
         counts = np.zeros(text_coder.SLOTS, np.uint32)
         for texts in _Texts.read(batches, kinds):
-            for slots in texts.slots():
+            for slots in texts.slots(kinds.code):
                 np.add.at(counts, slots.reshape(-1), np.uint32(1))
         parts = counts.reshape(-1, PART)
         for at in np.array_split(np.flatnonzero(parts.any(1)), 16):
@@ -183,33 +199,39 @@ def _context_tables(docs: DataFrame, kinds: TextKinds) -> tuple[np.ndarray, np.n
     return tables[0].reshape(-1), tables[1].reshape(-1)
 
 
-def _text_scorer(docs: DataFrame, kinds: TextKinds) -> Callable[[_Texts], np.ndarray]:
-    """A model of the documents, which gives texts their log10 probabilities."""
+def _text_scorer(docs: DataFrame, kinds: TextKinds) -> Callable[[], Callable[[_Texts], np.ndarray]]:
+    """A model of the documents: called once in a task, it returns what gives texts their log10 probabilities."""
     context = docs.sparkSession.sparkContext
-    others, every = map(context.broadcast, _context_tables(docs, kinds))
+    others, every = (context.broadcast(_packed_table(t)) for t in _context_tables(docs, kinds))
 
     def learned(batches):
-        mixer = text_coder.Mixer()
+        mixer, table = text_coder.Mixer(), _unpacked_table(others.value)
         for texts in _Texts.read(batches, kinds):
-            for slots in texts.slots():
-                mixer.learn(others.value, slots)
+            for slots in texts.slots(kinds.code):
+                mixer.learn(table, slots)
         return mixer.numbers()
 
     mixer = text_coder.Mixer.of(_sums(docs, len(text_coder.Mixer().numbers()), learned))
+    others.destroy()
     costs = mixer.costs()
 
-    def score(texts: _Texts) -> np.ndarray:
-        sizes = texts.sizes()
-        found = np.concatenate([mixer.log10_probabilities(every.value, slots, costs) for slots in texts.slots()])
-        return np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=float)
+    def scorer() -> Callable[[_Texts], np.ndarray]:
+        table = _unpacked_table(every.value)
+
+        def score(texts: _Texts) -> np.ndarray:
+            sizes = texts.half_bytes(kinds.code)
+            found = np.concatenate([mixer.log10_probabilities(table, slots, costs, 1) for slots in texts.slots(kinds.code)])
+            return np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=float)
+
+        return score
 
-    return score
+    return scorer
 
 
 _BLOCKS = "block long, doc_id long, learned boolean, n_bytes long, score double, ids binary, number int, word binary, count long"
 
 
-def _blocks(docs: DataFrame, kinds: TextKinds, score: Callable[[_Texts], np.ndarray]) -> DataFrame:
+def _blocks(docs: DataFrame, kinds: TextKinds, scorer: Callable[[], Callable[[_Texts], np.ndarray]]) -> DataFrame:
     """Documents as scores and numbers of words, and the words of each block with their counts in documents to learn from."""
     columns = [c.split()[0] for c in _BLOCKS.split(", ")]
     types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.float64(), pa.binary(), pa.int32(), pa.binary(), pa.int64()]
@@ -232,7 +254,7 @@ def _blocks(docs: DataFrame, kinds: TextKinds, score: Callable[[_Texts], np.ndar
                            word=own, count=counts[at: at + len(own)])
 
     def of(batches):
-        block, numbers, rows, tokens = TaskContext.get().partitionId() << 32, _Numbers(), [], 0
+        block, numbers, rows, tokens, score = TaskContext.get().partitionId() << 32, _Numbers(), [], 0, scorer()
         for texts in _Texts.read(batches, kinds):
             for doc_id, learned, n_bytes, scored, words in zip(texts.doc_ids, texts.learned, texts.sizes(), score(texts), texts.words):
                 words.append(b"")  # the end
@@ -365,9 +387,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     to_learn = docs.where("learned")
     kinds = TextKinds.fit(to_learn)
     blocks = stages.keep(_blocks(docs, kinds, _text_scorer(to_learn, kinds)))
-    words = blocks.where("word is not null").select("block", "number", "word", "count")
-    vocabulary = stages.keep(words.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    same = Window.partitionBy("word")  # one row for each block
+    words = stages.keep(blocks.where("word is not null").select(
+        F.col("block").alias("of_block"), "number", F.sum("count").over(same).alias("count"),
+        (F.col("block") == F.min("block").over(same)).alias("first")))
+    tokens, distinct = words.where("first").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
 
     def of(texts: pa.Table, known: pa.Table) -> pa.Table:
         counts = known.column("count").to_numpy()[np.argsort(known.column("number").to_numpy())]
@@ -383,9 +407,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             "base_score": base_score, "score": texts.column("score"),
             "bits_per_byte": -texts.column("score").to_numpy() * log2(10) / texts.column("n_bytes").to_numpy()})
 
-    found = words.select("block", "number", "word").join(vocabulary, "word").select(F.col("block").alias("of_block"), "number", "count")
     texts = blocks.where("ids is not null").select("block", "doc_id", "learned", "n_bytes", "score", "ids")
-    return texts.groupBy("block").cogroup(found.groupBy("of_block")).applyInArrow(of, _SCORED)
+    return texts.groupBy("block").cogroup(words.select("of_block", "number", "count").groupBy("of_block")).applyInArrow(of, _SCORED)
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Text probabilities by logistic mixing of bit predictors.
 
 A text is a row of bytes: its words, each followed by a space or, at the end, by a
-line break. The bytes are coded bit by bit in reading order. For each bit, several
-predictors know how often a one followed in their context: the last one to three
-bytes, the word so far in texts of this kind, and the word so far with the word before
-it, all hashed into tables. Weights, chosen by a gate (how sure the word so far makes
-the first bit of half a byte), mix them. They are learned online: predict some bits,
-then let what came true move the weights. A last table corrects the mix by what came
-true in all texts. Each bit has probabilities that add up to one.
+line break. The bytes are coded bit by bit in reading order, frequent ones in four bits
+and others in eight or twelve. For each bit, several predictors know how often a one
+followed in their context: the last one to three bytes, the word so far in texts of this
+kind, and the word so far with the word before it, all hashed into tables. Weights,
+chosen by a gate (how sure the word so far makes the first of four bits), mix them. They
+are learned online: predict some bits, then let what came true move the weights. A last
+table corrects the mix by what came true in all texts. Each bit has probabilities that
+add up to one.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ import numpy as np
 
 ORDERS = 3  # contexts of one to so many bytes
 CONTEXTS = ORDERS + 2
-ROWS_LOG = 17  # hashed contexts of each predictor, for half a byte each
+ROWS_LOG = 17  # hashed contexts of each predictor, for four bits each
 SLOTS_LOG = ROWS_LOG + 4
 SLOTS = CONTEXTS << SLOTS_LOG
-PIECE = 1 << 12  # bytes that are coded at once
+PIECE = 1 << 13  # bytes that are coded at once
 LEAD = b"\n" * ORDERS  # what each text has before it
 GATES = 8  # for log odds of up to 2, 4, ... 16
 _STEPS = 8  # of log odds, for each whole number from -16 to 16
@@ -40,9 +41,28 @@ def _powers(of: int) -> np.ndarray:
 
 
 _UP, _DOWN = _powers(_FACTOR), _powers(pow(_FACTOR, -1, 1 << 64))
-# The second half of a byte has rows of its own, for each first half.
-_SECOND = (((np.arange(256, dtype=np.uint64) >> np.uint64(4)) + np.uint64(1)) * _FACTORS[2] >> np.uint64(64 - ROWS_LOG)).astype(np.int64) << 4 \
-    | np.arange(256) & 15
+
+
+class ByteCode:
+    """Codes of one to three half bytes, of four bits each, for all bytes: the more frequent, the shorter."""
+
+    def __init__(self, shares: np.ndarray | None = None):
+        """`shares` says how frequent each byte is; otherwise low bytes have the short codes."""
+        codes = [(i,) for i in range(12)] + [(i, j) for i in (12, 13, 14) for j in range(16)] + [(15, i, j) for i in range(13) for j in range(16)]
+        order = np.arange(256) if shares is None else np.argsort(-shares, kind="stable")
+        self.of = dict(zip(order.tolist(), codes))
+        self.sizes = np.array([len(self.of[b]) for b in range(256)])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        # What comes after the first half byte has rows of its own, for each beginning.
+        self.moves = np.array([self._row(code[:i]) << 4 | code[i] for code in map(self.of.get, range(256)) for i in range(len(code))])
+
+    @staticmethod
+    def _row(beginning: tuple) -> int:
+        number = sum((half + 1) * 17 ** i for i, half in enumerate(beginning))
+        return (number * int(_FACTORS[2]) & (1 << 64) - 1) >> 64 - ROWS_LOG
+
+
+_PLAIN = ByteCode()
 
 
 def coded_bytes(words: list[bytes]) -> bytes:
@@ -52,12 +72,16 @@ def coded_bytes(words: list[bytes]) -> bytes:
 
 def _rows(context: np.ndarray, number: int) -> np.ndarray:
     key = (context + np.uint64(number + 1)) * _FACTORS[0]
-    key = (key ^ key >> np.uint64(31)) * _FACTORS[1]
-    return (key >> np.uint64(64 - ROWS_LOG)).astype(np.int64) << 4 | number << SLOTS_LOG
+    key ^= key >> np.uint64(31)
+    key *= _FACTORS[1]
+    key >>= np.uint64(64 - ROWS_LOG)
+    key <<= np.uint64(4)
+    key |= np.uint64(number << SLOTS_LOG)
+    return key.view(np.int64)
 
 
-def context_slots(data: np.ndarray, coded: np.ndarray, kinds: np.ndarray) -> Iterator[np.ndarray]:
-    """Places of all half bytes that are `coded`, in the tables of all contexts, some at a time.
+def context_slots(data: np.ndarray, coded: np.ndarray, kinds: np.ndarray, code: ByteCode = _PLAIN) -> Iterator[np.ndarray]:
+    """Places of all half bytes of the bytes that are `coded`, in the tables of all contexts, some at a time.
 
     `kinds` has the kind of text for each byte.
     """
@@ -65,24 +89,26 @@ def context_slots(data: np.ndarray, coded: np.ndarray, kinds: np.ndarray) -> Ite
     for at in range(0, len(data), PIECE):
         piece = data[at: at + PIECE]
         n, wide = len(piece), np.r_[last, piece.astype(np.uint64)]
-        rows, history = np.empty((CONTEXTS, n), np.int64), np.zeros(n, np.uint64)
+        # Each half byte has the context of its byte, and moves on from there.
+        sizes = code.sizes[piece] * coded[at: at + n]
+        ends = np.cumsum(sizes)
+        of = np.repeat(np.arange(n), sizes)
+        moves = code.moves[(code.starts[piece] - ends + sizes)[of] + np.arange(len(of))]
+        slots, history = np.empty((CONTEXTS, len(of)), np.int64), np.zeros(n, np.uint64)
         for order in range(ORDERS):
-            history = history | wide[ORDERS - 1 - order:][:n] << np.uint64(8 * order)
-            rows[order] = _rows(history, order)
+            history |= wide[ORDERS - 1 - order:][:n] << np.uint64(8 * order)
+            np.bitwise_xor(_rows(history, order)[of], moves, out=slots[order])
         # The word so far is a polynomial of its bytes, taken from sums over the piece.
-        start = np.r_[0, np.maximum.accumulate(np.where((piece == 32) | (piece == 10), np.arange(1, n + 1), 0))]
+        breaks = np.flatnonzero((piece == 32) | (piece == 10)) + 1
+        lengths = np.diff(np.r_[0, breaks, n + 1])
         sums = np.cumsum(np.r_[word, wide[ORDERS:] * _DOWN[:n]], dtype=np.uint64)
-        words = (sums - np.where(start > 0, sums[start], np.uint64(0))) * _UP[: n + 1]
-        befores = np.where(start > 0, words[start - 1], before)
-        rows[ORDERS] = _rows(words[:n] ^ kinds[at: at + n] * _FACTORS[0], ORDERS)
-        rows[ORDERS + 1] = _rows(words[:n] ^ befores[:n] * _FACTORS[2], ORDERS + 1)
-        last, word, before = wide[n:], words[n], befores[n]
-        kept = np.flatnonzero(coded[at: at + PIECE])
-        rows, byte = rows.take(kept, 1), piece[kept].astype(np.int64)
-        slots = np.empty((CONTEXTS, len(kept), 2), np.int64)
-        slots[:, :, 0] = rows | byte >> 4
-        slots[:, :, 1] = rows ^ _SECOND[byte]
-        yield slots.reshape(CONTEXTS, -1)
+        words = (sums - np.repeat(np.r_[np.uint64(0), sums[breaks]], lengths)) * _UP[: n + 1]
+        befores = np.r_[before, words[breaks - 1]]
+        np.bitwise_xor(_rows(words[:n] ^ kinds[at: at + n] * _FACTORS[0], ORDERS)[of], moves, out=slots[ORDERS])
+        paired = words ^ np.repeat(befores * _FACTORS[2], lengths)
+        np.bitwise_xor(_rows(paired[:n], ORDERS + 1)[of], moves, out=slots[ORDERS + 1])
+        last, word, before = wide[n:], words[n], befores[-1]
+        yield slots
 
 
 def predictions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,9 +128,8 @@ def predictions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(f.view(np.uint32).reshape(-1) for f in found)
 
 
+_GATES = (np.abs(np.arange(256, dtype=np.uint8).view(np.int8)) >> 4).astype(np.int8)
 _CHANCES = (1 / (1 + np.exp(-np.linspace(-16, 16, ODDS)))).astype(np.float32)
-
-
 _BENDS = (np.tanh((np.abs(np.linspace(-16, 16, ODDS)) + 1e-6) / 2) / (2 * np.abs(np.linspace(-16, 16, ODDS)) + 2e-6)).astype(np.float32)
 
 
@@ -133,13 +158,18 @@ class Mixer:
         curvature, pull, came = np.split(numbers, np.cumsum([GATES * CONTEXTS * CONTEXTS, GATES * CONTEXTS]))
         return cls(curvature.reshape(GATES, CONTEXTS, CONTEXTS), pull.reshape(GATES, CONTEXTS), came)
 
-    def mixed(self, table: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What the predictors say of each bit, where each half byte has its gate, and the mix on a grid of log odds."""
-        x = table.take(slots).view(np.int8)
-        gate = (np.abs(x[ORDERS, ::4]) >> 4) * np.int64(slots.shape[1]) + np.arange(slots.shape[1])
-        x = x.astype(np.float32)
-        odds = (self.weights @ x).view(np.complex128).take(gate).view(np.float32)
-        return x, gate, (np.rint(odds.clip(-ODDS // 2 + 1, ODDS // 2)) + np.float32(ODDS // 2)).astype(np.int64)
+    def mixed(self, table: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice], np.ndarray]:
+        """Half bytes in the order of their gates: which they are, what the predictors say of each bit, where the bits of
+        each gate are, and the mix on a grid of log odds."""
+        found = table[slots]
+        gate = _GATES[found[ORDERS].view(np.uint8)[::4]]
+        order, ends = np.argsort(gate, kind="stable"), 4 * np.cumsum(np.bincount(gate, minlength=GATES))
+        x = np.array([row[order] for row in found]).view(np.int8).astype(np.float32)
+        parts, odds = [slice(start, end) for start, end in zip([0, *ends], ends)], np.empty(x.shape[1], np.float32)
+        for weights, part in zip(self.weights, parts):
+            np.dot(weights, x[:, part], out=odds[part])
+        odds += np.float32(ODDS / 2)
+        return order, x, parts, odds.clip(0, ODDS - 1, out=odds).astype(np.int64)
 
     def learn(self, table: np.ndarray, slots: np.ndarray) -> None:
         """Predict bits, then let what came true move the weights."""
@@ -149,20 +179,20 @@ class Mixer:
 
     def evidence(self, table: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What some bits say, as curvature, pull, and how often each mix came true."""
-        x, gate, mix = self.mixed(table, slots)
-        gate //= slots.shape[1]
-        bends = _BENDS.take(mix)  # of parabolas that touch the loss from above
-        order, ends = np.argsort(gate.astype(np.int8), kind="stable"), 4 * np.cumsum(np.bincount(gate, minlength=GATES))
-        x = x.view(np.complex128).take(order, 1).view(np.float32) / np.float32(_SCALE)
-        bent = x * bends.view(np.complex128).take(order).view(np.float32)
-        parts = [slice(start, end) for start, end in zip([0, *ends], ends)]
-        return (np.array([bent[:, p] @ x[:, p].T for p in parts], float), np.array([x[:, p].sum(1) / 2 for p in parts], float),
-                np.bincount(mix, minlength=ODDS))
+        _, x, parts, mix = self.mixed(table, slots)
+        x *= np.float32(1 / _SCALE)
+        bent = x * _BENDS[mix]  # of parabolas that touch the loss from above
+        curvature = np.array([bent[:, p] @ x[:, p].T for p in parts], float)
+        pull = np.array([x[:, p] @ np.full(p.stop - p.start, 0.5, np.float32) for p in parts], float)
+        return curvature, pull, np.bincount(mix, minlength=ODDS)
 
     def costs(self) -> np.ndarray:
         """log10 probability of a bit for each mix, corrected by how often it came true."""
         return np.log10((self.came + _PRIOR * _CHANCES) / (self.came + self.came[::-1] + _PRIOR)).astype(np.float32)
 
-    def log10_probabilities(self, table: np.ndarray, slots: np.ndarray, costs: np.ndarray) -> np.ndarray:
-        """Of each byte."""
-        return costs.take(self.mixed(table, slots)[2]).reshape(-1, 8) @ np.ones(8, np.float32)
+    def log10_probabilities(self, table: np.ndarray, slots: np.ndarray, costs: np.ndarray, together: int = 2) -> np.ndarray:
+        """Of every two half bytes, or as many as are taken `together`."""
+        order, _, _, mix = self.mixed(table, slots)
+        found = np.empty(len(order), np.float32)
+        found[order] = costs[mix].reshape(-1, 4) @ np.ones(4, np.float32)
+        return found.reshape(-1, together).sum(1) if together > 1 else found

@@ -135,3 +135,21 @@ def test_chances_of_all_half_bytes_add_up_to_one():
     mixer.learn(tables[0], slots)
     found = 10.0 ** mixer.log10_probabilities(tables[1], slots, mixer.costs())
     assert np.allclose(found.reshape(50, 256).sum(1), 1, atol=1e-3)
+
+
+def test_frequent_bytes_have_short_codes_and_no_code_begins_another():
+    shares = np.zeros(256)
+    shares[list(b" etaoinshrdl")] = 1
+    code = text_coder.ByteCode(shares)
+    codes = sorted(code.of.values())
+    assert len(codes) == 256 and all(later[: len(earlier)] != earlier for earlier, later in zip(codes, codes[1:]))
+    text = np.frombuffer(text_coder.coded_bytes([b"the", b"north"]), np.uint8)
+    own = np.arange(len(text)) >= len(text_coder.LEAD)
+    found = np.concatenate([*text_coder.context_slots(text, own, np.zeros(len(text), np.uint64), code)], 1)
+    assert found.shape == (text_coder.CONTEXTS, len(b"the north") + code.sizes[10])
+
+
+def test_tables_of_predictions_take_little_room():
+    table = text_coder.predictions(np.random.default_rng(4).poisson(0.01, text_coder.SLOTS))[1]
+    packed = language_model._packed_table(table)
+    assert (language_model._unpacked_table(packed) == table).all() and len(packed) < table.nbytes / 3
