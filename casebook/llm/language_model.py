@@ -52,6 +52,15 @@ def _plain_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass").lower()  # bytes.lower changes A-Z only
 
 
+_TO_SPACES = bytes(32 if bytes([i]).isspace() else i for i in range(256))
+
+
+def _single_spaced(raw: bytes) -> bytes:
+    """Words with one space between them; much faster than to split a text that has few longer gaps."""
+    raw = raw.translate(_TO_SPACES).strip(b" ")
+    return b" ".join(raw.split()) if b"  " in raw else raw
+
+
 def _byte_shares(raw: bytes) -> np.ndarray:
     return np.sqrt(np.bincount(np.frombuffer(raw, np.uint8), minlength=256) / max(len(raw), 1))
 
@@ -86,7 +95,9 @@ class TextKinds:
         def add(batches):
             total = np.zeros((257, 257))
             for batch in batches:
-                shares = np.array([[1, *_byte_shares(_plain_bytes(t))] for t in batch.column(0).to_pylist()]).reshape(-1, 257)
+                shares = np.ones((len(batch), 257))
+                for row, text in zip(shares, batch.column(0).to_pylist()):
+                    row[1:] = _byte_shares(_plain_bytes(text))
                 total += shares.T @ shares
             return total.reshape(-1)
 
@@ -119,7 +130,6 @@ class _Texts:
 
     doc_ids: list = field(default_factory=list)
     learned: list = field(default_factory=list)
-    words: list = field(default_factory=list)
     kinds: list = field(default_factory=list)
     coded: list = field(default_factory=list)
 
@@ -130,12 +140,10 @@ class _Texts:
         for batch in batches:
             for doc_id, text, learned in zip(*(c.to_pylist() for c in batch.columns)):
                 raw = _plain_bytes(text)
-                words = raw.split()
                 texts.doc_ids.append(doc_id)
                 texts.learned.append(learned)
-                texts.words.append(words)
                 texts.kinds.append(kinds.of(raw))
-                texts.coded.append(text_coder.coded_bytes(words))
+                texts.coded.append(text_coder.coded_bytes([_single_spaced(raw)]))
                 size += len(raw)
                 if size >= TEXT_BYTES:
                     yield texts
@@ -256,8 +264,8 @@ def _blocks(docs: DataFrame, kinds: TextKinds, scorer: Callable[[], Callable[[_T
     def of(batches):
         block, numbers, rows, tokens, score = TaskContext.get().partitionId() << 32, _Numbers(), [], 0, scorer()
         for texts in _Texts.read(batches, kinds):
-            for doc_id, learned, n_bytes, scored, words in zip(texts.doc_ids, texts.learned, texts.sizes(), score(texts), texts.words):
-                words.append(b"")  # the end
+            for doc_id, learned, n_bytes, scored, coded in zip(texts.doc_ids, texts.learned, texts.sizes(), score(texts), texts.coded):
+                words = [*coded.split(), b""]  # the last is the end
                 ids = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
                 rows.append((doc_id, learned, n_bytes, scored, ids))
                 tokens += len(ids)

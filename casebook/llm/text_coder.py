@@ -23,7 +23,7 @@ CONTEXTS = ORDERS + 2
 ROWS_LOG = 17  # hashed contexts of each predictor, for four bits each
 SLOTS_LOG = ROWS_LOG + 4
 SLOTS = CONTEXTS << SLOTS_LOG
-PIECE = 1 << 13  # bytes that are coded at once
+PIECE = 1 << 14  # bytes that are coded at once
 LEAD = b"\n" * ORDERS  # what each text has before it
 GATES = 8  # for log odds of up to 2, 4, ... 16
 _STEPS = 8  # of log odds, for each whole number from -16 to 16
@@ -180,11 +180,11 @@ class Mixer:
     def evidence(self, table: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What some bits say, as curvature, pull, and how often each mix came true."""
         _, x, parts, mix = self.mixed(table, slots)
-        x *= np.float32(1 / _SCALE)
-        bent = x * _BENDS[mix]  # of parabolas that touch the loss from above
-        curvature = np.array([bent[:, p] @ x[:, p].T for p in parts], float)
-        pull = np.array([x[:, p] @ np.full(p.stop - p.start, 0.5, np.float32) for p in parts], float)
-        return curvature, pull, np.bincount(mix, minlength=ODDS)
+        bent = np.empty((CONTEXTS + 1, len(mix)), np.float32)
+        np.multiply(x, _BENDS[mix], out=bent[:-1])  # bends of parabolas that touch the loss from above
+        bent[-1] = 0.5
+        found = np.array([bent[:, p] @ x[:, p].T for p in parts], float) / _SCALE
+        return found[:, :-1] / _SCALE, found[:, -1], np.bincount(mix, minlength=ODDS)
 
     def costs(self) -> np.ndarray:
         """log10 probability of a bit for each mix, corrected by how often it came true."""

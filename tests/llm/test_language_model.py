@@ -153,3 +153,8 @@ def test_tables_of_predictions_take_little_room():
     table = text_coder.predictions(np.random.default_rng(4).poisson(0.01, text_coder.SLOTS))[1]
     packed = language_model._packed_table(table)
     assert (language_model._unpacked_table(packed) == table).all() and len(packed) < table.nbytes / 3
+
+
+def test_any_white_space_parts_words():
+    for raw in (b"", b" ", b"a", b" a  b\t", b"a\nb c", b"\x0b\x0c a \r\n b\x00 \x1f c\xc2\xa0d "):
+        assert language_model._single_spaced(raw) == b" ".join(raw.split())
